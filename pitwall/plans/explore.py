@@ -180,3 +180,90 @@ def duplicate_keys(raw_results: DataFrame) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("row_count"), F.count_distinct("result_id").alias("result_ids"))
         .filter(F.col("row_count") > 1)
     )
+
+
+# Reference SQL (DuckDB, one view per raw feed) for the exploration queries above, run on
+# the processed tables of the latest delivery.
+_LATEST_DRIVERS = """
+WITH d AS (
+    SELECT driver_id, driver_ref, car_number AS number, code,
+           driver_name.forename || ' ' || driver_name.surname AS name, dob, nationality
+    FROM drivers WHERE file_date = (SELECT max(file_date) FROM drivers)
+)
+"""
+NATIONALITY_COUNTS_SQL = _LATEST_DRIVERS + """
+SELECT nationality, count(*) AS driver_count FROM d GROUP BY nationality, number HAVING count(*) > 100
+"""
+AGE_RANK_BY_NATIONALITY_SQL = _LATEST_DRIVERS + """
+SELECT nationality, name, dob,
+       CAST(rank() OVER (PARTITION BY nationality ORDER BY dob DESC NULLS LAST) AS INTEGER) AS age_rank
+FROM d
+"""
+DRIVERS_BY_NATIONALITY_SQL = _LATEST_DRIVERS + """
+SELECT name, nationality, dob FROM d
+WHERE (nationality = 'British' AND dob >= DATE '1990-01-01') OR nationality = 'Indian'
+"""
+DRIVER_TABLE_PROFILE_SQL = _LATEST_DRIVERS + """
+SELECT count(*) AS driver_rows, max(dob) AS latest_dob,
+       count(*) FILTER (WHERE nationality = 'British') AS british_drivers
+FROM d
+"""
+_CALENDAR = """
+WITH c AS (
+    SELECT circuit_id, circuit_name, location, country FROM circuits
+    WHERE file_date = (SELECT max(file_date) FROM circuits) AND circuit_id < 70
+), r AS (
+    SELECT race_id, race_year, round, circuit_id, race_name FROM races
+    WHERE file_date = (SELECT max(file_date) FROM races) AND race_year = 2019
+)
+"""
+_JOIN = _CALENDAR + """
+SELECT c.circuit_name, c.location, c.country, r.race_name, r.round
+FROM c {how} JOIN r ON c.circuit_id = r.circuit_id
+"""
+JOIN_INNER_SQL = _JOIN.format(how="INNER")
+JOIN_LEFT_SQL = _JOIN.format(how="LEFT")
+JOIN_RIGHT_SQL = _JOIN.format(how="RIGHT")
+JOIN_FULL_SQL = _JOIN.format(how="FULL")
+JOIN_SEMI_SQL = _CALENDAR + """
+SELECT circuit_name, location, country FROM c WHERE EXISTS (SELECT 1 FROM r WHERE r.circuit_id = c.circuit_id)
+"""
+JOIN_CROSS_SQL = _CALENDAR + """
+SELECT r.race_id, r.race_name, r.circuit_id AS race_circuit_id, c.circuit_id, c.circuit_name FROM r CROSS JOIN c
+"""
+PARTITION_SUMMARY_SQL = """
+SELECT race_year, count(*) AS row_count FROM races
+WHERE file_date = (SELECT max(file_date) FROM races) GROUP BY race_year
+"""
+BATCH_PROFILE_SQL = "SELECT file_date, race_id, count(*) AS row_count FROM results GROUP BY file_date, race_id"
+DUPLICATE_KEYS_SQL = """
+SELECT file_date, race_id, driver_id, count(*) AS row_count, count(DISTINCT result_id) AS result_ids
+FROM results GROUP BY file_date, race_id, driver_id HAVING count(*) > 1
+"""
+
+
+def _season_sql(select: str) -> str:
+    from pitwall.plans.presentation import REFERENCE_CTES_SQL
+
+    return "WITH " + REFERENCE_CTES_SQL + select
+
+
+SEASON_DRIVER_SUMMARY_SQL = _season_sql("""
+SELECT driver_name, CAST(sum(points) AS DOUBLE) AS total_points, count(DISTINCT race_name) AS number_of_races
+FROM race_results_final WHERE race_year = 2020 GROUP BY driver_name
+""")
+SEASON_POINTS_RANK_SQL = _season_sql("""
+SELECT race_year, driver_name, total_points, number_of_races,
+       CAST(rank() OVER (PARTITION BY race_year ORDER BY total_points DESC NULLS LAST) AS INTEGER) AS rank
+FROM (SELECT race_year, driver_name, CAST(sum(points) AS DOUBLE) AS total_points,
+             count(DISTINCT race_name) AS number_of_races
+      FROM race_results_final WHERE race_year IN (2019, 2020) GROUP BY race_year, driver_name)
+""")
+COMPARE_SEASONS_SQL = _season_sql("""
+SELECT a.driver_name AS driver_name_a, a.driver_nationality AS driver_nationality_a, a.total_points AS total_points_a,
+       a.wins AS wins_a, a.rank AS rank_a,
+       b.driver_name AS driver_name_b, b.driver_nationality AS driver_nationality_b, b.total_points AS total_points_b,
+       b.wins AS wins_b, b.rank AS rank_b
+FROM (SELECT * FROM driver_standings_final WHERE race_year = 2018) a
+FULL JOIN (SELECT * FROM driver_standings_final WHERE race_year = 2020) b ON a.driver_name = b.driver_name
+""")

@@ -21,25 +21,10 @@ from pyspark.sql import functions as F
 
 from pitwall.functions.columns import add_lineage, full_name, lenient_timestamp, rename_columns, utc_now
 from pitwall.operators.merge import MergeConflictError, distinct_rows_by_key, first_by_order
-from pitwall.plans.lake import Lake
+from pitwall.plans.lake import LINEAGE, TABLE_COLUMNS, Lake
 from pitwall.sources.feeds import FEED_ORDER, FEEDS
 
-# Column order of each processed table (lineage columns last).
-PROCESSED_COLUMNS = {
-    "circuits": ["circuit_id", "circuit_ref", "name", "location", "country", "latitude", "longitude", "altitude"],
-    "races": ["race_id", "race_year", "round", "circuit_id", "name", "race_timestamp"],
-    "constructors": ["constructor_id", "constructor_ref", "name", "nationality"],
-    "drivers": ["driver_id", "driver_ref", "number", "code", "name", "dob", "nationality"],
-    "results": [
-        "result_id", "race_id", "driver_id", "constructor_id", "number", "grid", "position", "position_text",
-        "position_order", "points", "laps", "time", "milliseconds", "fastest_lap", "rank", "fastest_lap_time",
-        "fastest_lap_speed",
-    ],
-    "pit_stops": ["race_id", "driver_id", "stop", "lap", "time", "duration", "milliseconds"],
-    "lap_times": ["race_id", "driver_id", "lap", "position", "time", "milliseconds"],
-    "qualifying": ["qualify_id", "race_id", "driver_id", "constructor_id", "number", "position", "q1", "q2", "q3"],
-}
-LINEAGE = ["data_source", "file_date", "ingestion_date"]
+PROCESSED_COLUMNS = {t: [c for c in TABLE_COLUMNS[t] if c not in LINEAGE] for t in FEED_ORDER}
 
 
 def shape(feed: str, raw: DataFrame, data_source: str, file_date: str, ingested_at: dt.datetime) -> DataFrame:

@@ -476,7 +476,9 @@ EXTERNAL_SCHEMA = (
 
 
 def _demo_db(spark: SparkSession) -> str:
-    catalog.ensure_database(spark, "demo")
+    """The ``demo`` database, created for this application under the shared checkpoint folder."""
+    if not spark.catalog.databaseExists("demo"):
+        catalog.ensure_database(spark, "demo", scratch_path(spark, "demo-db"))
     return "demo"
 
 
@@ -604,3 +606,126 @@ def feed_names() -> tuple:
 
 def run_clock() -> dt.datetime:
     return utc_now()
+
+
+# Reference SQL (DuckDB, one view per raw feed) for the deterministic jobs above.
+_DRIVER_DAYS = """
+WITH days AS (SELECT DISTINCT file_date FROM drivers),
+src AS (
+    SELECT driver_id, dob,
+           CASE WHEN file_date = (SELECT min(file_date) FROM days) THEN driver_name.forename
+                ELSE upper(driver_name.forename) END AS forename,
+           CASE WHEN file_date = (SELECT min(file_date) FROM days) THEN driver_name.surname
+                ELSE upper(driver_name.surname) END AS surname,
+           file_date
+    FROM drivers
+    WHERE file_date IN (SELECT file_date FROM days ORDER BY file_date LIMIT {versions})
+),
+k AS (SELECT driver_id, min(file_date) AS first_day, max(file_date) AS last_day FROM src GROUP BY driver_id)
+SELECT s.driver_id, s.dob, s.forename, s.surname, CAST(k.first_day AS DATE) AS created_date,
+       CASE WHEN k.last_day > k.first_day THEN CAST(k.last_day AS DATE) END AS updated_date
+FROM src s JOIN k ON s.driver_id = k.driver_id AND s.file_date = k.last_day
+"""
+MERGE_DRIVER_DAYS_SQL = _DRIVER_DAYS.format(versions=1000)
+AS_OF_VERSION_SQL = _DRIVER_DAYS.format(versions=2)
+AS_OF_TIMESTAMP_SQL = _DRIVER_DAYS.format(versions=2)
+RESTORE_DELETED_ROWS_SQL = MERGE_DRIVER_DAYS_SQL
+PURGE_HISTORY_SQL = MERGE_DRIVER_DAYS_SQL
+MERGE_INSERT_ONLY_SQL = """
+WITH first_day AS (SELECT min(file_date) AS d FROM drivers), last_day AS (SELECT max(file_date) AS d FROM drivers),
+v1 AS (
+    SELECT driver_id, dob, driver_name.forename AS forename, driver_name.surname AS surname,
+           CAST(file_date AS DATE) AS created_date, CAST(NULL AS DATE) AS updated_date
+    FROM drivers WHERE file_date = (SELECT d FROM first_day)
+)
+SELECT * FROM v1
+UNION ALL
+SELECT driver_id, dob, driver_name.forename, driver_name.surname, CAST(file_date AS DATE), CAST(NULL AS DATE)
+FROM drivers WHERE file_date = (SELECT d FROM last_day) AND driver_id NOT IN (SELECT driver_id FROM v1)
+"""
+UPDATE_WHERE_SQL = """
+SELECT * REPLACE (CASE WHEN finish_position <= 10 THEN CAST(11 - finish_position AS FLOAT) ELSE points END AS points)
+FROM results
+"""
+DELETE_WHERE_SQL = """
+SELECT * FROM results WHERE NOT coalesce(finish_position > 10, false) AND NOT coalesce(points = 0, false)
+"""
+INSERT_SELECT_SQL = """
+SELECT driver_id, dob, driver_name.forename AS forename, driver_name.surname AS surname, file_date FROM drivers
+UNION ALL
+SELECT driver_id, dob, driver_name.forename, driver_name.surname, file_date FROM drivers
+"""
+OVERWRITE_PARTITIONS_SQL = """
+SELECT race_id, driver_id, lap, running_position, lap_time, milliseconds, file_date FROM lap_times l
+WHERE file_date = (SELECT max(file_date) FROM lap_times l2 WHERE l2.race_id = l.race_id)
+"""
+RELOAD_PARTITIONS_SQL = """
+SELECT * FROM results r WHERE file_date = (SELECT max(file_date) FROM results r2 WHERE r2.race_id = r.race_id)
+"""
+WRITE_PATH_SQL = "SELECT * FROM results WHERE file_date = (SELECT max(file_date) FROM results)"
+_PROCESSED_COUNTS = """
+delivered_keys AS (
+    SELECT 'results' AS t, count(DISTINCT (result_id, race_id)) AS n FROM delivered_results WHERE file_date <= {d}
+    UNION ALL SELECT 'pit_stops', count(DISTINCT (race_id, driver_id, stop)) FROM pit_stops WHERE file_date <= {d}
+    UNION ALL SELECT 'lap_times', count(DISTINCT (race_id, driver_id, lap)) FROM lap_times WHERE file_date <= {d}
+    UNION ALL SELECT 'qualifying', count(DISTINCT (qualify_id, race_id)) FROM qualifying WHERE file_date <= {d}
+    UNION ALL SELECT 'circuits', count(*) FROM circuits WHERE file_date = {d}
+    UNION ALL SELECT 'races', count(*) FROM races WHERE file_date = {d}
+    UNION ALL SELECT 'constructors', count(*) FROM constructors WHERE file_date = {d}
+    UNION ALL SELECT 'drivers', count(*) FROM drivers WHERE file_date = {d}
+)
+"""
+
+
+def _with_reference(body: str) -> str:
+    return "WITH " + presentation.REFERENCE_CTES_SQL + ", " + body
+
+
+LATEST_DELIVERY = "(SELECT max(file_date) FROM results)"
+INGEST_DELIVERY_SQL = _with_reference(_PROCESSED_COUNTS.format(d=LATEST_DELIVERY) + """,
+read_rows AS (
+    SELECT 'circuits' AS t, count(*) AS n FROM circuits WHERE file_date = {d}
+    UNION ALL SELECT 'races', count(*) FROM races WHERE file_date = {d}
+    UNION ALL SELECT 'constructors', count(*) FROM constructors WHERE file_date = {d}
+    UNION ALL SELECT 'drivers', count(*) FROM drivers WHERE file_date = {d}
+    UNION ALL SELECT 'results', count(*) FROM results WHERE file_date = {d}
+    UNION ALL SELECT 'pit_stops', count(*) FROM pit_stops WHERE file_date = {d}
+    UNION ALL SELECT 'lap_times', count(*) FROM lap_times WHERE file_date = {d}
+    UNION ALL SELECT 'qualifying', count(*) FROM qualifying WHERE file_date = {d}
+)
+SELECT r.t AS table_name, r.n AS rows_read, k.n AS rows_held FROM read_rows r JOIN delivered_keys k ON r.t = k.t
+""".format(d=LATEST_DELIVERY))
+RELOAD_FROM_CUTOVER_SQL = _with_reference(_PROCESSED_COUNTS.format(d=LATEST_DELIVERY) + """
+SELECT t AS table_name, n AS rows_held FROM delivered_keys
+UNION ALL SELECT 'race_results', count(*) FROM race_results_final
+UNION ALL SELECT 'driver_standings', count(*) FROM driver_standings_final
+UNION ALL SELECT 'constructor_standings', count(*) FROM constructor_standings_final
+UNION ALL SELECT 'calculated_race_results', count(*) FROM calculated_final
+""")
+LOAD_RECONCILIATION_SQL = _with_reference("""
+latest AS (SELECT max(file_date) AS d FROM results),
+processed_results AS (
+    SELECT * FROM delivered_results r
+    WHERE file_date = (SELECT max(file_date) FROM delivered_results r2 WHERE r2.result_id = r.result_id AND r2.race_id = r.race_id)
+)
+SELECT (SELECT d FROM latest) AS file_date,
+       (SELECT count(*) FROM results WHERE file_date = (SELECT d FROM latest)) AS raw_rows,
+       (SELECT count(*) FROM delivered_results WHERE file_date = (SELECT d FROM latest)) AS deduped_rows,
+       (SELECT count(*) FROM processed_results WHERE file_date = (SELECT d FROM latest)) AS loaded_rows,
+       (SELECT count(*) FROM scored_rows WHERE file_date = (SELECT d FROM latest)) AS scored_rows,
+       (SELECT count(*) FROM calculated_final) AS scored_total
+""")
+CREATE_TABLE_AS_SQL = _with_reference("""
+processed_results AS (
+    SELECT * FROM delivered_results r
+    WHERE file_date = (SELECT max(file_date) FROM delivered_results r2 WHERE r2.result_id = r.result_id AND r2.race_id = r.race_id)
+),
+latest AS (SELECT max(file_date) AS d FROM drivers)
+SELECT d.name AS driver_name, co.constructor_name AS team_name, ra.race_year, r.finish_position AS position, r.points,
+       CAST(11 - r.finish_position AS INTEGER) AS calculated_points
+FROM processed_results r
+JOIN processed_drivers d ON d.driver_id = r.driver_id AND d.file_date = (SELECT d FROM latest)
+JOIN constructors co ON co.constructor_id = r.constructor_id AND co.file_date = (SELECT d FROM latest)
+JOIN races ra ON ra.race_id = r.race_id AND ra.file_date = (SELECT d FROM latest)
+WHERE r.finish_position <= 10
+""")

@@ -52,6 +52,37 @@ LAYOUTS = {
     "calculated_race_results": Layout("presentation", RACE_BUCKET, ("driver_id", "race_id")),
 }
 
+LINEAGE = ["data_source", "file_date", "ingestion_date"]
+
+# Logical column order of every table; stored order differs only by partition columns last.
+TABLE_COLUMNS = {
+    "circuits": ["circuit_id", "circuit_ref", "name", "location", "country", "latitude", "longitude", "altitude", *LINEAGE],
+    "races": ["race_id", "race_year", "round", "circuit_id", "name", "race_timestamp", *LINEAGE],
+    "constructors": ["constructor_id", "constructor_ref", "name", "nationality", *LINEAGE],
+    "drivers": ["driver_id", "driver_ref", "number", "code", "name", "dob", "nationality", *LINEAGE],
+    "results": [
+        "result_id", "race_id", "driver_id", "constructor_id", "number", "grid", "position", "position_text",
+        "position_order", "points", "laps", "time", "milliseconds", "fastest_lap", "rank", "fastest_lap_time",
+        "fastest_lap_speed", *LINEAGE,
+    ],
+    "pit_stops": ["race_id", "driver_id", "stop", "lap", "time", "duration", "milliseconds", *LINEAGE],
+    "lap_times": ["race_id", "driver_id", "lap", "position", "time", "milliseconds", *LINEAGE],
+    "qualifying": [
+        "qualify_id", "race_id", "driver_id", "constructor_id", "number", "position", "q1", "q2", "q3", *LINEAGE,
+    ],
+    "race_results": [
+        "race_id", "race_year", "race_name", "race_date", "circuit_location", "driver_name", "driver_number",
+        "driver_nationality", "team", "grid", "fastest_lap", "race_time", "points", "position", "file_date",
+        "created_date",
+    ],
+    "driver_standings": ["race_year", "driver_name", "driver_nationality", "total_points", "wins", "rank"],
+    "constructor_standings": ["race_year", "team", "total_points", "wins", "rank"],
+    "calculated_race_results": [
+        "race_year", "team_name", "driver_id", "driver_name", "race_id", "position", "points", "calculated_points",
+        "created_date", "updated_date",
+    ],
+}
+
 PROCESSED_TABLES = ("circuits", "races", "constructors", "drivers", "results", "pit_stops", "lap_times", "qualifying")
 PRESENTATION_TABLES = ("race_results", "driver_standings", "constructor_standings", "calculated_race_results")
 
@@ -103,9 +134,8 @@ class Lake:
         return tables.table_exists(self.spark, self.name(table))
 
     def read(self, table: str) -> DataFrame:
-        """Current rows of a table, without internal layout columns."""
-        df = self.spark.table(self.name(table))
-        return df.drop(*[c for c in INTERNAL_COLUMNS if c in df.columns])
+        """Current rows of a table in logical column order, without internal layout columns."""
+        return self.spark.table(self.name(table)).select(*TABLE_COLUMNS[table])
 
     def read_seasons(self, table: str, seasons: Sequence[int]) -> DataFrame:
         """Rows of the given seasons only; the filter prunes ``race_year`` partitions."""

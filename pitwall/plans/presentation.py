@@ -220,3 +220,75 @@ def rebuild(lake: Lake, run_at: dt.datetime | None = None) -> None:
         "updated_date": F.lit(None).cast("timestamp"),
     })
     lake.replace("calculated_race_results", scored.select(*empty_calculated(lake).columns))
+
+
+# Reference SQL (DuckDB dialect, one view per raw feed) describing the presentation layer
+# after every delivery went through the pipeline, stated without the incremental steps.
+# DELIVERED_RESULTS: one row per (delivery, race, driver), the lowest result_id first.
+# RACE_RESULTS_FINAL: for each (race_id, driver_name) the rows of the last delivery whose
+# batch held it; NULL names are never replaced.
+# CALCULATED_FINAL: per (driver_id, race_id) the first delivery's season, team and name
+# and the last delivery's position, points and score.
+REFERENCE_CTES_SQL = """
+delivered_results AS (
+    SELECT * EXCLUDE (rn) FROM (
+        SELECT *, row_number() OVER (
+            PARTITION BY file_date, race_id, driver_id ORDER BY result_id, position_order NULLS LAST) AS rn
+        FROM results) WHERE rn = 1
+),
+processed_drivers AS (
+    SELECT driver_id, driver_ref, car_number AS number, code,
+           driver_name.forename || ' ' || driver_name.surname AS name, dob, nationality, file_date
+    FROM drivers
+),
+batch_rows AS (
+    SELECT r.race_id, ra.race_year, ra.race_name, ci.location AS circuit_location, d.name AS driver_name,
+           d.number AS driver_number, d.nationality AS driver_nationality, co.constructor_name AS team,
+           r.grid, r.fastest_lap, r.race_time, r.points, r.finish_position AS position, r.file_date
+    FROM delivered_results r
+    JOIN races ra ON ra.race_id = r.race_id AND ra.file_date = r.file_date
+    JOIN circuits ci ON ci.circuit_id = ra.circuit_id AND ci.file_date = r.file_date
+    JOIN processed_drivers d ON d.driver_id = r.driver_id AND d.file_date = r.file_date
+    JOIN constructors co ON co.constructor_id = r.constructor_id AND co.file_date = r.file_date
+),
+race_results_final AS (
+    SELECT b.* FROM batch_rows b
+    WHERE b.driver_name IS NULL
+       OR b.file_date = (SELECT max(b2.file_date) FROM batch_rows b2
+                         WHERE b2.race_id = b.race_id AND b2.driver_name = b.driver_name)
+),
+driver_standings_final AS (
+    SELECT race_year, driver_name, driver_nationality, total_points, wins,
+           CAST(rank() OVER (PARTITION BY race_year ORDER BY total_points DESC NULLS LAST, wins DESC) AS INTEGER) AS rank
+    FROM (SELECT race_year, driver_name, driver_nationality, CAST(sum(points) AS DOUBLE) AS total_points,
+                 count(*) FILTER (WHERE position = 1) AS wins
+          FROM race_results_final GROUP BY race_year, driver_name, driver_nationality)
+),
+constructor_standings_final AS (
+    SELECT race_year, team, total_points, wins,
+           CAST(rank() OVER (PARTITION BY race_year ORDER BY total_points DESC NULLS LAST, wins DESC) AS INTEGER) AS rank
+    FROM (SELECT race_year, team, CAST(sum(points) AS DOUBLE) AS total_points,
+                 count(*) FILTER (WHERE position = 1) AS wins
+          FROM race_results_final GROUP BY race_year, team)
+),
+scored_rows AS (
+    SELECT ra.race_year, co.constructor_name AS team_name, r.driver_id, d.name AS driver_name, r.race_id,
+           r.finish_position AS position, CAST(trunc(r.points) AS INTEGER) AS points,
+           CAST(11 - r.finish_position AS INTEGER) AS calculated_points, r.file_date
+    FROM delivered_results r
+    JOIN processed_drivers d ON d.driver_id = r.driver_id AND d.file_date = r.file_date
+    JOIN constructors co ON co.constructor_id = r.constructor_id AND co.file_date = r.file_date
+    JOIN races ra ON ra.race_id = r.race_id AND ra.file_date = r.file_date
+    WHERE r.finish_position <= 10
+),
+calculated_final AS (
+    SELECT f.race_year, f.team_name, f.driver_id, f.driver_name, f.race_id,
+           l.position, l.points, l.calculated_points
+    FROM (SELECT *, row_number() OVER (PARTITION BY driver_id, race_id ORDER BY file_date) AS n FROM scored_rows) f
+    JOIN (SELECT *, row_number() OVER (PARTITION BY driver_id, race_id ORDER BY file_date DESC) AS n FROM scored_rows) l
+      ON f.driver_id = l.driver_id AND f.race_id = l.race_id AND f.n = 1 AND l.n = 1
+)
+"""
+
+DRIVER_STANDINGS_SQL = "WITH " + REFERENCE_CTES_SQL + " SELECT * FROM driver_standings_final"
+CONSTRUCTOR_STANDINGS_SQL = "WITH " + REFERENCE_CTES_SQL + " SELECT * FROM constructor_standings_final"

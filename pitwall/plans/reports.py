@@ -75,3 +75,39 @@ def top_driver_trend(scored: DataFrame, k: int = 10, min_rows: int = 50) -> Data
 
 def top_team_trend(scored: DataFrame, k: int = 5, min_rows: int = 100) -> DataFrame:
     return trend(scored, "team_name", k, min_rows).select("race_year", "team_name", "total_races", "total_points", "avg_points")
+
+
+def _reference(select: str) -> str:
+    from pitwall.plans.presentation import REFERENCE_CTES_SQL
+
+    return "WITH " + REFERENCE_CTES_SQL + select
+
+
+_DOMINANCE = """
+    SELECT {key}, count(*) AS total_races, CAST(sum(calculated_points) AS BIGINT) AS total_points,
+           avg(calculated_points) AS avg_points
+    FROM calculated_final {where} GROUP BY {key} HAVING count(*) >= {min_rows}
+"""
+
+# Reference SQL (DuckDB) for the reports over the final calculated_race_results.
+DOMINANT_DRIVERS_SQL = _reference(_DOMINANCE.format(key="driver_name", where="WHERE race_year BETWEEN 2011 AND 2020", min_rows=50))
+DOMINANT_TEAMS_SQL = _reference(_DOMINANCE.format(key="team_name", where="", min_rows=100))
+RANKED_DRIVERS_SQL = _reference(
+    "SELECT *, CAST(rank() OVER (ORDER BY avg_points DESC) AS INTEGER) AS driver_rank FROM ("
+    + _DOMINANCE.format(key="driver_name", where="", min_rows=50) + ")"
+)
+RANKED_TEAMS_SQL = _reference(
+    "SELECT *, CAST(rank() OVER (ORDER BY avg_points DESC) AS INTEGER) AS team_rank FROM ("
+    + _DOMINANCE.format(key="team_name", where="", min_rows=100) + ")"
+)
+_TREND = """
+    SELECT race_year, {key}, count(*) AS total_races, CAST(sum(calculated_points) AS BIGINT) AS total_points,
+           avg(calculated_points) AS avg_points
+    FROM calculated_final
+    WHERE {key} IN (SELECT {key} FROM (
+        SELECT {key}, rank() OVER (ORDER BY avg(calculated_points) DESC) AS r
+        FROM calculated_final GROUP BY {key} HAVING count(*) >= {min_rows}) WHERE r <= {k})
+    GROUP BY race_year, {key}
+"""
+TOP_DRIVER_TREND_SQL = _reference(_TREND.format(key="driver_name", min_rows=50, k=10))
+TOP_TEAM_TREND_SQL = _reference(_TREND.format(key="team_name", min_rows=100, k=5))
