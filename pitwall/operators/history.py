@@ -65,6 +65,7 @@ class VersionedTable:
         self.path = path.rstrip("/")
         self.log_path = f"{self.path}/_log"
         self.changes_path = f"{self.path}/_changes"
+        self._log_rows: list | None = None
 
     # -- creation -----------------------------------------------------------------------
 
@@ -96,10 +97,18 @@ class VersionedTable:
     def _append_log(self, version, committed_at, operation, inserted, updated, deleted, base_version, base_path, event, struct):
         row = [(version, committed_at, operation, inserted, updated, deleted, base_version, base_path, event, struct.json())]
         self.spark.createDataFrame(row, LOG_SCHEMA).coalesce(1).write.mode("append").parquet(self.log_path)
+        self._log_rows = None
 
     def _log(self) -> list:
-        rows = self.spark.read.schema(LOG_SCHEMA).parquet(self.log_path).collect()
-        return sorted(rows, key=lambda r: (r.version, r.event == "purge"))
+        """Commit log rows, read once per handle and re-read after each commit of this handle."""
+        if self._log_rows is None:
+            rows = self.spark.read.schema(LOG_SCHEMA).parquet(self.log_path).collect()
+            self._log_rows = sorted(rows, key=lambda r: (r.version, r.event == "purge"))
+        return self._log_rows
+
+    def refresh(self) -> None:
+        """Forget the cached log, e.g. after another handle committed."""
+        self._log_rows = None
 
     @property
     def schema(self) -> StructType:
