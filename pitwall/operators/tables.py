@@ -6,8 +6,9 @@ present in the source, plus (when the partition column is not derived from the k
 partitions where stored rows with a matching key live. Partition values are collected to
 the driver; their number is bounded by the table's partition count, never by its rows.
 
-Writes to partitioned tables are spread by ``(partition, salt)`` so that one hot partition
-is written by several tasks instead of one.
+Writes to partitioned tables carry a ``rebalance`` hint on the partition column: AQE
+coalesces small partitions into few files and splits a hot partition across several
+tasks instead of one.
 """
 
 from __future__ import annotations
@@ -22,14 +23,13 @@ from pitwall.operators.merge import upsert
 from pitwall.session import settings
 
 DYNAMIC = {"spark.sql.sources.partitionOverwriteMode": "dynamic"}
-WRITE_SALT = 8  # kept for callers that pass it; rebalancing decides the split
 
 
 def table_exists(spark: SparkSession, name: str) -> bool:
     return spark.catalog.tableExists(name)
 
 
-def spread_for_write(df: DataFrame, partition: str | None, salt_columns: Sequence[str] = (), salt: int = WRITE_SALT) -> DataFrame:
+def spread_for_write(df: DataFrame, partition: str | None, salt_columns: Sequence[str] = ()) -> DataFrame:
     """Cluster rows by partition value before a partitioned write.
 
     The ``rebalance`` hint lets AQE size the write tasks from runtime statistics: small
@@ -65,6 +65,7 @@ def replace_partitions(df: DataFrame, name: str, partition: str, salt_columns: S
     if not table_exists(spark, name):
         overwrite_table(df, name, partition, salt_columns)
         return
+    spark.catalog.refreshTable(name)
     columns = spark.table(name).columns
     with settings(spark, DYNAMIC):
         spread_for_write(df.select(*columns), partition, salt_columns).write.insertInto(name, overwrite=True)
@@ -122,6 +123,7 @@ def upsert_table(
     if not table_exists(spark, name):
         overwrite_table(source, name, partition, salt_columns)
         return
+    spark.catalog.refreshTable(name)
     target = spark.table(name)
     source = source.select(*target.columns)
     if partition is None:

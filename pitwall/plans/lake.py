@@ -134,8 +134,14 @@ class Lake:
         return tables.table_exists(self.spark, self.name(table))
 
     def read(self, table: str) -> DataFrame:
-        """Current rows of a table in logical column order, without internal layout columns."""
-        return self.spark.table(self.name(table)).select(*TABLE_COLUMNS[table])
+        """Current rows of a table in logical column order, without internal layout columns.
+
+        The table's cached file listing is refreshed first, because another session of the
+        application (a streaming micro-batch, for one) may have rewritten partitions since.
+        """
+        name = self.name(table)
+        self.spark.catalog.refreshTable(name)
+        return self.spark.table(name).select(*TABLE_COLUMNS[table])
 
     def read_seasons(self, table: str, seasons: Sequence[int]) -> DataFrame:
         """Rows of the given seasons only; the filter prunes ``race_year`` partitions."""
@@ -192,6 +198,7 @@ class Lake:
         touched = tables.partition_values(laid, layout.partition)
         if not touched:
             return
+        self.spark.catalog.refreshTable(name)
         stored = self.spark.table(name).filter(tables._in_values(F.col(layout.partition), touched))
         stored = stored.drop(*[c for c in INTERNAL_COLUMNS if c in stored.columns])
         new_rows = self._laid_out(table, compute(stored, source))

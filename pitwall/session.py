@@ -100,3 +100,10 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
     if not fs.exists(hpath):
         return []
     return sorted(status.getPath().getName() for status in fs.listStatus(hpath))
+
+
+def glob_matches(spark: SparkSession, pattern: str) -> bool:
+    """Whether a path pattern (with ``*`` wildcards) matches anything."""
+    fs, hpath = _hadoop_path(spark, pattern)
+    found = fs.globStatus(hpath)
+    return found is not None and len(found) > 0

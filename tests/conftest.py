@@ -59,3 +59,9 @@ def normalise(value):
 
 def as_multiset(rows) -> list:
     return sorted((tuple(normalise(v) for v in row) for row in rows), key=repr)
+
+
+@pytest.fixture(scope="session")
+def multiset():
+    """Rows as a sorted list of normalised tuples, for order-free comparison."""
+    return as_multiset
