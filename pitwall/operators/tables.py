@@ -15,6 +15,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -125,19 +126,23 @@ def upsert_table(
         return
     spark.catalog.refreshTable(name)
     target = spark.table(name)
-    source = source.select(*target.columns)
     if partition is None:
         raise ValueError("upsert_table rewrites partitions, so the table must be partitioned")
-    touched = set(partition_values(source, partition))
-    if not partition_from_key:
-        matched = target.join(source.select(*keys).distinct(), on=list(keys), how="left_semi")
-        touched |= set(partition_values(matched, partition))
-    if not touched:
-        return
-    scope = target.filter(_in_values(F.col(partition), sorted(touched, key=lambda v: (v is None, v))))
-    merged = upsert(scope, source, keys)
-    with settings(spark, DYNAMIC):
-        spread_for_write(merged.select(*target.columns), partition, salt_columns).write.insertInto(name, overwrite=True)
+    # The source feeds both the partition lookup and the write: compute it once.
+    source = source.select(*target.columns).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        touched = set(partition_values(source, partition))
+        if not partition_from_key:
+            matched = target.join(source.select(*keys).distinct(), on=list(keys), how="left_semi")
+            touched |= set(partition_values(matched, partition))
+        if not touched:
+            return
+        scope = target.filter(_in_values(F.col(partition), sorted(touched, key=lambda v: (v is None, v))))
+        merged = upsert(scope, source, keys)
+        with settings(spark, DYNAMIC):
+            spread_for_write(merged.select(*target.columns), partition, salt_columns).write.insertInto(name, overwrite=True)
+    finally:
+        source.unpersist()
 
 
 def _in_values(column: Column, values: Sequence) -> Column:

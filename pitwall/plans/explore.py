@@ -161,6 +161,23 @@ def compare_seasons(driver_standings: DataFrame, season_a: int = 2018, season_b:
     )
 
 
+# -- timing -------------------------------------------------------------------------------
+
+
+def lap_time_profile(lap_times: DataFrame) -> DataFrame:
+    """Per race and driver: laps, laps with a timing, best and mean lap milliseconds.
+
+    A plain grouped aggregate: partial aggregation combines each task's rows before the
+    shuffle, so a race holding a large share of all laps costs no single hot task.
+    """
+    return lap_times.groupBy("race_id", "driver_id").agg(
+        F.count(F.lit(1)).alias("laps"),
+        F.count("milliseconds").alias("timed_laps"),
+        F.min("milliseconds").alias("best_lap_ms"),
+        F.avg("milliseconds").alias("mean_lap_ms"),
+    )
+
+
 # -- load checks --------------------------------------------------------------------------
 
 
@@ -267,3 +284,13 @@ SELECT a.driver_name AS driver_name_a, a.driver_nationality AS driver_nationalit
 FROM (SELECT * FROM driver_standings_final WHERE race_year = 2018) a
 FULL JOIN (SELECT * FROM driver_standings_final WHERE race_year = 2020) b ON a.driver_name = b.driver_name
 """)
+LAP_TIME_PROFILE_SQL = """
+WITH copies AS (SELECT DISTINCT * FROM lap_times),
+latest AS (
+    SELECT * FROM (SELECT *, max(file_date) OVER (PARTITION BY race_id, driver_id, lap) AS last_day FROM copies)
+    WHERE file_date = last_day
+)
+SELECT race_id, driver_id, count(*) AS laps, count(milliseconds) AS timed_laps,
+       min(milliseconds) AS best_lap_ms, avg(milliseconds) AS mean_lap_ms
+FROM latest GROUP BY race_id, driver_id
+"""

@@ -307,6 +307,11 @@ def compare_seasons(spark, archive_dir, season_a=2018, season_b=2020):
     return explore.compare_seasons(lake_after(spark, archive_dir).read("driver_standings"), season_a, season_b)
 
 
+def lap_time_profile(spark, archive_dir):
+    """Lap counts and lap-time figures per race and driver over the processed lap times."""
+    return explore.lap_time_profile(lake_after(spark, archive_dir).read("lap_times"))
+
+
 # -- load checks ------------------------------------------------------------------------------
 
 

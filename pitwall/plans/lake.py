@@ -19,6 +19,7 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -195,13 +196,17 @@ class Lake:
             empty = self.spark.createDataFrame([], source.schema)
             tables.overwrite_table(self._laid_out(table, compute(empty, source)), name, layout.partition, layout.keys)
             return
-        touched = tables.partition_values(laid, layout.partition)
-        if not touched:
-            return
-        self.spark.catalog.refreshTable(name)
-        stored = self.spark.table(name).filter(tables._in_values(F.col(layout.partition), touched))
-        stored = stored.drop(*[c for c in INTERNAL_COLUMNS if c in stored.columns])
-        new_rows = self._laid_out(table, compute(stored, source))
-        columns = self.spark.table(name).columns
-        with settings(self.spark, tables.DYNAMIC):
-            tables.spread_for_write(new_rows.select(*columns), layout.partition, layout.keys).write.insertInto(name, overwrite=True)
+        laid = laid.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            touched = tables.partition_values(laid, layout.partition)
+            if not touched:
+                return
+            self.spark.catalog.refreshTable(name)
+            stored = self.spark.table(name).filter(tables._in_values(F.col(layout.partition), touched))
+            stored = stored.drop(*[c for c in INTERNAL_COLUMNS if c in stored.columns])
+            new_rows = self._laid_out(table, compute(stored, laid.drop(*[c for c in INTERNAL_COLUMNS if c in laid.columns])))
+            columns = self.spark.table(name).columns
+            with settings(self.spark, tables.DYNAMIC):
+                tables.spread_for_write(new_rows.select(*columns), layout.partition, layout.keys).write.insertInto(name, overwrite=True)
+        finally:
+            laid.unpersist()

@@ -18,6 +18,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -106,15 +107,24 @@ def scored_rows(results: DataFrame, drivers: DataFrame, constructors: DataFrame,
     )
 
 
-def refresh_race_results(lake: Lake, file_date: str, created_at: dt.datetime | None = None) -> None:
-    """Upsert one delivery's denormalised results into race_results by (race_id, driver_name)."""
+def refresh_race_results(lake: Lake, file_date: str, created_at: dt.datetime | None = None) -> list[int]:
+    """Upsert one delivery's denormalised results into race_results by (race_id, driver_name).
+
+    Returns the seasons of the delivery's rows, which are the seasons the standings refresh
+    must recompute (bounded by the number of seasons).
+    """
     created_at = created_at or utc_now()
     batch = race_results_rows(
         lake.read("results").filter(F.col("file_date") == F.lit(file_date)),
         lake.read("races"), lake.read("circuits"), lake.read("drivers"), lake.read("constructors"),
         created_at,
-    )
-    lake.upsert("race_results", batch)
+    ).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        seasons = sorted(r.race_year for r in batch.select("race_year").distinct().collect() if r.race_year is not None)
+        lake.upsert("race_results", batch)
+    finally:
+        batch.unpersist()
+    return seasons
 
 
 def touched_seasons(lake: Lake, file_date: str) -> list[int]:
@@ -131,21 +141,22 @@ def affected_seasons(lake: Lake, file_date: str) -> DataFrame:
     return lake.read_seasons("race_results", seasons)
 
 
-def refresh_standings(lake: Lake, file_date: str, table: str) -> list[int]:
+def refresh_standings(lake: Lake, file_date: str, table: str, seasons: list[int] | None = None) -> list[int]:
     """Recompute the touched seasons of one standings table and replace them whole."""
-    seasons = touched_seasons(lake, file_date)
+    if seasons is None:
+        seasons = touched_seasons(lake, file_date)
     if seasons:
         build = driver_standings if table == "driver_standings" else constructor_standings
         lake.replace_partitions(table, build(lake.read_seasons("race_results", seasons)))
     return seasons
 
 
-def refresh_driver_standings(lake: Lake, file_date: str) -> list[int]:
-    return refresh_standings(lake, file_date, "driver_standings")
+def refresh_driver_standings(lake: Lake, file_date: str, seasons: list[int] | None = None) -> list[int]:
+    return refresh_standings(lake, file_date, "driver_standings", seasons)
 
 
-def refresh_constructor_standings(lake: Lake, file_date: str) -> list[int]:
-    return refresh_standings(lake, file_date, "constructor_standings")
+def refresh_constructor_standings(lake: Lake, file_date: str, seasons: list[int] | None = None) -> list[int]:
+    return refresh_standings(lake, file_date, "constructor_standings", seasons)
 
 
 def scored_batch(lake: Lake, file_date: str) -> DataFrame:
@@ -196,9 +207,9 @@ def refresh_calculated_race_results(lake: Lake, file_date: str, run_at: dt.datet
 def refresh_delivery(lake: Lake, file_date: str, run_at: dt.datetime | None = None) -> None:
     """All four presentation refreshes for one delivery, in dependency order."""
     run_at = run_at or utc_now()
-    refresh_race_results(lake, file_date, run_at)
-    refresh_driver_standings(lake, file_date)
-    refresh_constructor_standings(lake, file_date)
+    seasons = refresh_race_results(lake, file_date, run_at)
+    refresh_driver_standings(lake, file_date, seasons)
+    refresh_constructor_standings(lake, file_date, seasons)
     refresh_calculated_race_results(lake, file_date, run_at)
 
 

@@ -52,6 +52,7 @@ CASES = {
     "overwrite_partitions": (jobs.overwrite_partitions, jobs.OVERWRITE_PARTITIONS_SQL),
     "reload_partitions": (jobs.reload_partitions, jobs.RELOAD_PARTITIONS_SQL),
     "write_path": (jobs.write_path, jobs.WRITE_PATH_SQL),
+    "lap_time_profile": (jobs.lap_time_profile, explore.LAP_TIME_PROFILE_SQL),
 }
 
 
