@@ -734,3 +734,60 @@ JOIN constructors co ON co.constructor_id = r.constructor_id AND co.file_date =
 JOIN races ra ON ra.race_id = r.race_id AND ra.file_date = (SELECT d FROM latest)
 WHERE r.finish_position <= 10
 """)
+
+
+# Reference SQL for jobs whose output also carries a run timestamp (ingestion_date,
+# created_date, updated_date or a query time); these state every other column.
+_LATEST = "(SELECT max(file_date) FROM {feed})"
+INGEST_CIRCUITS_ROWS_SQL = f"""
+SELECT circuit_id, circuit_ref, circuit_name AS name, location, country, lat AS latitude, lng AS longitude,
+       alt AS altitude, '' AS data_source, file_date
+FROM circuits WHERE file_date = {_LATEST.format(feed='circuits')}
+"""
+INGEST_RACES_ROWS_SQL = f"""
+SELECT race_id, race_year, round, circuit_id, race_name AS name,
+       CASE WHEN regexp_full_match(start_time, '[0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}')
+            THEN try_strptime(strftime(race_date, '%Y-%m-%d') || ' ' || start_time, '%Y-%m-%d %H:%M:%S') END AS race_timestamp,
+       '' AS data_source, file_date
+FROM races WHERE file_date = {_LATEST.format(feed='races')}
+"""
+INGEST_CONSTRUCTORS_ROWS_SQL = f"""
+SELECT constructor_id, constructor_ref, constructor_name AS name, nationality, '' AS data_source, file_date
+FROM constructors WHERE file_date = {_LATEST.format(feed='constructors')}
+"""
+INGEST_DRIVERS_ROWS_SQL = f"""
+SELECT driver_id, driver_ref, car_number AS number, code, driver_name.forename || ' ' || driver_name.surname AS name,
+       dob, nationality, '' AS data_source, file_date
+FROM drivers WHERE file_date = {_LATEST.format(feed='drivers')}
+"""
+INGEST_RESULTS_ROWS_SQL = "WITH " + presentation.REFERENCE_CTES_SQL + """
+SELECT result_id, race_id, driver_id, constructor_id, car_number AS number, grid, finish_position AS position,
+       position_text, position_order, points, laps, race_time AS time, milliseconds, fastest_lap,
+       fastest_lap_rank AS rank, fastest_lap_time, fastest_lap_speed, '' AS data_source, file_date
+FROM delivered_results r
+WHERE file_date = (SELECT max(file_date) FROM delivered_results r2 WHERE r2.result_id = r.result_id AND r2.race_id = r.race_id)
+"""
+_UPSERTED = """
+WITH copies AS (SELECT DISTINCT * FROM {feed}),
+latest AS (SELECT * FROM (SELECT *, max(file_date) OVER (PARTITION BY {keys}) AS last_day FROM copies) WHERE file_date = last_day)
+SELECT {columns}, '' AS data_source, file_date FROM latest
+"""
+INGEST_PIT_STOPS_ROWS_SQL = _UPSERTED.format(
+    feed="pit_stops", keys="race_id, driver_id, stop",
+    columns="race_id, driver_id, stop, lap, clock_time AS time, duration, milliseconds")
+INGEST_LAP_TIMES_ROWS_SQL = _UPSERTED.format(
+    feed="lap_times", keys="race_id, driver_id, lap",
+    columns="race_id, driver_id, lap, running_position AS position, lap_time AS time, milliseconds")
+INGEST_QUALIFYING_ROWS_SQL = _UPSERTED.format(
+    feed="qualifying", keys="qualify_id, race_id",
+    columns="qualify_id, race_id, driver_id, constructor_id, car_number AS number, qualifying_position AS position, q1, q2, q3")
+RACE_RESULTS_ROWS_SQL = "WITH " + presentation.REFERENCE_CTES_SQL + """
+SELECT r.race_id, r.race_year, r.race_name, ra.race_timestamp AS race_date, r.circuit_location, r.driver_name,
+       r.driver_number, r.driver_nationality, r.team, r.grid, r.fastest_lap, r.race_time, r.points, r.position, r.file_date
+FROM race_results_final r
+JOIN (SELECT race_id, file_date,
+             CASE WHEN regexp_full_match(start_time, '[0-9]{2}:[0-9]{2}:[0-9]{2}')
+                  THEN try_strptime(strftime(race_date, '%Y-%m-%d') || ' ' || start_time, '%Y-%m-%d %H:%M:%S') END AS race_timestamp
+      FROM races) ra ON ra.race_id = r.race_id AND ra.file_date = r.file_date
+"""
+CALCULATED_ROWS_SQL = "WITH " + presentation.REFERENCE_CTES_SQL + " SELECT * FROM calculated_final"

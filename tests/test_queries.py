@@ -93,3 +93,35 @@ def test_season_reads_prune_partitions_and_reports_stay_in_the_jvm(spark, sf_dir
     assert "Python" not in text and "CartesianProduct" not in text
     scored = lake.read("calculated_race_results").filter(F.col("race_year") == 2020).select("driver_name")
     assert "ReadSchema: struct<race_year:int,driver_name:string>" in scored._jdf.queryExecution().executedPlan().toString()
+
+
+# Jobs whose output carries a run timestamp: every other column is compared.
+TIMESTAMPED = {
+    "ingest_circuits": (jobs.ingest_circuits, jobs.INGEST_CIRCUITS_ROWS_SQL, ["ingestion_date"]),
+    "ingest_races": (jobs.ingest_races, jobs.INGEST_RACES_ROWS_SQL, ["ingestion_date"]),
+    "ingest_constructors": (jobs.ingest_constructors, jobs.INGEST_CONSTRUCTORS_ROWS_SQL, ["ingestion_date"]),
+    "ingest_drivers": (jobs.ingest_drivers, jobs.INGEST_DRIVERS_ROWS_SQL, ["ingestion_date"]),
+    "ingest_results": (jobs.ingest_results, jobs.INGEST_RESULTS_ROWS_SQL, ["ingestion_date"]),
+    "ingest_pit_stops": (jobs.ingest_pit_stops, jobs.INGEST_PIT_STOPS_ROWS_SQL, ["ingestion_date"]),
+    "ingest_lap_times": (jobs.ingest_lap_times, jobs.INGEST_LAP_TIMES_ROWS_SQL, ["ingestion_date"]),
+    "ingest_qualifying": (jobs.ingest_qualifying, jobs.INGEST_QUALIFYING_ROWS_SQL, ["ingestion_date"]),
+    "stream_delivery_ingest": (None, jobs.INGEST_RESULTS_ROWS_SQL, ["ingestion_date"]),
+    "refresh_race_results": (jobs.refresh_race_results, jobs.RACE_RESULTS_ROWS_SQL, ["created_date"]),
+    "refresh_calculated_race_results": (
+        jobs.refresh_calculated_race_results, jobs.CALCULATED_ROWS_SQL, ["created_date", "updated_date"]),
+}
+
+
+@pytest.mark.parametrize("name", sorted(TIMESTAMPED))
+def test_timestamped_job_matches_reference_sql(spark, sf_dir, duck, multiset, name):
+    job, sql, stamps = TIMESTAMPED[name]
+    if job is None:
+        from pitwall.streaming.results_stream import stream_delivery_ingest as job
+    df = job(spark, sf_dir)
+    for stamp in stamps:
+        if stamp != "updated_date":
+            assert df.filter(F.col(stamp).isNull()).count() == 0
+    kept = [c for c in df.columns if c not in stamps]
+    expected = duck.execute(sql).fetchdf()
+    want = multiset(expected[kept].astype(object).where(expected[kept].notna(), None).itertuples(index=False))
+    assert multiset(df.select(*kept).collect()) == want
