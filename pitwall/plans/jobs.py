@@ -791,3 +791,49 @@ JOIN (SELECT race_id, file_date,
       FROM races) ra ON ra.race_id = r.race_id AND ra.file_date = r.file_date
 """
 CALCULATED_ROWS_SQL = "WITH " + presentation.REFERENCE_CTES_SQL + " SELECT * FROM calculated_final"
+AFFECTED_SEASONS_ROWS_SQL = (
+    "SELECT * FROM (" + RACE_RESULTS_ROWS_SQL + ") WHERE race_year IN (SELECT race_year FROM ("
+    + RACE_RESULTS_ROWS_SQL + ") WHERE file_date = (SELECT max(file_date) FROM results))"
+)
+REBUILD_PRESENTATION_ROWS_SQL = "WITH " + presentation.REFERENCE_CTES_SQL + """,
+processed_results AS (
+    SELECT * FROM delivered_results r
+    WHERE file_date = (SELECT max(file_date) FROM delivered_results r2 WHERE r2.result_id = r.result_id AND r2.race_id = r.race_id)
+),
+latest AS (SELECT max(file_date) AS d FROM races)
+SELECT r.race_id, ra.race_year, ra.race_name,
+       CASE WHEN regexp_full_match(ra.start_time, '[0-9]{2}:[0-9]{2}:[0-9]{2}')
+            THEN try_strptime(strftime(ra.race_date, '%Y-%m-%d') || ' ' || ra.start_time, '%Y-%m-%d %H:%M:%S') END AS race_date,
+       ci.location AS circuit_location, d.name AS driver_name, d.number AS driver_number,
+       d.nationality AS driver_nationality, co.constructor_name AS team, r.grid, r.fastest_lap, r.race_time,
+       r.points, r.finish_position AS position, r.file_date
+FROM processed_results r
+JOIN races ra ON ra.race_id = r.race_id AND ra.file_date = (SELECT d FROM latest)
+JOIN circuits ci ON ci.circuit_id = ra.circuit_id AND ci.file_date = (SELECT d FROM latest)
+JOIN processed_drivers d ON d.driver_id = r.driver_id AND d.file_date = (SELECT d FROM latest)
+JOIN constructors co ON co.constructor_id = r.constructor_id AND co.file_date = (SELECT d FROM latest)
+"""
+TEMP_VIEW_ROWS_SQL = "SELECT * FROM (" + RACE_RESULTS_ROWS_SQL + ") WHERE race_year = 2020"
+GLOBAL_TEMP_VIEW_ROWS_SQL = "SELECT * FROM (" + RACE_RESULTS_ROWS_SQL + ") WHERE race_year = 2019"
+PERMANENT_VIEW_ROWS_SQL = "SELECT * FROM (" + RACE_RESULTS_ROWS_SQL + ") WHERE race_year = 2014"
+MANAGED_TABLE_ROWS_SQL = RACE_RESULTS_ROWS_SQL
+EXTERNAL_TABLE_ROWS_SQL = TEMP_VIEW_ROWS_SQL
+_LATEST_RACES = """
+SELECT race_id, race_year, round, circuit_id, race_name,
+       CASE WHEN regexp_full_match(start_time, '[0-9]{2}:[0-9]{2}:[0-9]{2}')
+            THEN try_strptime(strftime(race_date, '%Y-%m-%d') || ' ' || start_time, '%Y-%m-%d %H:%M:%S') END AS race_timestamp,
+       '' AS data_source, file_date
+FROM races WHERE file_date = (SELECT max(file_date) FROM races)
+"""
+JOIN_ANTI_ROWS_SQL = "SELECT * FROM (" + _LATEST_RACES + """) r WHERE r.race_year = 2019
+  AND NOT EXISTS (SELECT 1 FROM circuits c WHERE c.file_date = (SELECT max(file_date) FROM circuits)
+                  AND c.circuit_id < 70 AND c.circuit_id = r.circuit_id)"""
+FILTER_RACES_SEASON_ROWS_SQL = "SELECT * RENAME (race_name AS name) FROM (" + _LATEST_RACES + ") WHERE race_year = 2019 AND round <= 5"
+DRIVER_TEXT_FUNCTIONS_ROWS_SQL = """
+WITH d AS (SELECT driver_id, driver_ref, code, driver_name.forename || ' ' || driver_name.surname AS name, dob
+           FROM drivers WHERE file_date = (SELECT max(file_date) FROM drivers))
+SELECT driver_id, driver_ref || '-' || code AS new_driver_ref,
+       string_split(name, ' ')[1] AS forename, string_split(name, ' ')[2] AS surname,
+       strftime(dob, '%d-%m-%Y') AS dob_text, CAST(dob + 1 AS DATE) AS dob_next
+FROM d
+"""

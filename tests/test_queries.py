@@ -53,6 +53,7 @@ CASES = {
     "reload_partitions": (jobs.reload_partitions, jobs.RELOAD_PARTITIONS_SQL),
     "write_path": (jobs.write_path, jobs.WRITE_PATH_SQL),
     "lap_time_profile": (jobs.lap_time_profile, explore.LAP_TIME_PROFILE_SQL),
+    "delivery_end_to_end": (jobs.delivery_end_to_end, reports.RANKED_DRIVERS_SQL),
 }
 
 
@@ -109,6 +110,17 @@ TIMESTAMPED = {
     "refresh_race_results": (jobs.refresh_race_results, jobs.RACE_RESULTS_ROWS_SQL, ["created_date"]),
     "refresh_calculated_race_results": (
         jobs.refresh_calculated_race_results, jobs.CALCULATED_ROWS_SQL, ["created_date", "updated_date"]),
+    "affected_seasons": (jobs.affected_seasons, jobs.AFFECTED_SEASONS_ROWS_SQL, ["created_date"]),
+    "rebuild_presentation": (jobs.rebuild_presentation, jobs.REBUILD_PRESENTATION_ROWS_SQL, ["created_date"]),
+    "temp_view": (jobs.temp_view, jobs.TEMP_VIEW_ROWS_SQL, ["created_date"]),
+    "global_temp_view": (jobs.global_temp_view, jobs.GLOBAL_TEMP_VIEW_ROWS_SQL, ["created_date"]),
+    "permanent_view": (jobs.permanent_view, jobs.PERMANENT_VIEW_ROWS_SQL, ["created_date"]),
+    "managed_table": (jobs.managed_table, jobs.MANAGED_TABLE_ROWS_SQL, ["created_date"]),
+    "external_table": (jobs.external_table, jobs.EXTERNAL_TABLE_ROWS_SQL, ["created_date"]),
+    "join_anti": (jobs.join_anti, jobs.JOIN_ANTI_ROWS_SQL, ["ingestion_date"]),
+    "filter_races_season": (jobs.filter_races_season, jobs.FILTER_RACES_SEASON_ROWS_SQL, ["ingestion_date"]),
+    "driver_text_functions": (jobs.driver_text_functions, jobs.DRIVER_TEXT_FUNCTIONS_ROWS_SQL, ["seen_at"]),
+    "adopt_parquet": (jobs.adopt_parquet, jobs.INGEST_CIRCUITS_ROWS_SQL, ["ingestion_date"]),
 }
 
 
@@ -125,3 +137,26 @@ def test_timestamped_job_matches_reference_sql(spark, sf_dir, duck, multiset, na
     expected = duck.execute(sql).fetchdf()
     want = multiset(expected[kept].astype(object).where(expected[kept].notna(), None).itertuples(index=False))
     assert multiset(df.select(*kept).collect()) == want
+
+
+def test_drivers_sorted_order_first_rows_and_history(spark, sf_dir, duck):
+    rows = jobs.drivers_sorted(spark, sf_dir).collect()
+
+    def key(r):
+        nat = (0, "") if r.nationality is None else (1, r.nationality)
+        dob = (1, 0) if r.dob is None else (0, -r.dob.toordinal())
+        return nat, dob
+
+    assert [key(r) for r in rows] == sorted(key(r) for r in rows)
+    latest = duck.execute("SELECT count(*) FROM drivers WHERE file_date = (SELECT max(file_date) FROM drivers)").fetchone()[0]
+    assert len(rows) == latest
+    first = jobs.first_rows(spark, sf_dir).collect()
+    ids = {r.driver_id for r in rows}
+    assert len(first) == min(10, latest) and all(r.driver_id in ids for r in first)
+    assert jobs.first_rows(spark, sf_dir, 0).count() == 0
+    hist = {r.version: r for r in jobs.table_history(spark, sf_dir).collect()}
+    assert sorted(hist) == [0, 1, 2, 3] and hist[0].operation == "CREATE"
+    per_day = duck.execute("SELECT file_date, count(*) FROM drivers GROUP BY 1 ORDER BY 1").fetchall()
+    assert hist[1].rows_inserted == per_day[0][1] and hist[1].rows_updated == 0
+    assert all(hist[v].rows_inserted + hist[v].rows_updated == per_day[v - 1][1] for v in (2, 3))
+    assert all(hist[v].rows_deleted == 0 for v in hist)
