@@ -107,25 +107,17 @@ def delete_where(df: DataFrame, condition: Column) -> DataFrame:
     return df.filter(~F.coalesce(condition, F.lit(False)))
 
 
-def distinct_rows_by_key(df: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Collapse exact copies and flag keys that carry different rows.
+def conflicting_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Keys that carry more than one distinct row (pass rows already made distinct).
 
-    One aggregation per key (partial aggregation runs before the shuffle, so a hot key is
-    combined map-side): the smallest and the largest row of each key. Rows with a NULL key
-    part are never the same key under plain equality, so they are only de-duplicated
-    exactly. Returns the rows plus a boolean ``_conflict`` column.
+    Rows with a NULL key part are never the same key under plain equality, so they are
+    not conflicts. A grouped count aggregates map-side, so a hot key costs no hot task.
     """
-    others = [c for c in df.columns if c not in keys]
-    has_null_key = None
+    not_null = None
     for k in keys:
-        part = F.col(k).isNull()
-        has_null_key = part if has_null_key is None else has_null_key | part
-    keyed = df.filter(~has_null_key)
-    row = F.struct(*[F.col(c) for c in others])
-    agg = keyed.groupBy(*keys).agg(F.min(row).alias("_lo"), F.max(row).alias("_hi"))
-    resolved = agg.select(*keys, *[F.col(f"_lo.{c}").alias(c) for c in others], (F.col("_lo") != F.col("_hi")).alias("_conflict"))
-    loose = df.filter(has_null_key).distinct().withColumn("_conflict", F.lit(False))
-    return resolved.select(*df.columns, "_conflict").unionByName(loose.select(*df.columns, "_conflict"))
+        part = F.col(k).isNotNull()
+        not_null = part if not_null is None else not_null & part
+    return rows.filter(not_null).groupBy(*keys).agg(F.count(F.lit(1)).alias("rows")).filter(F.col("rows") > 1)
 
 
 def first_by_order(df: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:

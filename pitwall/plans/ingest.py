@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pitwall.functions.columns import add_lineage, full_name, lenient_timestamp, rename_columns, utc_now
-from pitwall.operators.merge import MergeConflictError, distinct_rows_by_key, first_by_order
+from pitwall.operators.merge import MergeConflictError, conflicting_keys, first_by_order
 from pitwall.plans.lake import LINEAGE, TABLE_COLUMNS, Lake
 from pitwall.sources.feeds import FEED_ORDER, FEEDS
 
@@ -55,17 +55,18 @@ def dedupe_results(raw: DataFrame) -> DataFrame:
 def validated_rows(feed: str, raw: DataFrame) -> DataFrame:
     """Exact copies counted once; a key with two different rows rejects the delivery.
 
-    The checked rows are persisted so the check and the write share one computation.
-    Callers must ``unpersist`` the result after writing.
+    ``distinct`` is a hash aggregation over all columns with map-side combining; the
+    distinct rows are persisted so the conflict check and the write share them. Callers
+    must ``unpersist`` the result after writing.
     """
     spec = FEEDS[feed]
-    checked = distinct_rows_by_key(raw, list(spec.keys)).persist(StorageLevel.MEMORY_AND_DISK)
-    conflicts = checked.filter(F.col("_conflict")).select(*spec.keys).limit(5).collect()
+    rows = raw.distinct().persist(StorageLevel.MEMORY_AND_DISK)
+    conflicts = conflicting_keys(rows, list(spec.keys)).limit(5).collect()
     if conflicts:
-        checked.unpersist()
-        keys = ", ".join(str(tuple(r)) for r in conflicts)
+        rows.unpersist()
+        keys = ", ".join(str(tuple(r)[:-1]) for r in conflicts)
         raise MergeConflictError(f"{feed}: the delivery holds different rows for key(s) {keys}")
-    return checked
+    return rows
 
 
 def ingest_feed(
@@ -86,12 +87,11 @@ def ingest_feed(
     if feed == "results":
         lake.upsert(feed, shape(feed, dedupe_results(raw), data_source, file_date, ingested_at))
         return
-    checked = validated_rows(feed, raw)
+    rows = validated_rows(feed, raw)
     try:
-        rows = checked.filter(~F.col("_conflict")).drop("_conflict")
         lake.upsert(feed, shape(feed, rows, data_source, file_date, ingested_at))
     finally:
-        checked.unpersist()
+        rows.unpersist()
 
 
 def ingest_delivery(

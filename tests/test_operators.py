@@ -62,17 +62,11 @@ def test_first_by_order_keeps_lowest_id_then_best_position(spark):
     assert {tuple(r) for r in out.collect()} == {(5, 1, 10, 9), (8, 1, 11, 2), (9, 1, None, 4)}
 
 
-def test_distinct_rows_by_key_flags_conflicts_and_counts_copies_once(spark):
+def test_conflicting_keys_ignore_copies_and_null_keys(spark):
     df = spark.createDataFrame(
         [(1, "a"), (1, "a"), (2, "b"), (2, "c"), (None, "x"), (None, "x"), (None, "y")], "k INT, v STRING"
-    )
-    out = merge.distinct_rows_by_key(df, ["k"]).collect()
-    by_key = {}
-    for r in out:
-        by_key.setdefault(r.k, []).append((r.v, r._conflict))
-    assert by_key[1] == [("a", False)]
-    assert by_key[2][0][1] is True
-    assert sorted(by_key[None]) == [("x", False), ("y", False)]
+    ).distinct()
+    assert [(r.k, r.rows) for r in merge.conflicting_keys(df, ["k"]).collect()] == [(2, 2)]
 
 
 def _reference_rank(df, group, order, name):
