@@ -199,7 +199,7 @@ def duplicate_keys(raw_results: DataFrame) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB, one view per raw feed) for the exploration queries above, run on
+# Expected-result SQL (DuckDB, one view per raw feed) for the exploration queries above, run on
 # the processed tables of the latest delivery.
 _LATEST_DRIVERS = """
 WITH d AS (
@@ -260,9 +260,9 @@ FROM results GROUP BY file_date, race_id, driver_id HAVING count(*) > 1
 
 
 def _season_sql(select: str) -> str:
-    from pitwall.plans.presentation import REFERENCE_CTES_SQL
+    from pitwall.plans.presentation import FINAL_STATE_CTES_SQL
 
-    return "WITH " + REFERENCE_CTES_SQL + select
+    return "WITH " + FINAL_STATE_CTES_SQL + select
 
 
 SEASON_DRIVER_SUMMARY_SQL = _season_sql("""

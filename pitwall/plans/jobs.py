@@ -613,7 +613,7 @@ def run_clock() -> dt.datetime:
     return utc_now()
 
 
-# Reference SQL (DuckDB, one view per raw feed) for the deterministic jobs above.
+# Expected-result SQL (DuckDB, one view per raw feed) for the deterministic jobs above.
 _DRIVER_DAYS = """
 WITH days AS (SELECT DISTINCT file_date FROM drivers),
 src AS (
@@ -682,12 +682,12 @@ delivered_keys AS (
 """
 
 
-def _with_reference(body: str) -> str:
-    return "WITH " + presentation.REFERENCE_CTES_SQL + ", " + body
+def _with_final_state(body: str) -> str:
+    return "WITH " + presentation.FINAL_STATE_CTES_SQL + ", " + body
 
 
 LATEST_DELIVERY = "(SELECT max(file_date) FROM results)"
-INGEST_DELIVERY_SQL = _with_reference(_PROCESSED_COUNTS.format(d=LATEST_DELIVERY) + """,
+INGEST_DELIVERY_SQL = _with_final_state(_PROCESSED_COUNTS.format(d=LATEST_DELIVERY) + """,
 read_rows AS (
     SELECT 'circuits' AS t, count(*) AS n FROM circuits WHERE file_date = {d}
     UNION ALL SELECT 'races', count(*) FROM races WHERE file_date = {d}
@@ -700,14 +700,14 @@ read_rows AS (
 )
 SELECT r.t AS table_name, r.n AS rows_read, k.n AS rows_held FROM read_rows r JOIN delivered_keys k ON r.t = k.t
 """.format(d=LATEST_DELIVERY))
-RELOAD_FROM_CUTOVER_SQL = _with_reference(_PROCESSED_COUNTS.format(d=LATEST_DELIVERY) + """
+RELOAD_FROM_CUTOVER_SQL = _with_final_state(_PROCESSED_COUNTS.format(d=LATEST_DELIVERY) + """
 SELECT t AS table_name, n AS rows_held FROM delivered_keys
 UNION ALL SELECT 'race_results', count(*) FROM race_results_final
 UNION ALL SELECT 'driver_standings', count(*) FROM driver_standings_final
 UNION ALL SELECT 'constructor_standings', count(*) FROM constructor_standings_final
 UNION ALL SELECT 'calculated_race_results', count(*) FROM calculated_final
 """)
-LOAD_RECONCILIATION_SQL = _with_reference("""
+LOAD_RECONCILIATION_SQL = _with_final_state("""
 latest AS (SELECT max(file_date) AS d FROM results),
 processed_results AS (
     SELECT * FROM delivered_results r
@@ -720,7 +720,7 @@ SELECT (SELECT d FROM latest) AS file_date,
        (SELECT count(*) FROM scored_rows WHERE file_date = (SELECT d FROM latest)) AS scored_rows,
        (SELECT count(*) FROM calculated_final) AS scored_total
 """)
-CREATE_TABLE_AS_SQL = _with_reference("""
+CREATE_TABLE_AS_SQL = _with_final_state("""
 processed_results AS (
     SELECT * FROM delivered_results r
     WHERE file_date = (SELECT max(file_date) FROM delivered_results r2 WHERE r2.result_id = r.result_id AND r2.race_id = r.race_id)
@@ -736,7 +736,7 @@ WHERE r.finish_position <= 10
 """)
 
 
-# Reference SQL for jobs whose output also carries a run timestamp (ingestion_date,
+# Expected-result SQL for jobs whose output also carries a run timestamp (ingestion_date,
 # created_date, updated_date or a query time); these state every other column.
 _LATEST = "(SELECT max(file_date) FROM {feed})"
 INGEST_CIRCUITS_ROWS_SQL = f"""
@@ -760,7 +760,7 @@ SELECT driver_id, driver_ref, car_number AS number, code, driver_name.forename |
        dob, nationality, '' AS data_source, file_date
 FROM drivers WHERE file_date = {_LATEST.format(feed='drivers')}
 """
-INGEST_RESULTS_ROWS_SQL = "WITH " + presentation.REFERENCE_CTES_SQL + """
+INGEST_RESULTS_ROWS_SQL = "WITH " + presentation.FINAL_STATE_CTES_SQL + """
 SELECT result_id, race_id, driver_id, constructor_id, car_number AS number, grid, finish_position AS position,
        position_text, position_order, points, laps, race_time AS time, milliseconds, fastest_lap,
        fastest_lap_rank AS rank, fastest_lap_time, fastest_lap_speed, '' AS data_source, file_date
@@ -781,7 +781,7 @@ INGEST_LAP_TIMES_ROWS_SQL = _UPSERTED.format(
 INGEST_QUALIFYING_ROWS_SQL = _UPSERTED.format(
     feed="qualifying", keys="qualify_id, race_id",
     columns="qualify_id, race_id, driver_id, constructor_id, car_number AS number, qualifying_position AS position, q1, q2, q3")
-RACE_RESULTS_ROWS_SQL = "WITH " + presentation.REFERENCE_CTES_SQL + """
+RACE_RESULTS_ROWS_SQL = "WITH " + presentation.FINAL_STATE_CTES_SQL + """
 SELECT r.race_id, r.race_year, r.race_name, ra.race_timestamp AS race_date, r.circuit_location, r.driver_name,
        r.driver_number, r.driver_nationality, r.team, r.grid, r.fastest_lap, r.race_time, r.points, r.position, r.file_date
 FROM race_results_final r
@@ -790,12 +790,12 @@ JOIN (SELECT race_id, file_date,
                   THEN try_strptime(strftime(race_date, '%Y-%m-%d') || ' ' || start_time, '%Y-%m-%d %H:%M:%S') END AS race_timestamp
       FROM races) ra ON ra.race_id = r.race_id AND ra.file_date = r.file_date
 """
-CALCULATED_ROWS_SQL = "WITH " + presentation.REFERENCE_CTES_SQL + " SELECT * FROM calculated_final"
+CALCULATED_ROWS_SQL = "WITH " + presentation.FINAL_STATE_CTES_SQL + " SELECT * FROM calculated_final"
 AFFECTED_SEASONS_ROWS_SQL = (
     "SELECT * FROM (" + RACE_RESULTS_ROWS_SQL + ") WHERE race_year IN (SELECT race_year FROM ("
     + RACE_RESULTS_ROWS_SQL + ") WHERE file_date = (SELECT max(file_date) FROM results))"
 )
-REBUILD_PRESENTATION_ROWS_SQL = "WITH " + presentation.REFERENCE_CTES_SQL + """,
+REBUILD_PRESENTATION_ROWS_SQL = "WITH " + presentation.FINAL_STATE_CTES_SQL + """,
 processed_results AS (
     SELECT * FROM delivered_results r
     WHERE file_date = (SELECT max(file_date) FROM delivered_results r2 WHERE r2.result_id = r.result_id AND r2.race_id = r.race_id)

@@ -233,14 +233,14 @@ def rebuild(lake: Lake, run_at: dt.datetime | None = None) -> None:
     lake.replace("calculated_race_results", scored.select(*empty_calculated(lake).columns))
 
 
-# Reference SQL (DuckDB dialect, one view per raw feed) describing the presentation layer
+# Expected-result SQL (DuckDB dialect, one view per raw feed) describing the presentation layer
 # after every delivery went through the pipeline, stated without the incremental steps.
 # DELIVERED_RESULTS: one row per (delivery, race, driver), the lowest result_id first.
 # RACE_RESULTS_FINAL: for each (race_id, driver_name) the rows of the last delivery whose
 # batch held it; NULL names are never replaced.
 # CALCULATED_FINAL: per (driver_id, race_id) the first delivery's season, team and name
 # and the last delivery's position, points and score.
-REFERENCE_CTES_SQL = """
+FINAL_STATE_CTES_SQL = """
 delivered_results AS (
     SELECT * EXCLUDE (rn) FROM (
         SELECT *, row_number() OVER (
@@ -301,5 +301,5 @@ calculated_final AS (
 )
 """
 
-DRIVER_STANDINGS_SQL = "WITH " + REFERENCE_CTES_SQL + " SELECT * FROM driver_standings_final"
-CONSTRUCTOR_STANDINGS_SQL = "WITH " + REFERENCE_CTES_SQL + " SELECT * FROM constructor_standings_final"
+DRIVER_STANDINGS_SQL = "WITH " + FINAL_STATE_CTES_SQL + " SELECT * FROM driver_standings_final"
+CONSTRUCTOR_STANDINGS_SQL = "WITH " + FINAL_STATE_CTES_SQL + " SELECT * FROM constructor_standings_final"

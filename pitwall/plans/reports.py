@@ -77,10 +77,10 @@ def top_team_trend(scored: DataFrame, k: int = 5, min_rows: int = 100) -> DataFr
     return trend(scored, "team_name", k, min_rows).select("race_year", "team_name", "total_races", "total_points", "avg_points")
 
 
-def _reference(select: str) -> str:
-    from pitwall.plans.presentation import REFERENCE_CTES_SQL
+def _over_final_state(select: str) -> str:
+    from pitwall.plans.presentation import FINAL_STATE_CTES_SQL
 
-    return "WITH " + REFERENCE_CTES_SQL + select
+    return "WITH " + FINAL_STATE_CTES_SQL + select
 
 
 _DOMINANCE = """
@@ -89,14 +89,14 @@ _DOMINANCE = """
     FROM calculated_final {where} GROUP BY {key} HAVING count(*) >= {min_rows}
 """
 
-# Reference SQL (DuckDB) for the reports over the final calculated_race_results.
-DOMINANT_DRIVERS_SQL = _reference(_DOMINANCE.format(key="driver_name", where="WHERE race_year BETWEEN 2011 AND 2020", min_rows=50))
-DOMINANT_TEAMS_SQL = _reference(_DOMINANCE.format(key="team_name", where="", min_rows=100))
-RANKED_DRIVERS_SQL = _reference(
+# Expected-result SQL (DuckDB) for the reports over the final calculated_race_results.
+DOMINANT_DRIVERS_SQL = _over_final_state(_DOMINANCE.format(key="driver_name", where="WHERE race_year BETWEEN 2011 AND 2020", min_rows=50))
+DOMINANT_TEAMS_SQL = _over_final_state(_DOMINANCE.format(key="team_name", where="", min_rows=100))
+RANKED_DRIVERS_SQL = _over_final_state(
     "SELECT *, CAST(rank() OVER (ORDER BY avg_points DESC) AS INTEGER) AS driver_rank FROM ("
     + _DOMINANCE.format(key="driver_name", where="", min_rows=50) + ")"
 )
-RANKED_TEAMS_SQL = _reference(
+RANKED_TEAMS_SQL = _over_final_state(
     "SELECT *, CAST(rank() OVER (ORDER BY avg_points DESC) AS INTEGER) AS team_rank FROM ("
     + _DOMINANCE.format(key="team_name", where="", min_rows=100) + ")"
 )
@@ -109,5 +109,5 @@ _TREND = """
         FROM calculated_final GROUP BY {key} HAVING count(*) >= {min_rows}) WHERE r <= {k})
     GROUP BY race_year, {key}
 """
-TOP_DRIVER_TREND_SQL = _reference(_TREND.format(key="driver_name", min_rows=50, k=10))
-TOP_TEAM_TREND_SQL = _reference(_TREND.format(key="team_name", min_rows=100, k=5))
+TOP_DRIVER_TREND_SQL = _over_final_state(_TREND.format(key="driver_name", min_rows=50, k=10))
+TOP_TEAM_TREND_SQL = _over_final_state(_TREND.format(key="team_name", min_rows=100, k=5))

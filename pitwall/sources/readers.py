@@ -87,6 +87,7 @@ class ParquetArchive:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._deliveries: list[str] | None = None
 
     def feed_path(self, feed: str) -> str:
         return f"{self.root}/{feed}.parquet"
@@ -101,12 +102,27 @@ class ParquetArchive:
         return self.all_rows(feed).filter(F.col("file_date") == F.lit(file_date)).drop("file_date")
 
     def deliveries(self) -> list[str]:
-        """All delivery dates, ascending (bounded by the number of deliveries)."""
-        dates = None
-        for feed in FEED_ORDER:
-            part = self.all_rows(feed).select("file_date").distinct()
-            dates = part if dates is None else dates.union(part)
-        return sorted(r.file_date for r in dates.distinct().collect() if r.file_date is not None)
+        """All delivery dates, ascending (bounded by the number of deliveries).
+
+        A feed laid out in ``file_date=<date>`` folders is listed from its folder names;
+        a flat feed is scanned for the ``file_date`` column only (a column-pruned scan
+        with map-side distinct). The answer is kept for the life of this archive handle.
+        """
+        if self._deliveries is None:
+            found: set[str] = set()
+            scanned = None
+            for feed in FEED_ORDER:
+                names = list_names(self.spark, self.feed_path(feed))
+                folders = [n.split("=", 1)[1] for n in names if n.startswith("file_date=")]
+                if folders:
+                    found.update(f for f in folders if f != "__HIVE_DEFAULT_PARTITION__")
+                    continue
+                part = self.all_rows(feed).select("file_date").distinct()
+                scanned = part if scanned is None else scanned.union(part)
+            if scanned is not None:
+                found.update(r.file_date for r in scanned.distinct().collect() if r.file_date is not None)
+            self._deliveries = sorted(found)
+        return self._deliveries
 
 
 class FolderArchive:

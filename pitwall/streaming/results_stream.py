@@ -12,6 +12,7 @@ deliveries in the ledger and changes nothing; a delivery seen again is skipped a
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -37,19 +38,28 @@ def applied_deliveries(lake: Lake) -> set[str]:
 
 
 def apply_batch(lake: Lake, batch: DataFrame, batch_id: int, data_source: str = "") -> list[str]:
-    """Apply the whole deliveries of one micro-batch in date order; returns those applied."""
-    dates = sorted(r.file_date for r in batch.select("file_date").distinct().collect() if r.file_date is not None)
-    done = applied_deliveries(lake)
-    applied = []
-    for file_date in dates:
-        if file_date in done:
-            continue
-        run_at = utc_now()
-        rows = batch.filter(F.col("file_date") == F.lit(file_date)).drop("file_date")
-        lake.upsert("results", ingest.shape("results", ingest.dedupe_results(rows), data_source, file_date, run_at))
-        lake.spark.createDataFrame([(file_date, batch_id, run_at)], LEDGER_SCHEMA).write.mode("append").parquet(ledger_path(lake))
-        applied.append(file_date)
-    return applied
+    """Apply the whole deliveries of one micro-batch in date order; returns those applied.
+
+    The micro-batch is persisted for the duration of the call because it is read once
+    for its delivery dates and once per delivery.
+    """
+    batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        dates = sorted(r.file_date for r in batch.select("file_date").distinct().collect() if r.file_date is not None)
+        done = applied_deliveries(lake)
+        applied = []
+        run_at = utc_now()  # one load time per micro-batch
+        for file_date in dates:
+            if file_date in done:
+                continue
+            rows = batch.filter(F.col("file_date") == F.lit(file_date)).drop("file_date")
+            lake.upsert("results", ingest.shape("results", ingest.dedupe_results(rows), data_source, file_date, run_at))
+            ledger = lake.spark.createDataFrame([(file_date, batch_id, run_at)], LEDGER_SCHEMA)
+            ledger.write.mode("append").parquet(ledger_path(lake))
+            applied.append(file_date)
+        return applied
+    finally:
+        batch.unpersist()
 
 
 def start(

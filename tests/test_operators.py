@@ -69,7 +69,7 @@ def test_conflicting_keys_ignore_copies_and_null_keys(spark):
     assert [(r.k, r.rows) for r in merge.conflicting_keys(df, ["k"]).collect()] == [(2, 2)]
 
 
-def _reference_rank(df, group, order, name):
+def _window_rank(df, group, order, name):
     w = Window.partitionBy(*group) if group else Window.partitionBy()
     w = w.orderBy(*[F.col(c).desc_nulls_last() if d else F.col(c).asc_nulls_last() for c, d in order])
     return df.withColumn(name, F.rank().over(w))
@@ -83,14 +83,14 @@ def test_rank_matches_sql_rank_with_ties_nulls_and_a_hot_group(spark, group):
     df = spark.createDataFrame(rows, "g STRING, v DOUBLE, w INT, id INT")
     order = [("v", True)] if not group else [("v", True), ("w", True)]
     got = ranking.rank_within(df, group, order, "r").select("id", "r").collect()
-    expected = _reference_rank(df, group, order, "r").select("id", "r").collect()
+    expected = _window_rank(df, group, order, "r").select("id", "r").collect()
     assert sorted(map(tuple, got)) == sorted(map(tuple, expected))
 
 
 def test_global_rank_uses_several_buckets(spark):
     df = spark.createDataFrame([(float(i % 37), i) for i in range(500)], "v DOUBLE, id INT")
     got = ranking.rank_global(df, "v", descending=True, rank_col="r", buckets=6).select("id", "r").collect()
-    expected = _reference_rank(df, [], [("v", True)], "r").select("id", "r").collect()
+    expected = _window_rank(df, [], [("v", True)], "r").select("id", "r").collect()
     assert sorted(map(tuple, got)) == sorted(map(tuple, expected))
 
 

@@ -1,4 +1,4 @@
-"""Registered jobs against their reference SQL (DuckDB over the raw feed tables), plus plan checks."""
+"""Registered jobs against their expected-result SQL (DuckDB over the raw feed tables), plus plan checks."""
 
 from __future__ import annotations
 
@@ -71,7 +71,7 @@ def duck(sf_dir):
 
 
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_job_matches_reference_sql(spark, sf_dir, duck, multiset, name):
+def test_job_matches_expected_sql(spark, sf_dir, duck, multiset, name):
     job, sql = CASES[name]
     df = job(spark, sf_dir)
     expected = duck.execute(sql).fetchdf()
@@ -125,7 +125,7 @@ TIMESTAMPED = {
 
 
 @pytest.mark.parametrize("name", sorted(TIMESTAMPED))
-def test_timestamped_job_matches_reference_sql(spark, sf_dir, duck, multiset, name):
+def test_timestamped_job_matches_expected_sql(spark, sf_dir, duck, multiset, name):
     job, sql, stamps = TIMESTAMPED[name]
     if job is None:
         from pitwall.streaming.results_stream import stream_delivery_ingest as job
