@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Iterable, Mapping
+from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -62,7 +62,3 @@ def split_piece(text: Column | str, index: int, separator: str = " ") -> Column:
 def cast_to_schema(df: DataFrame, schema: StructType) -> DataFrame:
     """Cast and order columns to a stored table's schema (FLOAT to INT truncates toward zero)."""
     return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
-
-
-def select_existing(df: DataFrame, columns: Iterable[str]) -> DataFrame:
-    return df.select(*[c for c in columns if c in df.columns])

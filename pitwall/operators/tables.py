@@ -30,7 +30,7 @@ def table_exists(spark: SparkSession, name: str) -> bool:
     return spark.catalog.tableExists(name)
 
 
-def spread_for_write(df: DataFrame, partition: str | None, salt_columns: Sequence[str] = ()) -> DataFrame:
+def spread_for_write(df: DataFrame, partition: str | None) -> DataFrame:
     """Cluster rows by partition value before a partitioned write.
 
     The ``rebalance`` hint lets AQE size the write tasks from runtime statistics: small
@@ -42,34 +42,34 @@ def spread_for_write(df: DataFrame, partition: str | None, salt_columns: Sequenc
     return df.hint("rebalance", partition)
 
 
-def overwrite_table(df: DataFrame, name: str, partition: str | None = None, salt_columns: Sequence[str] = ()) -> None:
+def overwrite_table(df: DataFrame, name: str, partition: str | None = None) -> None:
     """Replace a table whole, creating it when missing; the input must not read the same table."""
     if partition is not None:
         df = partition_column_last(df, partition)
-    writer = spread_for_write(df, partition, salt_columns).write.mode("overwrite").format("parquet")
+    writer = spread_for_write(df, partition).write.mode("overwrite").format("parquet")
     if partition is not None:
         writer = writer.partitionBy(partition)
     writer.saveAsTable(name)
 
 
-def append_table(df: DataFrame, name: str, partition: str | None = None, salt_columns: Sequence[str] = ()) -> None:
+def append_table(df: DataFrame, name: str, partition: str | None = None) -> None:
     """Append rows by column name; the table must exist."""
     spark = df.sparkSession
     columns = spark.table(name).columns
-    spread_for_write(df.select(*columns), partition, salt_columns).write.insertInto(name)
+    spread_for_write(df.select(*columns), partition).write.insertInto(name)
 
 
-def replace_partitions(df: DataFrame, name: str, partition: str, salt_columns: Sequence[str] = ()) -> None:
+def replace_partitions(df: DataFrame, name: str, partition: str) -> None:
     """Replace only the partitions present in ``df``; create the table on the first load."""
     spark = df.sparkSession
     df = partition_column_last(df, partition)
     if not table_exists(spark, name):
-        overwrite_table(df, name, partition, salt_columns)
+        overwrite_table(df, name, partition)
         return
     spark.catalog.refreshTable(name)
     columns = spark.table(name).columns
     with settings(spark, DYNAMIC):
-        spread_for_write(df.select(*columns), partition, salt_columns).write.insertInto(name, overwrite=True)
+        spread_for_write(df.select(*columns), partition).write.insertInto(name, overwrite=True)
 
 
 def partition_values(df: DataFrame, partition: str) -> list:
@@ -95,15 +95,15 @@ def drop_partitions(spark: SparkSession, name: str, partition: str, values: Sequ
         spark.sql(f"ALTER TABLE {name} DROP IF EXISTS {specs}")
 
 
-def drop_partitions_and_append(df: DataFrame, name: str, partition: str, salt_columns: Sequence[str] = ()) -> None:
+def drop_partitions_and_append(df: DataFrame, name: str, partition: str) -> None:
     """Drop every partition the input holds, then append its rows (duplicates kept)."""
     spark = df.sparkSession
     df = partition_column_last(df, partition)
     if not table_exists(spark, name):
-        overwrite_table(df, name, partition, salt_columns)
+        overwrite_table(df, name, partition)
         return
     drop_partitions(spark, name, partition, partition_values(df, partition))
-    append_table(df, name, partition, salt_columns)
+    append_table(df, name, partition)
 
 
 def upsert_table(
@@ -112,7 +112,6 @@ def upsert_table(
     keys: Sequence[str],
     partition: str | None = None,
     partition_from_key: bool = True,
-    salt_columns: Sequence[str] = (),
 ) -> None:
     """Keyed upsert into a stored table; creates it from the source on the first load.
 
@@ -122,7 +121,7 @@ def upsert_table(
     """
     spark = source.sparkSession
     if not table_exists(spark, name):
-        overwrite_table(source, name, partition, salt_columns)
+        overwrite_table(source, name, partition)
         return
     spark.catalog.refreshTable(name)
     target = spark.table(name)
@@ -140,7 +139,7 @@ def upsert_table(
         scope = target.filter(_in_values(F.col(partition), sorted(touched, key=lambda v: (v is None, v))))
         merged = upsert(scope, source, keys)
         with settings(spark, DYNAMIC):
-            spread_for_write(merged.select(*target.columns), partition, salt_columns).write.insertInto(name, overwrite=True)
+            spread_for_write(merged.select(*target.columns), partition).write.insertInto(name, overwrite=True)
     finally:
         source.unpersist()
 

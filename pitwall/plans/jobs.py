@@ -15,12 +15,10 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pitwall.functions.columns import utc_now
 from pitwall.operators.history import VersionedTable
 from pitwall.plans import catalog, explore, ingest, pipeline, presentation, reports
 from pitwall.plans.lake import PRESENTATION_TABLES, PROCESSED_TABLES, Lake
 from pitwall.session import path_exists, scratch_path
-from pitwall.sources.feeds import FEED_ORDER
 from pitwall.sources.readers import ParquetArchive
 
 _BUILT: dict = {}
@@ -605,14 +603,6 @@ def write_path(spark, archive_dir):
     return spark.read.schema(rows.schema).parquet(path)
 
 
-def feed_names() -> tuple:
-    return FEED_ORDER
-
-
-def run_clock() -> dt.datetime:
-    return utc_now()
-
-
 # Expected-result SQL (DuckDB, one view per raw feed) for the deterministic jobs above.
 _DRIVER_DAYS = """
 WITH days AS (SELECT DISTINCT file_date FROM drivers),

@@ -161,13 +161,13 @@ class Lake:
         """Replace a table whole (dimensions, and rebuilds of presentation tables)."""
         layout = LAYOUTS[table]
         self.create_layers()
-        tables.overwrite_table(self._laid_out(table, df), self.name(table), layout.partition, layout.keys)
+        tables.overwrite_table(self._laid_out(table, df), self.name(table), layout.partition)
 
     def replace_partitions(self, table: str, df: DataFrame) -> None:
         """Replace only the partitions present in ``df``; other partitions keep their rows."""
         layout = LAYOUTS[table]
         self.create_layers()
-        tables.replace_partitions(self._laid_out(table, df), self.name(table), layout.partition, layout.keys)
+        tables.replace_partitions(self._laid_out(table, df), self.name(table), layout.partition)
 
     def upsert(self, table: str, df: DataFrame, keys: Sequence[str] | None = None) -> None:
         """Keyed upsert: matched rows are replaced whole, new rows inserted, the rest stay."""
@@ -179,7 +179,6 @@ class Lake:
             tuple(keys or layout.keys),
             layout.partition,
             layout.partition_from_key,
-            layout.keys,
         )
 
     def merge(self, table: str, source: DataFrame, compute: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
@@ -194,7 +193,7 @@ class Lake:
         laid = self._laid_out(table, source)
         if not self.exists(table):
             empty = self.spark.createDataFrame([], source.schema)
-            tables.overwrite_table(self._laid_out(table, compute(empty, source)), name, layout.partition, layout.keys)
+            tables.overwrite_table(self._laid_out(table, compute(empty, source)), name, layout.partition)
             return
         laid = laid.persist(StorageLevel.MEMORY_AND_DISK)
         try:
@@ -207,6 +206,6 @@ class Lake:
             new_rows = self._laid_out(table, compute(stored, laid.drop(*[c for c in INTERNAL_COLUMNS if c in laid.columns])))
             columns = self.spark.table(name).columns
             with settings(self.spark, tables.DYNAMIC):
-                tables.spread_for_write(new_rows.select(*columns), layout.partition, layout.keys).write.insertInto(name, overwrite=True)
+                tables.spread_for_write(new_rows.select(*columns), layout.partition).write.insertInto(name, overwrite=True)
         finally:
             laid.unpersist()

@@ -4,8 +4,6 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import SparkSession
-
 from pitwall.functions.columns import utc_now
 from pitwall.plans import ingest, presentation
 from pitwall.plans.lake import Lake
@@ -55,7 +53,3 @@ def ingest_only(lake: Lake, archive, upto: str | None = None, feeds=None, data_s
             ingest.ingest_feed(lake, archive, feed, file_date, data_source, run_at)
         done.append(file_date)
     return done
-
-
-def session_of(lake: Lake) -> SparkSession:
-    return lake.spark

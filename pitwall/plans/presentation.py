@@ -22,7 +22,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pitwall.functions.columns import utc_now
+from pitwall.functions.columns import cast_to_schema, utc_now
 from pitwall.operators.merge import merge_columns, src
 from pitwall.operators.ranking import rank_within
 from pitwall.plans.lake import Lake
@@ -198,9 +198,9 @@ def refresh_calculated_race_results(lake: Lake, file_date: str, run_at: dt.datet
     run_at = run_at or utc_now()
     batch = scored_batch(lake, file_date)
     # Stored points are whole numbers: cast FLOAT to INT, cutting the fraction toward zero.
-    batch = batch.withColumn("points", F.col("points").cast("int"))
     template = empty_calculated(lake)
-    batch = batch.select(*[F.col(c).cast(t) if c in batch.columns else F.lit(None).cast(t).alias(c) for c, t in template.dtypes])
+    stamps = {"created_date": F.lit(None).cast("timestamp"), "updated_date": F.lit(None).cast("timestamp")}
+    batch = cast_to_schema(batch.withColumns(stamps), template.schema)
     lake.merge("calculated_race_results", batch, lambda stored, source: merge_scored(stored.select(*template.columns), source, run_at))
 
 
