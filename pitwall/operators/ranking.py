@@ -9,7 +9,8 @@ aggregation, combined map-side), ranks are computed over those distinct values,
 ranks are joined back. Per-group work is bounded by the number of distinct sort values
 of the group, not by its rows. A global rank additionally splits the distinct values into
 value ranges with boundaries from ``approxQuantile`` (bounded by the bucket count), so no
-task sees all of them.
+task sees all of them. The input is read more than once, so it is first materialised in
+the shared checkpoint folder.
 """
 
 from __future__ import annotations
@@ -19,6 +20,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from pitwall.session import materialize
+
 
 def _order_expr(name: str, descending: bool) -> Column:
     col = F.col(name)
@@ -50,6 +53,7 @@ def rank_within(
             raise ValueError("a global rank takes exactly one sort column")
         return rank_global(df, order[0][0], descending=order[0][1], rank_col=rank_col)
     order_cols = [c for c, _ in order]
+    df = materialize(df)
     values = df.groupBy(*group_cols, *order_cols).agg(F.count(F.lit(1)).alias("_n"))
     window = (
         Window.partitionBy(*group_cols)
@@ -65,6 +69,7 @@ def rank_global(df: DataFrame, value_col: str, descending: bool = True, rank_col
     spark = df.sparkSession
     if buckets is None:
         buckets = max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    df = materialize(df)
     values = df.groupBy(value_col).agg(F.count(F.lit(1)).alias("_n"))
     probs = [i / buckets for i in range(1, buckets)]
     bounds = sorted(set(values.approxQuantile(value_col, probs, 0.001))) if probs else []

@@ -107,3 +107,13 @@ def glob_matches(spark: SparkSession, pattern: str) -> bool:
     fs, hpath = _hadoop_path(spark, pattern)
     found = fs.globStatus(hpath)
     return found is not None and len(found) > 0
+
+
+def materialize(df):
+    """Write ``df`` once to the shared checkpoint folder and cut its lineage.
+
+    For inputs read several times by one plan (a rank reads its input three times), so the
+    upstream scan and aggregation run once, and a lost executor recomputes nothing above it.
+    """
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
