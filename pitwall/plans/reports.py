@@ -34,20 +34,26 @@ def dominance(
     )
 
 
+def _by_average(df: DataFrame) -> DataFrame:
+    """Presentation order of the reports: average points, highest first."""
+    return df.orderBy(F.col("avg_points").desc_nulls_last())
+
+
 def dominant_drivers(scored: DataFrame, year_from: int | None = 2011, year_to: int | None = 2020, min_rows: int = 50) -> DataFrame:
-    return dominance(scored, "driver_name", min_rows, year_from, year_to).select("driver_name", "total_races", "total_points", "avg_points")
+    out = dominance(scored, "driver_name", min_rows, year_from, year_to)
+    return _by_average(out.select("driver_name", "total_races", "total_points", "avg_points"))
 
 
 def dominant_teams(scored: DataFrame, year_from: int | None = None, year_to: int | None = None, min_rows: int = 100) -> DataFrame:
-    return dominance(scored, "team_name", min_rows, year_from, year_to).select("team_name", "total_races", "total_points", "avg_points")
+    out = dominance(scored, "team_name", min_rows, year_from, year_to)
+    return _by_average(out.select("team_name", "total_races", "total_points", "avg_points"))
 
 
 def ranked(scored: DataFrame, key: str, min_rows: int, rank_col: str) -> DataFrame:
     """All-time groups with enough rows, ranked by average points (ties share a rank)."""
     groups = dominance(scored, key, min_rows)
-    return rank_global(groups, "avg_points", descending=True, rank_col=rank_col).select(
-        key, "total_races", "total_points", "avg_points", rank_col
-    )
+    ranked_groups = rank_global(groups, "avg_points", descending=True, rank_col=rank_col)
+    return _by_average(ranked_groups.select(key, "total_races", "total_points", "avg_points", rank_col))
 
 
 def ranked_drivers(scored: DataFrame, min_rows: int = 50) -> DataFrame:
@@ -70,11 +76,15 @@ def trend(scored: DataFrame, key: str, k: int, min_rows: int) -> DataFrame:
 
 
 def top_driver_trend(scored: DataFrame, k: int = 10, min_rows: int = 50) -> DataFrame:
-    return trend(scored, "driver_name", k, min_rows).select("race_year", "driver_name", "total_races", "total_points", "avg_points")
+    out = trend(scored, "driver_name", k, min_rows)
+    return _by_average(out.select("race_year", "driver_name", "total_races", "total_points", "avg_points"))
 
 
 def top_team_trend(scored: DataFrame, k: int = 5, min_rows: int = 100) -> DataFrame:
-    return trend(scored, "team_name", k, min_rows).select("race_year", "team_name", "total_races", "total_points", "avg_points")
+    out = trend(scored, "team_name", k, min_rows)
+    return out.select("race_year", "team_name", "total_races", "total_points", "avg_points").orderBy(
+        F.col("race_year").asc_nulls_first(), F.col("avg_points").desc_nulls_last()
+    )
 
 
 def _over_final_state(select: str) -> str:
