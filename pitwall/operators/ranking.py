@@ -6,10 +6,10 @@ in one task, so one hot group (or a global rank) is a single-task bottleneck.
 
 Here rows are first collapsed to distinct sort values with their multiplicity (a partial
 aggregation, combined map-side), ranks are computed over those distinct values, and the
-ranks are joined back. Per-group work is bounded by the number of distinct sort values
-of the group, not by its rows. A global rank additionally splits the distinct values into
-value ranges with boundaries from ``approxQuantile`` (bounded by the bucket count), so no
-task sees all of them. The input is read more than once, so it is first materialised in
+ranks are joined back. The distinct values are further split into value ranges - per
+group with ``percentile_approx`` boundaries, globally with ``approxQuantile`` - and each
+range is ranked by its own task, offset by the rows of the ranges before it, so no task
+sees a whole group. The input is read more than once, so it is first materialised in
 the shared checkpoint folder.
 """
 
@@ -38,29 +38,74 @@ def _join_back(df: DataFrame, ranked: DataFrame, on: Sequence[str], rank_col: st
     return df.join(renamed, on=cond, how="inner").drop(*[f"_rk_{c}" for c in on])
 
 
+_RANGE_TYPES = ("tinyint", "smallint", "int", "bigint", "float", "double", "date", "timestamp", "timestamp_ntz")
+
+
 def rank_within(
     df: DataFrame,
     group_cols: Sequence[str],
     order: Sequence[tuple[str, bool]],
     rank_col: str = "rank",
+    buckets: int | None = None,
 ) -> DataFrame:
     """``RANK() OVER (PARTITION BY group_cols ORDER BY order)`` with NULL sort values last.
 
     ``order`` lists ``(column, descending)`` pairs. NULL group values form one group.
+    Within each group the distinct sort values are split into ranges of the first sort
+    column (``percentile_approx`` boundaries per group, bounded by groups x buckets), so a
+    hot group is ranked by several tasks; range offsets come from a per-group window over
+    at most ``buckets + 2`` rows.
     """
     if not group_cols:
         if len(order) != 1:
             raise ValueError("a global rank takes exactly one sort column")
         return rank_global(df, order[0][0], descending=order[0][1], rank_col=rank_col)
+    spark = df.sparkSession
+    if buckets is None:
+        buckets = max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
     order_cols = [c for c, _ in order]
+    first, first_desc = order[0]
     df = materialize(df)
     values = df.groupBy(*group_cols, *order_cols).agg(F.count(F.lit(1)).alias("_n"))
-    window = (
-        Window.partitionBy(*group_cols)
+    value = F.col(first)
+    if dict(df.dtypes)[first] in _RANGE_TYPES and buckets > 1:
+        probs = [i / buckets for i in range(1, buckets)]
+        bounds = values.groupBy(*group_cols).agg(F.percentile_approx(first, probs, 1000).alias("_bounds"))
+        bounds = bounds.select(*[F.col(c).alias(f"_b_{c}") for c in group_cols], "_bounds")
+        cond = None
+        for c in group_cols:
+            part = F.col(c).eqNullSafe(F.col(f"_b_{c}"))
+            cond = part if cond is None else cond & part
+        with_bounds = values.join(bounds, cond).drop(*[f"_b_{c}" for c in group_cols])
+        beyond = (lambda b: b > value) if first_desc else (lambda b: b < value)
+        bucket = F.size(F.filter(F.col("_bounds"), beyond))
+        tagged = with_bounds.withColumn(
+            "_bucket", F.when(value.isNull(), F.lit(buckets + 1)).otherwise(bucket)
+        ).drop("_bounds")
+    else:
+        tagged = values.withColumn("_bucket", F.lit(0))
+    totals = tagged.groupBy(*group_cols, "_bucket").agg(F.sum("_n").alias("_bucket_n"))
+    offsets = totals.withColumn(
+        "_offset",
+        F.coalesce(
+            F.sum("_bucket_n").over(
+                Window.partitionBy(*group_cols).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+            ),
+            F.lit(0),
+        ),
+    ).select(*[F.col(c).alias(f"_g_{c}") for c in group_cols], F.col("_bucket").alias("_g_bucket"), "_offset")
+    local = (
+        Window.partitionBy(*group_cols, "_bucket")
         .orderBy(*[_order_expr(c, d) for c, d in order])
         .rowsBetween(Window.unboundedPreceding, -1)
     )
-    ranked = values.withColumn(rank_col, (F.coalesce(F.sum("_n").over(window), F.lit(0)) + 1).cast("int"))
+    with_before = tagged.withColumn("_before", F.coalesce(F.sum("_n").over(local), F.lit(0)))
+    cond = with_before["_bucket"] == offsets["_g_bucket"]
+    for c in group_cols:
+        cond = cond & with_before[c].eqNullSafe(offsets[f"_g_{c}"])
+    ranked = with_before.join(offsets, cond).withColumn(
+        rank_col, (F.col("_offset") + F.col("_before") + 1).cast("int")
+    ).select(*group_cols, *order_cols, rank_col)
     return _join_back(df, ranked, [*group_cols, *order_cols], rank_col)
 
 
