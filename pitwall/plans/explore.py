@@ -178,6 +178,15 @@ def lap_time_profile(lap_times: DataFrame) -> DataFrame:
     )
 
 
+def pit_stop_summary(pit_stops: DataFrame) -> DataFrame:
+    """Per race and driver: stops made, total and longest stop milliseconds (NULL skipped)."""
+    return pit_stops.groupBy("race_id", "driver_id").agg(
+        F.count(F.lit(1)).alias("stops"),
+        F.sum("milliseconds").cast("long").alias("total_stop_ms"),
+        F.max("milliseconds").alias("longest_stop_ms"),
+    )
+
+
 # -- load checks --------------------------------------------------------------------------
 
 
@@ -294,3 +303,13 @@ SELECT race_id, driver_id, count(*) AS laps, count(milliseconds) AS timed_laps,
        min(milliseconds) AS best_lap_ms, avg(milliseconds) AS mean_lap_ms
 FROM latest GROUP BY race_id, driver_id
 """
+PIT_STOP_SUMMARY_SQL = """
+WITH copies AS (SELECT DISTINCT * FROM pit_stops),
+latest AS (
+    SELECT * FROM (SELECT *, max(file_date) OVER (PARTITION BY race_id, driver_id, stop) AS last_day FROM copies)
+    WHERE file_date = last_day
+)
+SELECT race_id, driver_id, count(*) AS stops, CAST(sum(milliseconds) AS BIGINT) AS total_stop_ms,
+       max(milliseconds) AS longest_stop_ms
+FROM latest GROUP BY race_id, driver_id
+"""

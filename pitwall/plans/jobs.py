@@ -310,6 +310,11 @@ def lap_time_profile(spark, archive_dir):
     return explore.lap_time_profile(lake_after(spark, archive_dir).read("lap_times"))
 
 
+def pit_stop_summary(spark, archive_dir):
+    """Stops, total and longest stop time per race and driver over the processed pit stops."""
+    return explore.pit_stop_summary(lake_after(spark, archive_dir).read("pit_stops"))
+
+
 # -- load checks ------------------------------------------------------------------------------
 
 

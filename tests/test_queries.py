@@ -53,6 +53,7 @@ CASES = {
     "reload_partitions": (jobs.reload_partitions, jobs.RELOAD_PARTITIONS_SQL),
     "write_path": (jobs.write_path, jobs.WRITE_PATH_SQL),
     "lap_time_profile": (jobs.lap_time_profile, explore.LAP_TIME_PROFILE_SQL),
+    "pit_stop_summary": (jobs.pit_stop_summary, explore.PIT_STOP_SUMMARY_SQL),
     "delivery_end_to_end": (jobs.delivery_end_to_end, reports.RANKED_DRIVERS_SQL),
 }
 
