@@ -124,3 +124,26 @@ def test_adopt_existing_parquet(spark, scratch):
     table.delete(F.col("id") == 2)
     assert table.current().count() == 1
     assert table.as_of_version(0).count() == 3
+
+
+def test_every_version_reads_back_as_written(spark, scratch):
+    import random
+
+    from pyspark.sql import Row
+
+    rnd = random.Random(5)
+    table = VersionedTable.create(spark, scratch, "k INT, v STRING")
+    expected = {0: []}
+    state: list = []
+    for version in range(1, 7):
+        if state and rnd.random() < 0.4:
+            gone = rnd.choice(state)[0]
+            table.delete(F.col("k") == gone)
+            state = [r for r in state if r[0] != gone]
+        else:
+            new = [(rnd.randint(0, 5), rnd.choice(["a", "b", None])) for _ in range(rnd.randint(1, 4))]
+            table.insert(spark.createDataFrame([Row(k=k, v=v) for k, v in new], "k INT, v STRING"))
+            state = state + new
+        expected[version] = sorted(state, key=repr)
+    for version, rows in expected.items():
+        assert sorted(map(tuple, table.as_of_version(version).collect()), key=repr) == rows
