@@ -43,7 +43,8 @@ def _large_star(stars: DataFrame) -> DataFrame:
     both = stars.select(F.col("high").alias("node"), F.col("low").alias("other")).unionByName(
         stars.select(F.col("low").alias("node"), F.col("high").alias("other"))
     )
-    least = both.groupBy("node").agg(F.min("other").alias("least")).select("node", F.least("node", "least").alias("low"))
+    # Written first, so that Spark can split the join at nodes with very many links.
+    least = materialize(both.groupBy("node").agg(F.min("other").alias("least")).select("node", F.least("node", "least").alias("low")))
     return both.where("other > node").join(least, "node").select(F.col("other").alias("high"), "low").distinct()
 
 

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from pitwall.session import scratch_path
+from pitwall.session import materialize, scratch_path
 
 WHITE_SPACE = b"\x20\x09\x0a\x0b\x0c\x0d"
 MIN_KEY_CHARS = 10
@@ -203,7 +203,8 @@ class LineIndex:
         copies = self.filters().select("shard", F.explode(F.array(*[F.lit(i).cast("long") for i in range(SPREAD)])).alias("part"), "filter")
         stream = sent.unionByName(copies, allowMissingColumns=True).repartition("shard", "part").sortWithinPartitions("shard", "part", F.col("filter").isNull())
         perhaps = stream.mapInArrow(_perhaps_shared, "doc_id long, high long, low long")
-        kept_in = perhaps.groupBy("high", "low").agg(F.min("doc_id").alias("keeper"), F.max("doc_id").alias("last")).where("keeper < last")
+        # Written first, so that Spark can split the join where very many documents share a line.
+        kept_in = materialize(perhaps.groupBy("high", "low").agg(F.min("doc_id").alias("keeper"), F.max("doc_id").alias("last")).where("keeper < last"))
         return perhaps.join(kept_in, ["high", "low"]).where("doc_id > keeper").select("doc_id", "high", "low")
 
     def rewrite(self, docs: DataFrame) -> DataFrame:

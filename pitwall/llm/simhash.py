@@ -83,7 +83,8 @@ def links(prints: DataFrame, max_bits: int = 2, segments: int = 5) -> DataFrame:
     masks = _chain_masks(segments, exact)
     keys = F.array(*[F.struct(F.lit(i).alias("start"), F.col("fingerprint").bitwiseAND(F.lit(mask)).alias("run")) for i, mask in enumerate(masks)])
     keyed = prints.select("node", "fingerprint", F.explode(keys).alias("key")).select("node", "fingerprint", "key.start", "key.run")
-    groups = keyed.groupBy("start", "run").agg(F.count("*").alias("members")).where("members > 1")
+    # Written first, so that Spark can split the join where very many fingerprints share a key.
+    groups = materialize(keyed.groupBy("start", "run").agg(F.count("*").alias("members")).where("members > 1"))
     grouped = materialize(keyed.join(groups, ["start", "run"]))
 
     left = grouped.where(F.col("members") <= PAIRWISE_GROUP).alias("l")
@@ -126,5 +127,5 @@ def near_duplicates(docs: DataFrame, shingle: int = 3, max_bits: int = 2, segmen
     prints = materialize(fingerprints(docs.where(F.col("doc_id").isNotNull()), shingle))
     distinct = materialize(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("node")))
     components = connected_components(links(distinct, max_bits, segments))
-    named = distinct.join(components, "node", "left").select("fingerprint", F.coalesce("component", "node").alias("component_id"))
+    named = materialize(distinct.join(components, "node", "left").select("fingerprint", F.coalesce("component", "node").alias("component_id")))
     return prints.join(named, "fingerprint").select("doc_id", "fingerprint", "component_id")
