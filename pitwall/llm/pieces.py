@@ -16,18 +16,21 @@ from __future__ import annotations
 import itertools
 import os
 import re
+from array import array
 from collections.abc import Iterator
 
 import ahocorasick
+import numpy as np
 import pyarrow as pa
 import sentencepiece
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 BLANK = "▁"
-#: Word encodings that a task remembers.
-KEPT_WORDS = 400_000
+#: Words that a task remembers in each of two generations.
+KEPT_WORDS = 150_000
 NEVER = float("-inf")
+SEPARATOR = "\n"
 
 
 class Vocabulary:
@@ -72,32 +75,36 @@ class Encoder:
             self.matcher.add_word(piece, piece)
         self.matcher.make_automaton()
         #: For each piece, whether another one may follow it.
-        self.followers: dict[str, dict[str, bool]] = {}
-        self.words: dict[str, list[int]] = {}
+        self.followers: dict[str, bool] = {}
+        self.results: dict[str, list[str]] = {}
+        self.words: dict[str, array] = {}
+        self.older: dict[str, array] = {}
         # Where no piece has a blank after another character, all paths meet before each word.
         spans = any(re.search(f"[^{BLANK}]{BLANK}", piece) for piece in self.pieces)
         self.word = re.compile("(?s).+" if spans else f"{BLANK}+[^{BLANK}]*|[^{BLANK}]+")
 
-    def encode(self, text: str) -> list[int]:
+    def encode(self, text: str) -> array:
         """Ids of a whole text. A literal U+2581 is written in bytes, so that it comes back as such."""
+        ids = array("i")
         if not text:
-            return []
-        parts = (" " + text).split(BLANK)
-        ids: list[int] = []
-        for i, part in enumerate(parts):
+            return ids
+        add = ids.extend
+        for i, part in enumerate((" " + text).split(BLANK)):
             if i:
-                ids += self._fallback(BLANK)
+                add(self._fallback(BLANK))
             for word in self.word.findall(part.replace(" ", BLANK)):
-                known = self.words.get(word)
-                if known is None:
-                    known = self._word(word)
-                    if len(word) <= 64:
-                        if len(self.words) >= KEPT_WORDS:
-                            self.words.clear()
-                        self.words[word] = known
-                ids += known
+                add(self.words.get(word) or self._remembered(word))
         return ids
 
+    def _remembered(self, word: str) -> array:
+        """Ids of a word that was not met lately. Words met again outlive the others."""
+        known = self.older.get(word) or array("i", self._word(word))
+        if len(word) <= 64:
+            if len(self.words) >= KEPT_WORDS:
+                self.older, self.words = self.words, {}
+            self.words[word] = known
+        return known
+
     def _word(self, word: str) -> list[int]:
         """Ids of a word; letters that no piece has stand alone."""
         if self.letters.issuperset(word):
@@ -111,23 +118,24 @@ class Encoder:
         """Ids of a text of known letters, blanks for spaces, each given out once it is final."""
         # For each boundary in the window, the piece that ends there on its best path.
         window, totals, origin, check = {0: ""}, {0: 0.0}, 0, 4 * self.longest
+        merges, followers = self.merges, self.followers
         for last, piece in self.matcher.iter(text):
             end = last + 1
-            if self.merges:
+            if merges:
                 if end in window:  # only one path to a boundary is valid
                     continue
                 before = window[end - len(piece)]
-                try:
-                    stays = self.followers[before][piece]
-                except KeyError:
-                    stays = self.followers.setdefault(before, {})[piece] = self._stays(before, piece)
-                if stays:
-                    window[end] = piece
+                stays = followers.get(before + SEPARATOR + piece)
+                if stays is None:
+                    stays = followers[before + SEPARATOR + piece] = self._stays(before, piece)
+                if not stays:
+                    continue
+                window[end] = piece
             else:
                 total = totals[end - len(piece)] + self.scores[piece]
                 if end not in window or total > totals[end]:
                     window[end], totals[end] = piece, total
-            if end > check and end in window:
+            if end > check:
                 meeting = self._meeting(window, end)
                 yield from self._path(window, meeting, origin)
                 origin, check = meeting, end + 4 * self.longest
@@ -166,6 +174,9 @@ class Encoder:
 
     def _merged(self, text: str) -> list[str]:
         """Repeatedly join the neighbours with the best score, the leftmost first."""
+        known = self.results.get(text)
+        if known is not None:
+            return known
         parts, score = list(text), self.scores.get
         joined = [score(a + b, NEVER) for a, b in zip(parts, parts[1:])]
         while joined and (best := max(joined)) > NEVER:
@@ -176,12 +187,25 @@ class Encoder:
                 joined[i - 1] = score(parts[i - 1] + parts[i], NEVER)
             if i < len(joined):
                 joined[i] = score(parts[i] + parts[i + 1], NEVER)
+        if len(self.results) >= KEPT_WORDS:
+            self.results.clear()
+        self.results[text] = parts
         return parts
 
 
-def decode_ids(ids: list[int], written: list[bytes]) -> str:
-    """The text that ids stand for, without the blank put before every text."""
-    return b"".join([written[i] for i in ids])[1:].decode("utf-8", "replace")
+class Decoder:
+    """Turns ids back into text, many texts at a time."""
+
+    def __init__(self, vocabulary: Vocabulary):
+        self.written = pa.array(vocabulary.written(), pa.large_binary())
+
+    def decode(self, ids: np.ndarray, ends: np.ndarray) -> list[str]:
+        """The texts whose ids end at the given places, without the blank put before every text."""
+        taken = self.written.take(pa.array(ids))
+        places = np.frombuffer(taken.buffers()[1], dtype=np.int64)[taken.offset : taken.offset + len(ids) + 1]
+        data = memoryview(taken.buffers()[2] or b"")
+        edges = places[np.concatenate([[0], ends])].tolist()
+        return [str(data[start + 1 : end], "utf-8", "replace") for start, end in zip(edges, edges[1:])]
 
 
 def encode_documents(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
@@ -193,7 +217,11 @@ def encode_documents(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = Encoder(vocabulary)
         for batch in batches:
-            ids = pa.array((None if text.as_py() is None else encoder.encode(text.as_py()) for text in batch.column(1)), pa.list_(pa.int32()))
+            found, ends = array("i"), [0]
+            for text in batch.column(1):
+                found.extend(encoder.encode(text.as_py()))
+                ends.append(len(found))
+            ids = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(found, dtype=np.int32)), mask=batch.column(1).is_null())
             yield pa.RecordBatch.from_arrays([batch.column(0), ids], ["doc_id", "ids"])
 
     return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(encode, "doc_id long, ids array<int>")
@@ -201,11 +229,13 @@ def encode_documents(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
 def decode_documents(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """``doc_id``, ``ids`` and the ``text`` that they stand for; null ids have a null text."""
-    written = vocabulary.written()
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        decoder = Decoder(vocabulary)
         for batch in batches:
-            texts = pa.array((None if ids.as_py() is None else decode_ids(ids.as_py(), written) for ids in batch.column(1)), pa.string())
+            ids = batch.column(1)
+            ends = np.cumsum(ids.value_lengths().fill_null(0).to_numpy(zero_copy_only=False))
+            texts = pa.array(decoder.decode(ids.flatten().to_numpy(), ends), pa.string(), mask=ids.is_null().to_numpy(zero_copy_only=False))
             yield pa.RecordBatch.from_arrays([*batch.columns, texts], ["doc_id", "ids", "text"])
 
     return encoded.select("doc_id", "ids").mapInArrow(decode, "doc_id long, ids array<int>, text string")
