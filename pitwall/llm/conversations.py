@@ -50,9 +50,10 @@ def _ancestors(messages: DataFrame) -> tuple[list[DataFrame], DataFrame]:
     while open_:
         steps.append(now.where("back is not null").select("tree_id", "id", "back"))
         earlier = now.select("tree_id", F.col("id").alias("back"), F.col("back").alias("further"), F.col("depth").alias("more"), F.col("total").alias("above"))
-        now = materialize(
-            now.join(earlier, ["tree_id", "back"], "left").select("tree_id", "id", F.col("further").alias("back"), (F.col("depth") + F.coalesce("more", F.lit(0))).alias("depth"), (F.col("total") + F.coalesce("above", F.lit(0.0))).alias("total"))
+        further = now.where("back is not null").join(earlier, ["tree_id", "back"]).select(
+            "tree_id", "id", F.col("further").alias("back"), (F.col("depth") + F.col("more")).alias("depth"), (F.col("total") + F.col("above")).alias("total")
         )
+        now = materialize(now.where("back is null").unionByName(further))
         before, open_ = open_, now.where("back is not null").count()
         if open_ == before:
             break

@@ -105,7 +105,7 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20) -> DataFrame:
     shards, blocks = max(1, math.ceil(data.count() / SHARD_ROWS)), max(1, math.ceil(asked.count() / BLOCK_QUERIES))
 
     def dealt(df: DataFrame, own: str, count: int, other: str, others: int) -> DataFrame:
-        place = F.pmod(F.xxhash64("vec_id"), F.lit(count)).alias(own)
+        place = F.pmod(F.xxhash64("vec_id"), F.lit(count)).cast("int").alias(own)
         return df.select("*", F.size("embedding").alias("length"), place, F.explode(F.sequence(F.lit(0), F.lit(others - 1))).alias(other))
 
     def search(held: pa.Table, wanted: pa.Table) -> pa.Table:
