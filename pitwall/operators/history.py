@@ -20,17 +20,20 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+import uuid
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from types import SimpleNamespace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
 
 from pitwall.functions.columns import utc_now
 from pitwall.operators.merge import MergeConflictError, merge_columns, update_where
 from pitwall.session import path_exists, remove_own_path
 
+EPOCH = dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)
 LOG_SCHEMA = (
     "version BIGINT, committed_at TIMESTAMP, operation STRING, rows_inserted BIGINT, rows_updated BIGINT, "
     "rows_deleted BIGINT, base_version BIGINT, base_path STRING, event STRING, schema_json STRING"
@@ -95,15 +98,17 @@ class VersionedTable:
     # -- log ------------------------------------------------------------------------------
 
     def _append_log(self, version, committed_at, operation, inserted, updated, deleted, base_version, base_path, event, struct):
-        row = [(version, committed_at, operation, inserted, updated, deleted, base_version, base_path, event, struct.json())]
+        row = [(version, _aware(committed_at), operation, inserted, updated, deleted, base_version, base_path, event, struct.json())]
         self.spark.createDataFrame(row, LOG_SCHEMA).coalesce(1).write.mode("append").parquet(self.log_path)
         self._log_rows = None
 
     def _log(self) -> list:
         """Commit log rows, read once per handle and re-read after each commit of this handle."""
         if self._log_rows is None:
-            rows = self.spark.read.schema(LOG_SCHEMA).parquet(self.log_path).collect()
-            self._log_rows = sorted(rows, key=lambda r: (r.version, r.event == "purge"))
+            # Times travel as microseconds, so they do not depend on the driver's time zone.
+            rows = self.spark.read.schema(LOG_SCHEMA).parquet(self.log_path).withColumn("committed_at", F.unix_micros("committed_at")).collect()
+            entries = [SimpleNamespace(**{**r.asDict(), "committed_at": EPOCH + dt.timedelta(microseconds=r.committed_at)}) for r in rows]
+            self._log_rows = sorted(entries, key=lambda r: (r.version, r.event == "purge", r.base_version))
         return self._log_rows
 
     def refresh(self) -> None:
@@ -158,6 +163,11 @@ class VersionedTable:
             return None
         return self.spark.read.schema(struct).parquet(base_path)
 
+    def _changes(self, struct: StructType) -> DataFrame:
+        """All change rows; the schema is stated because a change may have touched no row."""
+        fields = [*struct.fields, StructField("_sign", IntegerType()), StructField("_kind", StringType()), StructField("_version", LongType())]
+        return self.spark.read.schema(StructType(fields)).parquet(self.changes_path)
+
     def as_of_version(self, version: int) -> DataFrame:
         """The rows right after ``version`` was committed."""
         self._check_readable(version)
@@ -168,7 +178,7 @@ class VersionedTable:
         if version == base_version or not path_exists(self.spark, self.changes_path):
             return base if base is not None else self.spark.createDataFrame([], struct)
         changes = (
-            self.spark.read.parquet(self.changes_path)
+            self._changes(struct)
             .filter((F.col("_version") > F.lit(base_version)) & (F.col("_version") <= F.lit(version)))
             .select(*cols, "_sign")
         )
@@ -178,7 +188,7 @@ class VersionedTable:
 
     def as_of_timestamp(self, ts: dt.datetime) -> DataFrame:
         """The rows of the latest version committed at or before ``ts``."""
-        candidates = [r.version for r in self._commits() if r.committed_at <= _naive_utc(ts)]
+        candidates = [r.version for r in self._commits() if r.committed_at <= _aware(ts)]
         if not candidates:
             raise VersionNotFound(f"no version was committed at or before {ts}")
         return self.as_of_version(max(candidates))
@@ -202,7 +212,7 @@ class VersionedTable:
             .parquet(self.changes_path)
         )
         counts = (
-            self.spark.read.parquet(self.changes_path)
+            self._changes(self.schema)
             .filter(F.col("_version") == F.lit(version))
             .agg(
                 F.count_if((F.col("_kind") == "insert") | (F.col("_kind") == "restore")).alias("i"),
@@ -276,38 +286,36 @@ class VersionedTable:
     def purge(self, retain_hours: float = 0.0, staging_root: str | None = None) -> int:
         """Erase data of versions committed before ``latest commit - retain_hours``.
 
-        The newest version at or before that point becomes the base: its state is written
-        as the new base rows and older change rows are rewritten away, so earlier versions
-        can no longer be read. The current state is unchanged. Returns the new base version.
+        The oldest version committed at or after that point becomes the base: its state is
+        written to a folder of its own and then logged, so a purge that breaks off leaves the
+        table as it was. After that the superseded rows are overwritten. The current state is
+        unchanged. Files of an adopted table were written by others and stay; remove them once
+        nobody reads them. Returns the new base version.
         """
         commits = self._commits()
         cutoff = commits[-1].committed_at - dt.timedelta(hours=retain_hours)
-        eligible = [r.version for r in commits if r.committed_at <= cutoff]
-        base_version, _ = self._base()
-        if not eligible or max(eligible) <= base_version:
+        base_version, old_base = self._base()
+        new_base = commits[-1].version if retain_hours == 0 else min(r.version for r in commits if r.committed_at >= cutoff)
+        if new_base <= base_version:
             return base_version
-        new_base = max(eligible)
-        struct = self.schema
-        staging = f"{staging_root or self.path}/_staging-purge-{new_base}-{utc_now().strftime('%Y%m%d%H%M%S')}"
-        self.as_of_version(new_base).write.mode("errorifexists").parquet(f"{staging}/base")
-        kept = None
+        struct, last = self.schema, commits[-1]
+        base_path = f"{self.path}/_base-{new_base}-{uuid.uuid4().hex[:8]}"
+        self.as_of_version(new_base).write.mode("errorifexists").parquet(base_path)
+        self._append_log(last.version, last.committed_at, "PURGE", 0, 0, 0, new_base, base_path, "purge", struct)
         if path_exists(self.spark, self.changes_path):
-            kept = self.spark.read.parquet(self.changes_path).filter(F.col("_version") > F.lit(new_base))
-            kept.write.mode("errorifexists").partitionBy("_version").parquet(f"{staging}/changes")
-        self.spark.read.schema(struct).parquet(f"{staging}/base").write.mode("overwrite").parquet(f"{self.path}/_base")
-        if kept is not None:
-            staged = self.spark.read.schema(kept.schema).parquet(f"{staging}/changes")
-            staged.write.mode("overwrite").partitionBy("_version").parquet(self.changes_path)
-        remove_own_path(self.spark, staging)
-        last = commits[-1]
-        self._append_log(last.version, last.committed_at, "PURGE", 0, 0, 0, new_base, f"{self.path}/_base", "purge", struct)
+            staging = f"{staging_root or self.path}/_staging-purge-{new_base}-{uuid.uuid4().hex[:8]}"
+            self._changes(struct).filter(F.col("_version") > F.lit(new_base)).write.mode("errorifexists").parquet(staging)
+            kept = self.spark.read.schema(self._changes(struct).schema).parquet(staging)
+            kept.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("_version").parquet(self.changes_path)
+            remove_own_path(self.spark, staging)
+        if old_base.startswith(f"{self.path}/_base"):
+            self.spark.createDataFrame([], struct).write.mode("overwrite").parquet(old_base)
         return new_base
 
 
-def _naive_utc(ts: dt.datetime) -> dt.datetime:
-    if ts.tzinfo is not None:
-        return ts.astimezone(dt.timezone.utc).replace(tzinfo=None)
-    return ts
+def _aware(ts: dt.datetime) -> dt.datetime:
+    """A time with its zone; one without a zone is UTC."""
+    return ts if ts.tzinfo is not None else ts.replace(tzinfo=dt.timezone.utc)
 
 
 def _reject_duplicate_keys(source: DataFrame, keys: Sequence[str]) -> None:

@@ -109,21 +109,24 @@ def rank_within(
     return _join_back(df, ranked, [*group_cols, *order_cols], rank_col)
 
 
+#: Distinct values that one task of a global rank can sort with ease.
+VALUES_PER_RANGE = 50_000
+
+
 def rank_global(df: DataFrame, value_col: str, descending: bool = True, rank_col: str = "rank", buckets: int | None = None) -> DataFrame:
     """``RANK() OVER (ORDER BY value_col)`` over the whole frame, NULLs last, without a single-task window."""
     spark = df.sparkSession
-    if buckets is None:
-        buckets = max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
     df = materialize(df)
-    values = df.groupBy(value_col).agg(F.count(F.lit(1)).alias("_n"))
+    values = materialize(df.groupBy(value_col).agg(F.count(F.lit(1)).alias("_n")))
+    if buckets is None:
+        # Few distinct values need few ranges, however many partitions a cluster shuffles into.
+        buckets = max(1, min(int(spark.conf.get("spark.sql.shuffle.partitions")), values.count() // VALUES_PER_RANGE))
     probs = [i / buckets for i in range(1, buckets)]
     bounds = sorted(set(values.approxQuantile(value_col, probs, 0.001))) if probs else []
     value = F.col(value_col)
     # Bucket index in sort order: the number of boundaries the value lies beyond.
-    beyond = [(value < F.lit(b)) if descending else (value > F.lit(b)) for b in bounds]
-    bucket = F.lit(0)
-    for cond in beyond:
-        bucket = bucket + cond.cast("int")
+    limits = F.lit(bounds) if bounds else F.array().cast("array<double>")
+    bucket = F.size(F.filter(limits, (lambda b: b > value) if descending else (lambda b: b < value)))
     bucket = F.when(value.isNull(), F.lit(len(bounds) + 1)).otherwise(bucket)
     tagged = values.withColumn("_bucket", bucket)
     totals = tagged.groupBy("_bucket").agg(F.sum("_n").alias("_bucket_n"))

@@ -130,16 +130,27 @@ def upsert_table(
     # The source feeds both the partition lookup and the write: compute it once.
     source = source.select(*target.columns).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        touched = set(partition_values(source, partition))
+        own = set(partition_values(source, partition))
+        touched, emptied = set(own), []
         if not partition_from_key:
-            matched = target.join(source.select(*keys).distinct(), on=list(keys), how="left_semi")
-            touched |= set(partition_values(matched, partition))
+            # Only stored rows within the source's range of the first key can match.
+            low, high = source.agg(F.min(keys[0]), F.max(keys[0])).first()
+            near = target.filter(F.col(keys[0]).between(F.lit(low), F.lit(high)))
+            new_keys = source.select(*keys).distinct()
+            left = set(partition_values(near.join(new_keys, on=list(keys), how="left_semi"), partition)) - own
+            touched |= left
+            if left:
+                # A partition whose rows all move elsewhere gets no new rows, so a write would leave it as it is.
+                rest = target.filter(_in_values(F.col(partition), sorted(left, key=lambda v: (v is None, v))))
+                emptied = sorted(left - set(partition_values(rest.join(new_keys, on=list(keys), how="left_anti"), partition)), key=lambda v: (v is None, v))
         if not touched:
             return
         scope = target.filter(_in_values(F.col(partition), sorted(touched, key=lambda v: (v is None, v))))
         merged = upsert(scope, source, keys)
         with settings(spark, DYNAMIC):
             spread_for_write(merged.select(*target.columns), partition).write.insertInto(name, overwrite=True)
+        if emptied:
+            drop_partitions(spark, name, partition, emptied)
     finally:
         source.unpersist()
 

@@ -104,16 +104,9 @@ def races_without_circuit(circuits: DataFrame, races: DataFrame) -> DataFrame:
     return races.join(c, races["circuit_id"] == c["circuit_id"], "left_anti")
 
 
-def race_circuit_pairs(circuits: DataFrame, races: DataFrame, broadcast_limit: int = 100_000) -> DataFrame:
-    """Every race paired with every circuit (Cartesian product).
-
-    The product is |races| x |circuits| by definition. The circuit side is broadcast only
-    after its row count is checked against ``broadcast_limit``; beyond it Spark plans a
-    partitioned Cartesian product instead.
-    """
+def race_circuit_pairs(circuits: DataFrame, races: DataFrame) -> DataFrame:
+    """Every race paired with every circuit (Cartesian product); Spark picks the join by size."""
     c = circuits.select("circuit_id", "circuit_name")
-    if c.count() <= broadcast_limit:
-        c = F.broadcast(c)
     r = races.select("race_id", "race_name", F.col("circuit_id").alias("race_circuit_id"))
     return r.crossJoin(c).select("race_id", "race_name", "race_circuit_id", "circuit_id", "circuit_name")
 

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pitwall.functions.columns import cast_to_schema, utc_now
-from pitwall.operators.merge import merge_columns, src
+from pitwall.operators.merge import first_by_order, merge_columns, src
 from pitwall.operators.ranking import rank_within
 from pitwall.plans.lake import Lake
 
@@ -224,7 +224,11 @@ def rebuild(lake: Lake, run_at: dt.datetime | None = None) -> None:
     stored = lake.read("race_results")
     lake.replace("driver_standings", driver_standings(stored))
     lake.replace("constructor_standings", constructor_standings(stored))
-    scored = scored_rows(lake.read("results"), lake.read("drivers"), lake.read("constructors"), lake.read("races"))
+    # As in the refresh, the latest delivery of a driver's top-ten finish in a race counts.
+    finishes = first_by_order(
+        lake.read("results").filter("position <= 10 and driver_id is not null"), ["driver_id", "race_id"], [F.datediff(F.lit("2000-01-01"), F.to_date("file_date")), F.col("result_id")]
+    )
+    scored = scored_rows(finishes, lake.read("drivers"), lake.read("constructors"), lake.read("races"))
     scored = scored.withColumns({
         "points": F.col("points").cast("int"),
         "created_date": F.lit(run_at).cast("timestamp"),

@@ -21,8 +21,10 @@ def dominance(
 ) -> DataFrame:
     """Groups of ``key`` with at least ``min_rows`` scored rows, optionally within a season range."""
     df = scored
-    if year_from is not None and year_to is not None:
-        df = df.filter(F.col("race_year").between(year_from, year_to))
+    if year_from is not None:
+        df = df.filter(F.col("race_year") >= year_from)
+    if year_to is not None:
+        df = df.filter(F.col("race_year") <= year_to)
     return (
         df.groupBy(key)
         .agg(

@@ -63,6 +63,9 @@ def shared_dir(spark: SparkSession) -> str:
     if current:
         return current.rstrip("/")
     configured = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get("spark.checkpoint.dir", None)
+    one_machine = sc.master.startswith("local") and not sc.master.startswith("local-cluster")
+    if not configured and not one_machine:
+        raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
     if not configured:
         configured = tempfile.mkdtemp(prefix="pitwall-checkpoints-")
     sc.setCheckpointDir(configured)

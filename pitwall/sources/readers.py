@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from pitwall.session import list_names, path_exists
-from pitwall.sources.feeds import FEED_ORDER, FEEDS, FeedSpec
+from pitwall.sources.feeds import FEEDS, FeedSpec
 
 
 def _schema(schema: str | StructType) -> StructType:
@@ -77,6 +77,10 @@ def read_feed_files(spark: SparkSession, spec: FeedSpec, location: str) -> DataF
     return read_json_lines(spark, location, spec.schema)
 
 
+#: The smallest feed that every delivery redelivers whole.
+DATED_FEED = "circuits"
+
+
 class ParquetArchive:
     """Deliveries kept as one Parquet dataset per feed, each row tagged with ``file_date``.
 
@@ -104,24 +108,16 @@ class ParquetArchive:
     def deliveries(self) -> list[str]:
         """All delivery dates, ascending (bounded by the number of deliveries).
 
-        A feed laid out in ``file_date=<date>`` folders is listed from its folder names;
-        a flat feed is scanned for the ``file_date`` column only (a column-pruned scan
-        with map-side distinct). The answer is kept for the life of this archive handle.
+        Every delivery holds the circuits feed whole, and that feed is small at any scale, so
+        it alone is asked: by its ``file_date=<date>`` folder names, or by a scan of that one
+        column. The answer is kept for the life of this archive handle.
         """
         if self._deliveries is None:
-            found: set[str] = set()
-            scanned = None
-            for feed in FEED_ORDER:
-                names = list_names(self.spark, self.feed_path(feed))
-                folders = [n.split("=", 1)[1] for n in names if n.startswith("file_date=")]
-                if folders:
-                    found.update(f for f in folders if f != "__HIVE_DEFAULT_PARTITION__")
-                    continue
-                part = self.all_rows(feed).select("file_date").distinct()
-                scanned = part if scanned is None else scanned.union(part)
-            if scanned is not None:
-                found.update(r.file_date for r in scanned.distinct().collect() if r.file_date is not None)
-            self._deliveries = sorted(found)
+            names = list_names(self.spark, self.feed_path(DATED_FEED))
+            folders = {n.split("=", 1)[1] for n in names if n.startswith("file_date=")} - {"__HIVE_DEFAULT_PARTITION__"}
+            if not folders:
+                folders = {r.file_date for r in self.all_rows(DATED_FEED).select("file_date").distinct().collect()} - {None}
+            self._deliveries = sorted(folders)
         return self._deliveries
 
 

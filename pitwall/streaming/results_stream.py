@@ -2,12 +2,13 @@
 
 New result files are picked up as they land. Each micro-batch may hold one or more whole
 deliveries; they are applied in ``file_date`` order exactly as the batch job applies
-them (one row per race and driver, then an upsert on (result_id, race_id)).
+them (one row per race and driver, then an upsert on (result_id, race_id)). A delivery
+whose files land in several micro-batches is applied part by part.
 
 Progress is durable twice over: the streaming checkpoint records which files were read,
 and a delivery ledger next to the lake records which deliveries were applied. After a
 crash between the upsert and the checkpoint commit, the replayed micro-batch finds its
-deliveries in the ledger and changes nothing; a delivery seen again is skipped as well.
+deliveries in the ledger under its own number and changes nothing.
 """
 
 from __future__ import annotations
@@ -30,11 +31,15 @@ def ledger_path(lake: Lake) -> str:
     return f"{lake.root}/_results_stream_ledger"
 
 
-def applied_deliveries(lake: Lake) -> set[str]:
+def _ledger(lake: Lake) -> list:
     path = ledger_path(lake)
     if not path_exists(lake.spark, path):
-        return set()
-    return {r.file_date for r in lake.spark.read.schema(LEDGER_SCHEMA).parquet(path).select("file_date").distinct().collect()}
+        return []
+    return lake.spark.read.schema(LEDGER_SCHEMA).parquet(path).select("file_date", "batch_id").distinct().collect()
+
+
+def applied_deliveries(lake: Lake) -> set[str]:
+    return {r.file_date for r in _ledger(lake)}
 
 
 def apply_batch(lake: Lake, batch: DataFrame, batch_id: int, data_source: str = "") -> list[str]:
@@ -46,13 +51,19 @@ def apply_batch(lake: Lake, batch: DataFrame, batch_id: int, data_source: str =
     batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         dates = sorted(r.file_date for r in batch.select("file_date").distinct().collect() if r.file_date is not None)
-        done = applied_deliveries(lake)
+        ledger = _ledger(lake)
+        replayed = {r.file_date for r in ledger if r.batch_id == batch_id}
+        latest = max((r.file_date for r in ledger), default="")
         applied = []
         run_at = utc_now()  # one load time per micro-batch
         for file_date in dates:
-            if file_date in done:
+            if file_date in replayed:
                 continue
             rows = batch.filter(F.col("file_date") == F.lit(file_date)).drop("file_date")
+            if file_date < latest:
+                # A late part of an earlier delivery: what later ones have corrected since stays.
+                newer = lake.read("results").filter(F.col("file_date") > F.lit(file_date)).select("result_id", "race_id")
+                rows = rows.join(newer, ["result_id", "race_id"], "left_anti").select(*rows.columns)
             lake.upsert("results", ingest.shape("results", ingest.dedupe_results(rows), data_source, file_date, run_at))
             ledger = lake.spark.createDataFrame([(file_date, batch_id, run_at)], LEDGER_SCHEMA)
             ledger.write.mode("append").parquet(ledger_path(lake))
@@ -67,7 +78,6 @@ def start(
     lake: Lake,
     source_dir: str,
     checkpoint_dir: str,
-    file_glob: str = "*.parquet",
     data_source: str = "",
     available_now: bool = True,
 ):
@@ -75,7 +85,6 @@ def start(
     schema = StructType.fromDDL(RESULTS_SCHEMA + ", file_date STRING")
     stream = (
         spark.readStream.schema(schema)
-        .option("pathGlobFilter", file_glob)
         .option("recursiveFileLookup", "true")
         .parquet(source_dir)
     )
@@ -88,8 +97,8 @@ def start(
     return writer.start()
 
 
-def run_until_caught_up(spark: SparkSession, lake: Lake, source_dir: str, checkpoint_dir: str, file_glob: str = "*.parquet") -> None:
-    query = start(spark, lake, source_dir, checkpoint_dir, file_glob)
+def run_until_caught_up(spark: SparkSession, lake: Lake, source_dir: str, checkpoint_dir: str) -> None:
+    query = start(spark, lake, source_dir, checkpoint_dir)
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
@@ -100,5 +109,5 @@ def stream_delivery_ingest(spark: SparkSession, archive_dir: str) -> DataFrame:
     from pitwall.plans.jobs import new_lake
 
     lake = new_lake(spark, "stream")
-    run_until_caught_up(spark, lake, archive_dir, scratch_path(spark, "stream-checkpoint"), "results.parquet")
+    run_until_caught_up(spark, lake, f"{archive_dir}/results.parquet", scratch_path(spark, "stream-checkpoint"))
     return lake.read("results")

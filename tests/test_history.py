@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import time
 
 import pytest
 from pyspark.sql import functions as F
@@ -147,3 +148,37 @@ def test_every_version_reads_back_as_written(spark, scratch):
         expected[version] = sorted(state, key=repr)
     for version, rows in expected.items():
         assert sorted(map(tuple, table.as_of_version(version).collect()), key=repr) == rows
+
+
+def test_a_first_change_may_hit_no_row(spark, scratch):
+    table = VersionedTable.create(spark, scratch, "id INT", rows=spark.createDataFrame([(1,), (2,)], "id INT"))
+    table.delete(F.col("id") == 99)
+    table.update(F.col("id") == 99, {"id": F.lit(5)})
+    assert sorted(r.id for r in table.current().collect()) == [1, 2]
+
+
+def test_purges_keep_what_is_younger_than_the_retention(spark, scratch):
+    day = dt.datetime(2021, 5, 1)
+    table = VersionedTable.create(spark, scratch, "id INT", committed_at=day)
+    for i in range(1, 5):
+        table.insert(spark.createDataFrame([(i,)], "id INT"), committed_at=day + dt.timedelta(hours=i))
+    assert table.purge(retain_hours=2.5) == 2
+    with pytest.raises(VersionNotFound):
+        table.as_of_version(1)
+    assert table.purge(retain_hours=1) == 3
+    assert [sorted(r.id for r in table.as_of_version(v).collect()) for v in (3, 4)] == [[1, 2, 3], [1, 2, 3, 4]]
+    assert VersionedTable(spark, scratch).as_of_timestamp(day + dt.timedelta(hours=3)).count() == 3
+
+
+def test_times_do_not_depend_on_the_time_zone_of_the_driver(spark, scratch, monkeypatch):
+    moment = dt.datetime(2021, 5, 1, 12, tzinfo=dt.timezone.utc)
+    monkeypatch.setenv("TZ", "Asia/Tokyo")
+    time.tzset()
+    try:
+        table = VersionedTable.create(spark, scratch, "id INT", committed_at=moment)
+        table.insert(spark.createDataFrame([(1,)], "id INT"), committed_at=moment + dt.timedelta(hours=1))
+        assert VersionedTable(spark, scratch).as_of_timestamp(moment + dt.timedelta(hours=1)).count() == 1
+        assert table.as_of_timestamp(moment).count() == 0
+    finally:
+        monkeypatch.undo()
+        time.tzset()
