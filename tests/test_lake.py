@@ -113,8 +113,8 @@ def test_incremental_equals_rebuild_without_late_dimension_changes(spark, archiv
     other = Lake(spark, scratch_path(spark, "lake"), "p_test_rebuild", "q_test_rebuild", race_bucket_width=64)
     pipeline.ingest_only(other, archive)
     presentation.rebuild(other)
-    drop = ["created_date", "file_date"]
-    for table in ("race_results", "driver_standings", "constructor_standings"):
+    drop = ["created_date", "updated_date", "file_date"]
+    for table in ("race_results", "driver_standings", "constructor_standings", "calculated_race_results"):
         a = sorted(map(tuple, lake.read(table).drop(*[c for c in drop if c in lake.read(table).columns]).collect()), key=repr)
         b = sorted(map(tuple, other.read(table).drop(*[c for c in drop if c in other.read(table).columns]).collect()), key=repr)
         assert a == b, table
