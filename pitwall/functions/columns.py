@@ -17,7 +17,7 @@ def utc_now() -> dt.datetime:
     return dt.datetime.now(dt.timezone.utc).replace(microsecond=0)
 
 
-def add_lineage(df: DataFrame, data_source: str, file_date: str, ingested_at: dt.datetime) -> DataFrame:
+def add_lineage(df: DataFrame, data_source: str, file_date: str | Column, ingested_at: dt.datetime) -> DataFrame:
     """Stamp the source name, delivery date and one load time shared by every row of the run."""
     return df.withColumns(
         {

@@ -14,9 +14,10 @@ Every row is stamped with the data source, the delivery date and one load time p
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pitwall.functions.columns import add_lineage, full_name, lenient_timestamp, rename_columns, utc_now
@@ -27,7 +28,7 @@ from pitwall.sources.feeds import FEED_ORDER, FEEDS
 PROCESSED_COLUMNS = {t: [c for c in TABLE_COLUMNS[t] if c not in LINEAGE] for t in FEED_ORDER}
 
 
-def shape(feed: str, raw: DataFrame, data_source: str, file_date: str, ingested_at: dt.datetime) -> DataFrame:
+def shape(feed: str, raw: DataFrame, data_source: str, file_date: str | Column, ingested_at: dt.datetime) -> DataFrame:
     """Turn raw feed rows into processed rows: derived columns, renames, drops, lineage."""
     spec = FEEDS[feed]
     df = raw
@@ -43,11 +44,14 @@ def shape(feed: str, raw: DataFrame, data_source: str, file_date: str, ingested_
     return df.select(*PROCESSED_COLUMNS[feed], *LINEAGE)
 
 
-def dedupe_results(raw: DataFrame) -> DataFrame:
-    """One row per (race_id, driver_id) of a delivery: lowest result_id, then smallest position_order."""
+def dedupe_results(raw: DataFrame, per: Sequence[str] = ()) -> DataFrame:
+    """One row per (race_id, driver_id) of a delivery: lowest result_id, then smallest position_order.
+
+    ``per`` names the delivery's column if ``raw`` holds several.
+    """
     return first_by_order(
         raw,
-        keys=["race_id", "driver_id"],
+        keys=[*per, "race_id", "driver_id"],
         order=[F.col("result_id"), F.col("position_order").isNull(), F.col("position_order")],
     )
 

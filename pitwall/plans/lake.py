@@ -47,6 +47,7 @@ LAYOUTS = {
     "pit_stops": Layout("processed", RACE_BUCKET, ("race_id", "driver_id", "stop")),
     "lap_times": Layout("processed", RACE_BUCKET, ("race_id", "driver_id", "lap")),
     "qualifying": Layout("processed", RACE_BUCKET, ("qualify_id", "race_id")),
+    "unmatched_results": Layout("processed"),
     "race_results": Layout("presentation", "race_year", ("race_id", "driver_name"), partition_from_key=False),
     "driver_standings": Layout("presentation", "race_year", ("race_year", "driver_name", "driver_nationality")),
     "constructor_standings": Layout("presentation", "race_year", ("race_year", "team")),
@@ -71,6 +72,10 @@ TABLE_COLUMNS = {
     "qualifying": [
         "qualify_id", "race_id", "driver_id", "constructor_id", "number", "position", "q1", "q2", "q3", *LINEAGE,
     ],
+    "unmatched_results": [
+        "result_id", "race_id", "driver_id", "constructor_id", "file_date", "race_missing", "circuit_missing",
+        "driver_missing", "team_missing",
+    ],
     "race_results": [
         "race_id", "race_year", "race_name", "race_date", "circuit_location", "driver_name", "driver_number",
         "driver_nationality", "team", "grid", "fastest_lap", "race_time", "points", "position", "file_date",
@@ -151,7 +156,8 @@ class Lake:
     def count(self, table: str) -> int:
         return self.read(table).count() if self.exists(table) else 0
 
-    def _laid_out(self, table: str, df: DataFrame) -> DataFrame:
+    def laid_out(self, table: str, df: DataFrame) -> DataFrame:
+        """Rows of a table with the internal column that it is partitioned by, if it has one."""
         layout = LAYOUTS[table]
         if layout.partition == RACE_BUCKET:
             df = df.withColumn(RACE_BUCKET, F.floor(F.col("race_id") / F.lit(self.race_bucket_width)).cast("long"))
@@ -161,20 +167,20 @@ class Lake:
         """Replace a table whole (dimensions, and rebuilds of presentation tables)."""
         layout = LAYOUTS[table]
         self.create_layers()
-        tables.overwrite_table(self._laid_out(table, df), self.name(table), layout.partition)
+        tables.overwrite_table(self.laid_out(table, df), self.name(table), layout.partition)
 
     def replace_partitions(self, table: str, df: DataFrame) -> None:
         """Replace only the partitions present in ``df``; other partitions keep their rows."""
         layout = LAYOUTS[table]
         self.create_layers()
-        tables.replace_partitions(self._laid_out(table, df), self.name(table), layout.partition)
+        tables.replace_partitions(self.laid_out(table, df), self.name(table), layout.partition)
 
     def upsert(self, table: str, df: DataFrame, keys: Sequence[str] | None = None) -> None:
         """Keyed upsert: matched rows are replaced whole, new rows inserted, the rest stay."""
         layout = LAYOUTS[table]
         self.create_layers()
         tables.upsert_table(
-            self._laid_out(table, df),
+            self.laid_out(table, df),
             self.name(table),
             tuple(keys or layout.keys),
             layout.partition,
@@ -190,10 +196,10 @@ class Lake:
         layout = LAYOUTS[table]
         self.create_layers()
         name = self.name(table)
-        laid = self._laid_out(table, source)
+        laid = self.laid_out(table, source)
         if not self.exists(table):
             empty = self.spark.createDataFrame([], source.schema)
-            tables.overwrite_table(self._laid_out(table, compute(empty, source)), name, layout.partition)
+            tables.overwrite_table(self.laid_out(table, compute(empty, source)), name, layout.partition)
             return
         laid = laid.persist(StorageLevel.MEMORY_AND_DISK)
         try:
@@ -203,7 +209,7 @@ class Lake:
             self.spark.catalog.refreshTable(name)
             stored = self.spark.table(name).filter(tables._in_values(F.col(layout.partition), touched))
             stored = stored.drop(*[c for c in INTERNAL_COLUMNS if c in stored.columns])
-            new_rows = self._laid_out(table, compute(stored, laid.drop(*[c for c in INTERNAL_COLUMNS if c in laid.columns])))
+            new_rows = self.laid_out(table, compute(stored, laid.drop(*[c for c in INTERNAL_COLUMNS if c in laid.columns])))
             columns = self.spark.table(name).columns
             with settings(self.spark, tables.DYNAMIC):
                 tables.spread_for_write(new_rows.select(*columns), layout.partition).write.insertInto(name, overwrite=True)

@@ -45,31 +45,34 @@ def race_results_rows(
     drivers: DataFrame,
     constructors: DataFrame,
     created_at: dt.datetime,
+    per_delivery: bool = False,
 ) -> DataFrame:
     """Results joined to their race, circuit, driver and team; rows lacking any match drop out.
 
     Each dimension is cut to the columns used before the joins, so the scans read only
-    those columns; AQE picks broadcast or shuffle joins from the runtime sizes.
+    those columns; AQE picks broadcast or shuffle joins from the runtime sizes. With
+    ``per_delivery`` the tables hold several deliveries, and rows match within their own.
     """
+    dated = ["file_date"] if per_delivery else []
     ra = races.select(
-        "race_id", "race_year", F.col("name").alias("race_name"), F.col("race_timestamp").alias("race_date"),
+        *dated, "race_id", "race_year", F.col("name").alias("race_name"), F.col("race_timestamp").alias("race_date"),
         F.col("circuit_id").alias("race_circuit_id"),
     )
-    ci = circuits.select(F.col("circuit_id").alias("race_circuit_id"), F.col("location").alias("circuit_location"))
+    ci = circuits.select(*dated, F.col("circuit_id").alias("race_circuit_id"), F.col("location").alias("circuit_location"))
     dr = drivers.select(
-        "driver_id", F.col("name").alias("driver_name"), F.col("number").alias("driver_number"),
+        *dated, "driver_id", F.col("name").alias("driver_name"), F.col("number").alias("driver_number"),
         F.col("nationality").alias("driver_nationality"),
     )
-    co = constructors.select("constructor_id", F.col("name").alias("team"))
+    co = constructors.select(*dated, "constructor_id", F.col("name").alias("team"))
     res = results.select(
         "race_id", "driver_id", "constructor_id", "grid", "fastest_lap", F.col("time").alias("race_time"),
         "points", "position", "file_date",
     )
     joined = (
-        res.join(ra, "race_id")
-        .join(ci, "race_circuit_id")
-        .join(dr, "driver_id")
-        .join(co, "constructor_id")
+        res.join(ra, ["race_id", *dated])
+        .join(ci, ["race_circuit_id", *dated])
+        .join(dr, ["driver_id", *dated])
+        .join(co, ["constructor_id", *dated])
     )
     return joined.withColumn("created_date", F.lit(created_at).cast("timestamp")).select(*RACE_RESULTS_COLUMNS)
 
@@ -94,15 +97,19 @@ def constructor_standings(race_results: DataFrame) -> DataFrame:
     return ranked.select("race_year", "team", "total_points", "wins", "rank")
 
 
-def scored_rows(results: DataFrame, drivers: DataFrame, constructors: DataFrame, races: DataFrame) -> DataFrame:
-    """Top-ten finishes with their driver, team and season, scored ``11 - position``."""
-    top = results.filter(F.col("position") <= 10).select("race_id", "driver_id", "constructor_id", "position", "points")
-    dr = drivers.select("driver_id", F.col("name").alias("driver_name"))
-    co = constructors.select("constructor_id", F.col("name").alias("team_name"))
-    ra = races.select("race_id", "race_year")
-    joined = top.join(dr, "driver_id").join(co, "constructor_id").join(ra, "race_id")
+def scored_rows(results: DataFrame, drivers: DataFrame, constructors: DataFrame, races: DataFrame, per_delivery: bool = False) -> DataFrame:
+    """Top-ten finishes with their driver, team and season, scored ``11 - position``.
+
+    With ``per_delivery`` rows match within their own delivery and keep its ``file_date``.
+    """
+    dated = ["file_date"] if per_delivery else []
+    top = results.filter(F.col("position") <= 10).select(*dated, "race_id", "driver_id", "constructor_id", "position", "points")
+    dr = drivers.select(*dated, "driver_id", F.col("name").alias("driver_name"))
+    co = constructors.select(*dated, "constructor_id", F.col("name").alias("team_name"))
+    ra = races.select(*dated, "race_id", "race_year")
+    joined = top.join(dr, ["driver_id", *dated]).join(co, ["constructor_id", *dated]).join(ra, ["race_id", *dated])
     return joined.select(
-        "race_year", "team_name", "driver_id", "driver_name", "race_id", "position", "points",
+        *dated, "race_year", "team_name", "driver_id", "driver_name", "race_id", "position", "points",
         (F.lit(11) - F.col("position")).cast("int").alias("calculated_points"),
     )
 

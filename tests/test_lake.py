@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from pitwall.operators.merge import MergeConflictError
-from pitwall.plans import catalog, ingest, pipeline, presentation, reports
-from pitwall.plans.lake import Lake
+from pitwall.plans import catalog, corrections, ingest, pipeline, presentation, reports
+from pitwall.plans.lake import PRESENTATION_TABLES, PROCESSED_TABLES, Lake
 from pitwall.session import scratch_path
 from pitwall.sources.feeds import FEED_ORDER, FEEDS
 from pitwall.sources.readers import ParquetArchive
@@ -168,3 +168,44 @@ def test_partition_reload_replaces_only_incoming_partitions(spark):
     assert sorted(map(tuple, spark.table(name).select("v", "p").collect())) == [(1, 1), (20, 2), (30, 3)]
     catalog.reload_partitions(spark.createDataFrame([(21, 2)], "v INT, p INT"), name, "p")
     assert sorted(map(tuple, spark.table(name).select("v", "p").collect())) == [(1, 1), (21, 2), (30, 3)]
+
+
+@pytest.mark.parametrize("withdrawn", [D2, D3])
+def test_a_withdrawn_delivery_leaves_no_trace(spark, lake, withdrawn):
+    feeds = base_feeds()
+    feeds["drivers"] = [(1, "one", 1, "ONE", ("Ann", "Once" if row[-1] == D2 else "One"), *row[5:]) if row[0] == 1 else row for row in feeds["drivers"]]
+    feeds["results"] = [
+        result(1, 100, 1, 6, 1, 10.0, D1), result(2, 100, 2, 7, 2, 8.0, D1), result(3, 100, 3, 7, 3, 6.0, D1), result(4, 101, 2, 7, 1, 10.0, D1),
+        result(2, 100, 2, 7, 9, 2.0, D2), result(4, 101, 2, 6, 2, 8.0, D2), result(5, 200, 1, 6, 1, 25.0, D2), result(3, 100, 3, 6, 4, 5.0, D2),
+        result(4, 101, 2, 6, 3, 6.0, D3), result(6, 101, 1, 6, 1, 10.0, D3),
+    ]
+    feeds["lap_times"] = [(100, 1, 1, 1, "1:30.000", 90000, D1), (100, 1, 1, 2, "1:31.000", 91000, D2), (200, 1, 1, 1, "1:31.000", 91000, D2)]
+    archive = write_archive(spark, scratch_path(spark, "archive"), feeds)
+    other = Lake(spark, scratch_path(spark, "lake"), "p_test_without", "q_test_without", race_bucket_width=64)
+    pipeline.replay(lake, archive)
+    other.reset_layers()
+    for date in sorted({D1, D2, D3} - {withdrawn}):
+        pipeline.process_delivery(other, archive, date)
+
+    def state(of, table):
+        rows = of.read(table)
+        stamps = [F.col(c).isNull().alias(c) if c in ("created_date", "updated_date", "ingestion_date") else F.col(c) for c in rows.columns]
+        return sorted(map(tuple, rows.select(*stamps).collect()), key=repr)
+
+    for _ in range(2):
+        corrections.withdraw(lake, archive, withdrawn)
+        for table in (*PROCESSED_TABLES, *PRESENTATION_TABLES):
+            assert state(lake, table) == state(other, table), table
+
+
+def test_results_that_match_nothing_are_set_aside(spark, archive, lake):
+    pipeline.replay(lake, archive)
+    corrections.quarantine(lake)
+    aside = lake.read("unmatched_results").collect()
+    assert [tuple(row) for row in aside] == [(14, 100, 99, 7, D1, False, False, True, False)]
+    assert len(aside) + lake.count("race_results") == lake.count("results")
+    made_up = spark.createDataFrame([(1, 1, 1, None, "d"), (2, 2, 1, 6, "d"), (3, None, 1, 6, "d")], "result_id long, race_id long, driver_id long, constructor_id long, file_date string")
+    races = spark.createDataFrame([(1, 5), (2, 8)], "race_id long, circuit_id long")
+    known = [spark.createDataFrame([(value,)], f"{name} long") for name, value in (("circuit_id", 5), ("driver_id", 1), ("constructor_id", 6))]
+    missing = corrections.unmatched_results(made_up, races, *known).orderBy("result_id").collect()
+    assert [tuple(row)[5:] for row in missing] == [(False, False, False, True), (False, True, False, False), (True, False, False, False)]
