@@ -41,8 +41,7 @@ def no_benchmark_text(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 
 def token_ids(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Token ids of every text, and the text that they decode to."""
-    vocabulary = pieces.Vocabulary.load()
-    return pieces.decode_documents(pieces.encode_documents(docs, vocabulary), vocabulary)
+    return pieces.encode_and_decode(docs, pieces.Vocabulary.load())
 
 
 STAGES = [

@@ -82,8 +82,7 @@ def unique_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 def encoded_documents(spark: SparkSession, folder: str, model_file: str | None = None) -> DataFrame:
     """Token ids of every document and the text read back from them."""
-    vocabulary = pieces.Vocabulary.load(model_file)
-    return pieces.decode_documents(pieces.encode_documents(_table(spark, folder, "documents"), vocabulary), vocabulary)
+    return pieces.encode_and_decode(_table(spark, folder, "documents"), pieces.Vocabulary.load(model_file))
 
 
 def _sha256(text: Column) -> Column:

@@ -29,8 +29,9 @@ from pyspark.sql import functions as F
 BLANK = "▁"
 #: Words that a task remembers in each of two generations.
 KEPT_WORDS = 150_000
+#: Pairs of neighbouring pieces that a task remembers.
+KEPT_PAIRS = 500_000
 NEVER = float("-inf")
-SEPARATOR = "\n"
 
 
 class Vocabulary:
@@ -74,8 +75,8 @@ class Encoder:
         for piece in self.pieces:
             self.matcher.add_word(piece, piece)
         self.matcher.make_automaton()
-        #: For each piece, whether another one may follow it.
-        self.followers: dict[str, bool] = {}
+        #: For each pair of pieces, whether they may follow each other.
+        self.followers: dict[tuple[str, str], bool] = {}
         self.results: dict[str, list[str]] = {}
         self.words: dict[str, array] = {}
         self.older: dict[str, array] = {}
@@ -125,9 +126,11 @@ class Encoder:
                 if end in window:  # only one path to a boundary is valid
                     continue
                 before = window[end - len(piece)]
-                stays = followers.get(before + SEPARATOR + piece)
+                stays = followers.get((before, piece))
                 if stays is None:
-                    stays = followers[before + SEPARATOR + piece] = self._stays(before, piece)
+                    if len(followers) >= KEPT_PAIRS:
+                        followers.clear()
+                    stays = followers[before, piece] = self._stays(before, piece)
                 if not stays:
                     continue
                 window[end] = piece
@@ -208,6 +211,21 @@ class Decoder:
         return [str(data[start + 1 : end], "utf-8", "replace") for start, end in zip(edges, edges[1:])]
 
 
+def _encoded(encoder: Encoder, texts: pa.Array) -> pa.ListArray:
+    """Ids of a batch of texts; null for a null text."""
+    found, ends = array("i"), [0]
+    for text in texts:
+        found.extend(encoder.encode(text.as_py()))
+        ends.append(len(found))
+    return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(found, dtype=np.int32)), mask=texts.is_null())
+
+
+def _decoded(decoder: Decoder, ids: pa.ListArray) -> pa.Array:
+    """Texts of a batch of ids; null for null ids."""
+    ends = np.cumsum(ids.value_lengths().fill_null(0).to_numpy(zero_copy_only=False))
+    return pa.array(decoder.decode(ids.flatten().to_numpy(), ends), pa.string(), mask=ids.is_null().to_numpy(zero_copy_only=False))
+
+
 def encode_documents(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """``doc_id`` and ``ids`` of every text, whole. A null text has null ids, an empty one none.
 
@@ -217,12 +235,7 @@ def encode_documents(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = Encoder(vocabulary)
         for batch in batches:
-            found, ends = array("i"), [0]
-            for text in batch.column(1):
-                found.extend(encoder.encode(text.as_py()))
-                ends.append(len(found))
-            ids = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(found, dtype=np.int32)), mask=batch.column(1).is_null())
-            yield pa.RecordBatch.from_arrays([batch.column(0), ids], ["doc_id", "ids"])
+            yield pa.RecordBatch.from_arrays([batch.column(0), _encoded(encoder, batch.column(1))], ["doc_id", "ids"])
 
     return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(encode, "doc_id long, ids array<int>")
 
@@ -233,9 +246,22 @@ def decode_documents(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         decoder = Decoder(vocabulary)
         for batch in batches:
-            ids = batch.column(1)
-            ends = np.cumsum(ids.value_lengths().fill_null(0).to_numpy(zero_copy_only=False))
-            texts = pa.array(decoder.decode(ids.flatten().to_numpy(), ends), pa.string(), mask=ids.is_null().to_numpy(zero_copy_only=False))
-            yield pa.RecordBatch.from_arrays([*batch.columns, texts], ["doc_id", "ids", "text"])
+            yield pa.RecordBatch.from_arrays([*batch.columns, _decoded(decoder, batch.column(1))], ["doc_id", "ids", "text"])
 
     return encoded.select("doc_id", "ids").mapInArrow(decode, "doc_id long, ids array<int>, text string")
+
+
+def encode_and_decode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """``doc_id``, ``ids`` and the ``text`` read back from the ids, in one pass.
+
+    Gives what ``decode_documents`` makes of ``encode_documents``, with one Python process for
+    each task instead of two.
+    """
+
+    def convert(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder, decoder = Encoder(vocabulary), Decoder(vocabulary)
+        for batch in batches:
+            ids = _encoded(encoder, batch.column(1))
+            yield pa.RecordBatch.from_arrays([batch.column(0), ids, _decoded(decoder, ids)], ["doc_id", "ids", "text"])
+
+    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(convert, "doc_id long, ids array<int>, text string")

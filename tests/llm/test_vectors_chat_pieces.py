@@ -108,3 +108,5 @@ def test_texts_come_back_whole(spark, vocabulary):
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").withColumn("ids", F.lit(1))
     back = {row.doc_id: row.text for row in pieces.decode_documents(pieces.encode_documents(docs, vocabulary), vocabulary).collect()}
     assert back == dict(enumerate(texts))
+    in_steps = pieces.decode_documents(pieces.encode_documents(docs, vocabulary), vocabulary)
+    assert pieces.encode_and_decode(docs, vocabulary).orderBy("doc_id").collect() == in_steps.orderBy("doc_id").collect()
