@@ -9,9 +9,10 @@ datasets under one folder.
   plus ``_sign`` (+1 added, -1 removed) and ``_kind`` (insert, update, delete, restore);
 * ``_log`` - one row per commit: version, commit time, operation and row counts.
 
-The state as of version ``v`` is the multiset base + changes up to ``v``: rows are
-grouped by value and kept as many times as their signs sum to. Signs instead of keys
-make tables with duplicate rows versionable. Change rows of one commit are only the rows
+The state as of version ``v`` is the multiset base + changes up to ``v``: a row is kept as
+many times as its signs sum to. Only rows equal to a removed one need that sum; all others
+pass through a read without a shuffle as long as the removed rows are few enough for Spark
+to broadcast their hashes. Signs instead of keys make tables with duplicate rows versionable. Change rows of one commit are only the rows
 it touched, so a commit writes its delta, not the table. The log is small (one row per
 commit) and is read on the driver.
 """
@@ -27,7 +28,7 @@ from types import SimpleNamespace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
+from pyspark.sql.types import AtomicType, IntegerType, LongType, StringType, StructField, StructType
 
 from pitwall.functions.columns import utc_now
 from pitwall.operators.merge import MergeConflictError, merge_columns, update_where
@@ -183,8 +184,14 @@ class VersionedTable:
             .select(*cols, "_sign")
         )
         signed = changes if base is None else base.withColumn("_sign", F.lit(1)).unionByName(changes)
-        counted = signed.groupBy(*cols).agg(F.sum("_sign").alias("_n")).filter(F.col("_n") > 0)
-        return counted.select(*cols, F.explode(F.array_repeat(F.lit(1), F.col("_n").cast("int"))).alias("_copy")).select(*cols)
+        # Equal rows have equal hashes; rows that merely share one are told apart by the grouping.
+        row_hash = F.xxhash64(F.lit(0), *[f.name for f in struct.fields if isinstance(f.dataType, AtomicType)]).alias("_hash")
+        removed = changes.filter(F.col("_sign") < 0).select(row_hash).distinct()
+        hashed = signed.select("*", row_hash)
+        untouched = hashed.join(removed, "_hash", "left_anti").select(*cols)
+        counted = hashed.join(removed, "_hash", "left_semi").groupBy(*cols).agg(F.sum("_sign").alias("_n")).filter(F.col("_n") > 0)
+        copies = counted.select(*cols, F.explode(F.array_repeat(F.lit(1), F.col("_n").cast("int"))).alias("_copy"))
+        return untouched.unionByName(copies.select(*cols))
 
     def as_of_timestamp(self, ts: dt.datetime) -> DataFrame:
         """The rows of the latest version committed at or before ``ts``."""
@@ -237,12 +244,8 @@ class VersionedTable:
         """``MERGE`` with update and insert assignments (see :func:`merge_columns`)."""
         _reject_duplicate_keys(source, keys)
         merged = merge_columns(self.current(), source, keys, on_update, on_insert)
-        cols = self.schema.fieldNames()
-        added = merged.filter(F.col("_action") != "keep").select(*cols, F.lit(1).alias("_sign"), F.col("_action").alias("_kind"))
-        removed = merged.filter(F.col("_action") == "update").select(
-            *[F.col(f"_before.{c}").alias(c) for c in cols], F.lit(-1).alias("_sign"), F.lit("update").alias("_kind")
-        )
-        return self._commit(operation, added.unionByName(removed), committed_at)
+        changed = merged.filter(F.col("_action") != "keep")
+        return self._commit(operation, _new_and_old(changed, self.schema.fieldNames(), F.col("_action")), committed_at)
 
     def merge_insert_only(self, source: DataFrame, keys: Sequence[str], committed_at: dt.datetime | None = None,
                           kind: str = "insert") -> Commit:
@@ -264,12 +267,9 @@ class VersionedTable:
     def update(self, condition: Column, assignments: Mapping[str, Column], committed_at: dt.datetime | None = None) -> Commit:
         """``UPDATE ... SET ... WHERE condition``; a NULL condition leaves the row alone."""
         cols = self.schema.fieldNames()
-        hit = self.current().filter(F.coalesce(condition, F.lit(False)))
-        new = update_where(hit, F.lit(True), assignments)
-        changes = new.select(*cols, F.lit(1).alias("_sign"), F.lit("update").alias("_kind")).unionByName(
-            hit.select(*cols, F.lit(-1).alias("_sign"), F.lit("update").alias("_kind"))
-        )
-        return self._commit("UPDATE", changes, committed_at)
+        hit = self.current().filter(F.coalesce(condition, F.lit(False))).select(*cols, F.struct(*cols).alias("_before"))
+        changed = update_where(hit, F.lit(True), assignments)
+        return self._commit("UPDATE", _new_and_old(changed, cols, F.lit("update")), committed_at)
 
     def delete(self, condition: Column, committed_at: dt.datetime | None = None) -> Commit:
         """``DELETE ... WHERE condition``; a NULL condition keeps the row."""
@@ -313,6 +313,13 @@ class VersionedTable:
         return new_base
 
 
+def _new_and_old(changed: DataFrame, cols: Sequence[str], kind: Column) -> DataFrame:
+    """Change rows for new rows and for the stored rows they replace (``_before``), in one pass."""
+    new = F.struct(*cols, F.lit(1).alias("_sign"), kind.alias("_kind"))
+    old = F.struct(*[F.col("_before")[c].alias(c) for c in cols], F.lit(-1).alias("_sign"), kind.alias("_kind"))
+    return changed.select(F.inline(F.when(F.col("_before").isNull(), F.array(new)).otherwise(F.array(new, old))))
+
+
 def _aware(ts: dt.datetime) -> dt.datetime:
     """A time with its zone; one without a zone is UTC."""
     return ts if ts.tzinfo is not None else ts.replace(tzinfo=dt.timezone.utc)

@@ -182,3 +182,17 @@ def test_times_do_not_depend_on_the_time_zone_of_the_driver(spark, scratch, monk
     finally:
         monkeypatch.undo()
         time.tzset()
+
+
+def test_rows_without_changes_are_read_without_a_shuffle(spark, scratch):
+    rows = spark.range(0, 1000).selectExpr("id", "id % 7 AS v", "array(id) AS more").unionByName(spark.range(0, 10).selectExpr("id", "id % 7 AS v", "array(id) AS more"))
+    table = VersionedTable.create(spark, scratch, "id BIGINT, v BIGINT, more ARRAY<BIGINT>", rows=rows)
+    table.update(F.col("id") == 3, {"v": F.lit(None)})
+    table.delete(F.col("id") == 4)
+    state = table.current()
+    found = state.collect()
+    assert len(found) == 1008
+    assert [r.v for r in found if r.id == 3] == [None, None]
+    assert spark.createDataFrame(found, state.schema).where("id < 10").count() == 18
+    plan = state._jdf.queryExecution().executedPlan().toString()
+    assert "LeftAnti, BuildRight" in plan and "SortMergeJoin" not in plan
