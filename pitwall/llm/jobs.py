@@ -57,8 +57,7 @@ def toxic_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The toxicity of every document, learned from two thirds of the labelled ones."""
     docs, labels = _table(spark, folder, "documents"), _table(spark, folder, "labels")
     apart = language_id.held_out(F.col("doc_id"), 3, 1)
-    known = labels.where(~apart).select("doc_id", "toxic").join(docs.select("doc_id", "text"), "doc_id")
-    scored = toxicity.learn(known).score(docs)
+    scored = toxicity.learn(toxicity.labelled_texts(docs, labels.where(~apart))).score(docs)
     return scored.select("doc_id", apart.alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))
 
 

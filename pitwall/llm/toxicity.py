@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import IsotonicRegression, IsotonicRegressionModel
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pitwall.session import materialize
@@ -33,6 +33,8 @@ PUNCTUATION = ".,;:!?\"'()[]{}<>-_*~…«»“”"
 OBFUSCATED = re.compile(r"[^\W\d_][\d@$!*.\-_]+[^\W\d_]|(.)\1\1")
 FEATURES = ("words", "hits", "density", "weight", "strongest", "near_you", "you", "capitals", "shouting", "punctuation", "obfuscated")
 KEPT_WORDS = 300_000
+#: Labelled texts that a model is fitted on, at most and about.
+MAX_ROWS = 40_000
 
 
 def learn_lexicon(labelled: DataFrame, entries: int = 2_000) -> dict[str, float]:
@@ -136,7 +138,24 @@ def _raw_scores(features: DataFrame, trees: GBTClassificationModel) -> DataFrame
     return scored.withColumn("raw", vector_to_array("probability")[1]).drop("vector", "probability", "rawPrediction", "prediction")
 
 
-def learn(labelled: DataFrame, max_rows: int = 40_000) -> ToxicityModel:
+def _drawn(count: int, max_rows: int) -> Column:
+    """Whether a document is among about ``max_rows`` of ``count``, by a hash of its id."""
+    draw = F.pmod(F.xxhash64(F.col("doc_id").cast("string")), F.lit(1_000_000))
+    return draw < 1_000_000 * min(1.0, max_rows / max(1, count))
+
+
+def labelled_texts(docs: DataFrame, labels: DataFrame, max_rows: int = MAX_ROWS) -> DataFrame:
+    """``doc_id``, ``text`` and ``toxic`` of about ``max_rows`` labelled documents, for ``learn``.
+
+    The labels are drawn before the join. As they are then bounded in number, they are sent to
+    the texts, and no text is shuffled. Repeated labels count once; those without an id or
+    other than 0 and 1 are left out.
+    """
+    known = labels.where("toxic in (0, 1) and doc_id is not null").select("doc_id", "toxic").distinct()
+    return docs.select("doc_id", "text").join(F.broadcast(known.where(_drawn(known.count(), max_rows))), "doc_id")
+
+
+def learn(labelled: DataFrame, max_rows: int = MAX_ROWS) -> ToxicityModel:
     """Fit a model on ``doc_id``, ``text`` and ``toxic`` (0 or 1).
 
     About ``max_rows`` rows at most take part, chosen by a hash of their ids; rows without a label
@@ -147,8 +166,7 @@ def learn(labelled: DataFrame, max_rows: int = 40_000) -> ToxicityModel:
     sizes = rows.agg(F.count("*"), F.sum("toxic")).first()
     count, toxic = sizes[0], int(sizes[1] or 0)
     prior = toxic / count if count else 0.0
-    draw = F.pmod(F.xxhash64(F.col("doc_id").cast("string")), F.lit(1_000_000))
-    chosen = rows.where(draw < 1_000_000 * min(1.0, max_rows / max(1, count))).withColumn("fold", F.pmod(F.xxhash64("doc_id"), F.lit(6)))
+    chosen = rows.where(_drawn(count, max_rows)).withColumn("fold", F.pmod(F.xxhash64("doc_id"), F.lit(6)))
     lexicon = learn_lexicon(chosen.where("fold < 3"))
     seen = chosen.where("fold >= 3")
     examples = materialize(text_features(seen, lexicon).join(seen.select("doc_id", "toxic", "fold"), "doc_id"))

@@ -184,3 +184,14 @@ def test_empty_tables_give_no_rows(empty):
 def test_digest_of_a_very_long_text_is_whole(docs, texts):
     kept = {row.doc_id: row.text for row in line_dedup.dedup_lines(docs).where("doc_id = 107").collect()}
     assert hashlib.sha256(kept[107].encode()).hexdigest() == hashlib.sha256(dict(texts)[107].encode()).hexdigest()
+
+
+def test_labels_are_joined_to_texts_without_shuffling_texts(spark):
+    # Texts and labels are made up for the test.
+    docs = spark.createDataFrame([(1, "a"), (2, None), (3, "c"), (None, "d")], "doc_id long, text string")
+    labels = spark.createDataFrame([(1, 1), (1, 1), (2, 0), (3, None), (None, 1)], "doc_id long, toxic int")
+    known = toxicity.labelled_texts(docs, labels)
+    assert sorted(map(tuple, known.collect())) == [(1, "a", 1), (2, None, 0)]
+    assert toxicity.labelled_texts(docs, labels.limit(0)).count() == 0
+    many = spark.range(10_000).selectExpr("id AS doc_id", "'x' AS text", "0 AS toxic")
+    assert 800 < toxicity.labelled_texts(many, many, max_rows=1_000).count() < 1_200
