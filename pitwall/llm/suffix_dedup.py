@@ -48,7 +48,8 @@ def anchors(text: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """For each string of ``MATCH`` bytes, the smallest hash of a piece of ``ANCHOR`` bytes in it.
 
     Also returns which strings may hold their anchor twice, as texts that repeat within a few
-    bytes do: these can equal a string nearby.
+    bytes do, or are the last to hold it where the next string holds it anew: these can equal a
+    string nearby.
     """
     value = text.astype(np.uint64) + np.uint64(0x9E3779B97F4A7C15)
     span = 1
@@ -66,7 +67,7 @@ def anchors(text: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     again = np.flatnonzero(value[chosen[1:]] == value[chosen[:-1]])
     twice = np.zeros(len(least), dtype=bool)
     for first, second in zip(chosen[again].tolist(), chosen[again + 1].tolist()):
-        twice[max(0, second - width + 1) : first + 1] = True
+        twice[max(0, min(first, second - width + 1)) : first + 1] = True
     return least, twice
 
 

@@ -27,6 +27,7 @@ def texts() -> list[tuple[int, str | None]]:
     rows += [(40 + i, made_up_text(500 + i, 20) + "\n" + shared + "\n" + made_up_text(900 + i, 9)) for i in range(12)]
     rows += [(60 + i, rows[3][1]) for i in range(30)]
     rows += [(100, None), (101, ""), (102, "\n\n"), (103, "ab " * 400), (104, "x" * 3000), (105, "A Line Of Some Length \n  a line of some length\nshort"), (106, "a line of some length"), (107, made_up_text(7, 9000))]
+    rows += [(110 + i, made_up_text(3000 + i, 30).replace("é", "e")[: 62 + i] * 5) for i in range(12)]
     return rows
 
 
