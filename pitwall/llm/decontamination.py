@@ -207,6 +207,7 @@ def _found_in(finder: PassageFinder, ids: list, texts: list[np.ndarray]) -> list
     starts = np.cumsum([0] + [len(text) + len(gap) for text in texts])
     rows = []
     for item, start, end, edits in finder.find(joined):
-        i = int(np.searchsorted(starts, start, side="right")) - 1
-        rows.append((ids[i], finder.ids[item], start - int(starts[i]), min(end - int(starts[i]), len(texts[i])), edits))
+        # An edited first or last character may lie in the stretch beside the text, the middle never does.
+        i = int(np.searchsorted(starts, (start + end) // 2, side="right")) - 1
+        rows.append((ids[i], finder.ids[item], max(start - int(starts[i]), 0), min(end - int(starts[i]), len(texts[i])), edits))
     return rows

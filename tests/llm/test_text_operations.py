@@ -152,6 +152,14 @@ def test_edited_passages_are_found_and_clean_texts_are_not(spark):
     assert (whole.start, whole.end, whole.edits) == (0, len(items[4][1]), 0)
 
 
+def test_cut_passages_belong_to_the_document_that_holds_them(spark):
+    passage = made_up_text(2500, 20)
+    rows = [(1, made_up_text(1, 40)), (2, passage[1:] + " " + made_up_text(2, 40)), (3, made_up_text(3, 40) + " " + passage[:-1]), (4, made_up_text(4, 40))]
+    found = decontamination.find_passages(spark.createDataFrame(rows, "doc_id long, text string").coalesce(1), spark.createDataFrame([(7, passage)], "item_id long, text string"))
+    size = len(passage) - 1
+    assert sorted(map(tuple, found.collect())) == [(2, 7, 0, size, 1), (3, 7, len(rows[2][1]) - size, len(rows[2][1]), 1)]
+
+
 def test_languages_on_held_out_texts(spark):
     # Two made-up languages with letters of their own frequencies.
     draw = random.Random(11)
