@@ -11,7 +11,9 @@ length has an anchor, the 32-byte piece in it with the smallest hash. Equal stri
 anchors, and neighbouring strings mostly share theirs, so a document falls into blocks with one
 anchor each. Blocks whose anchor occurs once in the corpus hold nothing repeated and go no
 further; equal blocks stand for each other, with the earliest as the one that stays. The text of
-the remaining blocks goes to the family of its anchor, in the order of the documents.
+the remaining blocks goes to the family of its anchor, in the order of the documents. An anchor
+that very many documents hold in different surroundings has more strings than one family can take:
+these are dealt one by one, by their own 128-bit hash, which also stands for them in the family.
 """
 
 from __future__ import annotations
@@ -32,6 +34,8 @@ ANCHOR = 32
 BLOCK_STRINGS = 512
 BATCH_STRINGS = 50_000
 FAMILY_STRINGS = 1_000_000
+#: An anchor with more strings than this has them dealt one by one.
+ANCHOR_STRINGS = 500_000
 BLOCKS = "anchor long, block long, doc_id long, start int, strings int, periodic boolean"
 
 
@@ -158,24 +162,22 @@ class SuffixFamily:
         return repeated
 
 
-def _strings(block: bytes) -> np.ndarray:
-    windows = np.lib.stride_tricks.sliding_window_view(np.frombuffer(block, dtype=np.uint8), MATCH)
-    return np.ascontiguousarray(windows).view(f"S{MATCH}").ravel()
-
-
 def _match_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Pass blocks, in the order of the documents, through one family; give out repeated stretches."""
     family = SuffixFamily()
     for batch in batches:
-        ids, starts, texts = batch.column("doc_id").to_numpy(), batch.column("start").to_numpy(), batch.column("bytes").to_pylist()
+        ids, starts, texts = batch.column("doc_id").to_numpy(), batch.column("start").to_numpy(), [text.ljust(MATCH, b"\0") for text in batch.column("bytes").to_pylist()]
         sizes = np.array([len(text) - MATCH + 1 for text in texts], dtype=np.int64)
         groups = (np.cumsum(sizes) - sizes) // BATCH_STRINGS
         for rows in np.split(np.arange(len(texts)), np.flatnonzero(np.diff(groups)) + 1):
             if not len(rows):
                 continue
-            repeated = family.add(np.concatenate([_strings(texts[row]) for row in rows]))
             row = np.repeat(rows, sizes[rows])
             place = np.arange(len(row)) - np.repeat(np.cumsum(sizes[rows]) - sizes[rows], sizes[rows])
+            windows = np.lib.stride_tricks.sliding_window_view(np.frombuffer(b"".join([texts[i] for i in rows]), dtype=np.uint8), MATCH)
+            # Strings that run from one text into the next are left out.
+            within = np.arange(len(row)) + np.repeat(np.arange(len(rows)) * (MATCH - 1), sizes[rows])
+            repeated = family.add(np.ascontiguousarray(windows[within]).view(f"S{MATCH}").ravel())
             apart = np.concatenate([[True], row[1:] != row[:-1]])
             begins = np.flatnonzero(repeated & (apart | ~np.concatenate([[False], repeated[:-1]])))
             ends = np.flatnonzero(repeated & (np.append(apart[1:], True) | ~np.append(repeated[1:], False)))
@@ -184,13 +186,37 @@ def _match_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 
 
 def _block_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The text of each wanted block; without an anchor, the hash of each of its strings."""
+
+    def packed(rows: list[tuple]) -> pa.RecordBatch:
+        columns = [pa.array([row[i] for row in rows], kind) for i, kind in enumerate((pa.int64(), pa.int64(), pa.int32(), pa.binary()))]
+        return pa.RecordBatch.from_arrays(columns, ["anchor", "doc_id", "start", "bytes"])
+
     for batch in batches:
-        rows = []
+        rows: list[tuple] = []
         for doc_id, text, wanted in zip(batch.column("doc_id").to_pylist(), batch.column("text"), batch.column("wanted").to_pylist()):
             raw = text.as_py().encode()
-            rows += [(block["anchor"], doc_id, block["start"], raw[block["start"] : block["start"] + block["strings"] + MATCH - 1]) for block in wanted]
-        columns = [pa.array([row[i] for row in rows], kind) for i, kind in enumerate((pa.int64(), pa.int64(), pa.int32(), pa.binary()))]
-        yield pa.RecordBatch.from_arrays(columns, ["anchor", "doc_id", "start", "bytes"])
+            for block in wanted:
+                start, strings = block["start"], block["strings"]
+                if block["anchor"] is not None:
+                    rows.append((block["anchor"], doc_id, start, raw[start : start + strings + MATCH - 1]))
+                    continue
+                for at in range(start, start + strings):
+                    digest = xxhash.xxh3_128_digest(raw[at : at + MATCH])
+                    rows.append((int.from_bytes(digest[:8], "big", signed=True), doc_id, at, digest))
+                if len(rows) > BATCH_STRINGS:
+                    yield packed(rows)
+                    rows = []
+        yield packed(rows)
+
+
+def contested_texts(texts: DataFrame, contested: DataFrame) -> DataFrame:
+    """What the families compare: rows with the same ``anchor`` belong in the same family."""
+    frequent = contested.groupBy("anchor").agg(F.sum("strings").alias("held")).where(F.col("held") > ANCHOR_STRINGS)
+    anchor = F.when(F.col("held").isNull(), F.col("anchor")).alias("anchor")
+    blocks = contested.join(F.broadcast(frequent), "anchor", "left").select("doc_id", F.struct(anchor, "start", "strings").alias("block"))
+    wanted = blocks.groupBy("doc_id").agg(F.collect_list("block").alias("wanted"))
+    return texts.join(wanted, "doc_id").mapInArrow(_block_texts, "anchor long, doc_id long, start int, bytes binary")
 
 
 def repeated_stretches(docs: DataFrame) -> DataFrame:
@@ -204,9 +230,7 @@ def repeated_stretches(docs: DataFrame) -> DataFrame:
     equal = shared.where("repeated").select("doc_id", "start", (F.col("start") + F.col("strings") + MATCH - 1).alias("end"))
     contested = shared.where("not repeated")
     families = max(12, (contested.agg(F.sum("strings")).first()[0] or 0) // FAMILY_STRINGS)
-    wanted = contested.groupBy("doc_id").agg(F.collect_list(F.struct("anchor", "start", "strings")).alias("wanted"))
-    blocks = texts.join(wanted, "doc_id").mapInArrow(_block_texts, "anchor long, doc_id long, start int, bytes binary")
-    dealt = blocks.repartition(families, "anchor").sortWithinPartitions("doc_id", "start")
+    dealt = contested_texts(texts, contested).repartition(families, "anchor").sortWithinPartitions("doc_id", "start")
     return equal.unionByName(dealt.select("doc_id", "start", "bytes").mapInArrow(_match_blocks, "doc_id long, start int, end int"))
 
 

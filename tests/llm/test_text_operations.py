@@ -85,6 +85,21 @@ def test_passages_that_occur_earlier_are_cut_out(docs, texts):
     assert got == expected
 
 
+def test_strings_around_a_common_phrase_are_dealt_to_many_families(spark, docs, monkeypatch):
+    phrase = made_up_text(4000, 30)[:60]
+    rows = [(i, made_up_text(4001 + i, 20) + phrase + made_up_text(5001 + i, 20)) for i in range(200)]
+    common = spark.createDataFrame(rows, "doc_id long, text string")
+    both = docs.select("doc_id", "text").union(common.selectExpr("doc_id + 1000", "text"))
+    expected = sorted(map(tuple, suffix_dedup.remove_repeats(both).collect()))
+    monkeypatch.setattr(suffix_dedup, "ANCHOR_STRINGS", 100)
+    contested = suffix_dedup.shared_blocks(suffix_dedup.document_blocks(common)).where("not repeated")
+    strings = F.greatest(F.length("bytes") - suffix_dedup.MATCH + 1, F.lit(1))
+    dealt = suffix_dedup.contested_texts(common, contested).groupBy("anchor").agg(F.sum(strings).alias("held"))
+    assert contested.groupBy("anchor").agg(F.sum("strings").alias("held")).agg(F.max("held")).first()[0] > 1000
+    assert dealt.agg(F.max("held")).first()[0] <= 200
+    assert sorted(map(tuple, suffix_dedup.remove_repeats(both).collect())) == expected
+
+
 def test_near_duplicates_equal_all_pairs(spark):
     # Chains, a crowd around one value, copies and values that only flipped ends connect.
     draw = random.Random(5)
