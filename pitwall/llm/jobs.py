@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pitwall.llm import conversations, decontamination, language_id, line_dedup, nearest, pieces, sharding, simhash, suffix_dedup, toxicity
+from pitwall.llm import conversations, decontamination, hard_negatives, language_id, license_scan, line_dedup, nearest, pieces, sharding, simhash, suffix_dedup, toxicity, turn_repair
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -84,5 +84,39 @@ def encoded_documents(spark: SparkSession, folder: str, model_file: str | None =
     return pieces.encode_and_decode(_table(spark, folder, "documents"), pieces.Vocabulary.load(model_file))
 
 
+def _labels(*places: Column) -> Column:
+    return F.array_join(F.array_sort(F.array_distinct(F.concat(*[place["label"] for place in places]))), ",")
+
+
 def _sha256(text: Column) -> Column:
     return F.sha2(text.cast("binary"), 256)
+
+
+def hard_negatives_of_vectors(vectors: DataFrame) -> DataFrame:
+    """Hard negatives for every hundredth vector and each of its five positives."""
+    return hard_negatives.mine(vectors, F.col("vec_id") % 100 == 0)
+
+
+def repaired_conversations(messages: DataFrame, conversations: DataFrame) -> DataFrame:
+    """Faults and cheapest repair of the messages of every conversation listed, digests for texts.
+
+    A conversation without messages has no faults, no edits and the digest of an empty text.
+    """
+    listed = conversations.select(F.col("conv_id").cast("long").alias("listed")).distinct()
+    found = turn_repair.summarise_repairs(turn_repair.repair_turns(messages))
+    numbers = [F.coalesce(name, F.lit(0)).cast("long").alias(name) for name in ("gaps", "blank", "duplicate", "truncated", "illegal", "cost")]
+    return listed.join(found, F.col("listed").eqNullSafe(F.col("conv_id")), "left").select(
+        F.col("listed").alias("conv_id"), *numbers, F.coalesce("audit", F.lit("")).alias("audit"), F.coalesce("repaired", _sha256(F.lit(""))).alias("repaired_sha256")
+    )
+
+
+def licensed_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Licence phrases and notices of every document."""
+    found = license_scan.scan_licenses(_table(spark, folder, "documents"))
+    starts = F.transform("phrases", lambda place: place["start"])
+    whole = F.filter("notices", lambda notice: notice["covered"] >= license_scan.COVERED)
+    share = F.greatest(F.array_max(F.transform("notices", lambda notice: notice["covered"])), F.when(F.size("phrases") > 0, 1.0))
+    return found.select(
+        "doc_id", "n_words", F.size("phrases").cast("long").alias("n_base"), F.array_min(starts).alias("first_word"), F.array_max(starts).alias("last_word"),
+        _labels(F.col("phrases")).alias("base_labels"), _labels(F.col("phrases"), whole).alias("labels"), F.coalesce(share, F.lit(0.0)).alias("score"),
+    )
