@@ -196,3 +196,95 @@ def test_rows_without_changes_are_read_without_a_shuffle(spark, scratch):
     assert spark.createDataFrame(found, state.schema).where("id < 10").count() == 18
     plan = state._jdf.queryExecution().executedPlan().toString()
     assert "LeftAnti, BuildRight" in plan and "SortMergeJoin" not in plan
+
+
+def plan(df) -> str:
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def scans(df) -> tuple[list[str], list[str]]:
+    """The scans of a plan that read stored rows, and those that read which were removed."""
+    found = [line for line in plan(df).splitlines() if "FileScan" in line]
+    return [line for line in found if "row_index" in line], [line for line in found if "row_index" not in line]
+
+
+def partition_filters(scan: str) -> str:
+    return scan.partition("PartitionFilters: ")[2].partition("PushedFilters")[0]
+
+
+def by_season(spark, scratch):
+    """Made-up results of five seasons, some of them twice."""
+    rows = spark.range(0, 200).selectExpr("id", "cast(2015 + id % 5 AS INT) AS season", "id % 20 AS position", "'x' AS note")
+    table = VersionedTable.create(spark, scratch, rows.schema, rows=rows.unionByName(rows.where("id < 30")), partition_by="season")
+    return table, sorted(map(tuple, rows.unionByName(rows.where("id < 30")).collect()))
+
+
+def test_conditions_and_columns_reach_the_stored_files(spark, scratch):
+    table, rows = by_season(spark, scratch)
+    table.delete((F.col("season") == 2016) & (F.col("position") == 1))
+    table.update(F.col("position") == 2, {"note": F.lit("y")})
+    state = table.current()
+    expected = sorted((i, s, p, "y" if p == 2 else n) for i, s, p, n in rows if not (s == 2016 and p == 1))
+    assert sorted(map(tuple, state.collect())) == expected
+    (scan,), removed = scans(state.where("season = 2017 AND position = 7").select("id"))
+    assert "= 2017" in partition_filters(scan) and "EqualTo(position,7)" in scan and "note" not in scan
+    assert len(removed) == 1
+
+
+def test_a_merge_reads_only_partitions_that_its_keys_can_touch(spark, scratch):
+    table, rows = by_season(spark, scratch)
+    source = spark.createDataFrame([(3, 2018, 99), (500, 2018, 98), (None, 2018, 97), (4, None, 96)], "id BIGINT, season INT, position BIGINT")
+    (scan,), _ = scans(table._matching(source, ["id", "season"]))
+    assert "= 2018" in partition_filters(scan)
+    every = {c: src(c) for c in ("id", "season", "position")}
+    commit = table.merge(source, ["id", "season"], on_update={"position": src("position")}, on_insert=every)
+    assert (commit.rows_inserted, commit.rows_updated) == (3, 2)
+    expected = [(i, s, 99 if (i, s) == (3, 2018) else p, n) for i, s, p, n in rows] + [(500, 2018, 98, None), (None, 2018, 97, None), (4, None, 96, None)]
+    assert sorted(map(tuple, table.current().collect()), key=repr) == sorted(expected, key=repr)
+
+
+def test_inserts_read_only_the_keys_of_stored_rows(spark, scratch):
+    table, rows = by_season(spark, scratch)
+    source = spark.createDataFrame([(1, 2016, 0, "new"), (900, 2016, 0, "new")], table.schema)
+    (scan,), _ = scans(table._matching(source, ["id"]).select("id"))
+    assert "position" not in scan and "note" not in scan
+    assert table.merge_insert_only(source, ["id"]).rows_inserted == 1
+    table.update(F.col("id") == 7, {"season": F.lit(2030), "note": F.lit("moved")})
+    table.delete(F.col("season") >= 2018)
+    table.restore_missing(0, ["id"])
+    state = table.current()
+    assert {r.id for r in state.collect()} == {*range(200), 900}
+    assert state.where("id = 7").count() == 2 and state.where("id = 7 AND season = 2017").count() == 2
+
+
+@pytest.mark.parametrize("retain_hours", [0, 2.5])
+def test_a_purge_that_breaks_off_loses_nothing_and_can_be_finished(spark, scratch, monkeypatch, retain_hours):
+    from pyspark.sql.readwriter import DataFrameWriter
+
+    day, write = dt.datetime(2021, 5, 1), DataFrameWriter.parquet
+    for step in range(1, 5):
+        table = VersionedTable.create(spark, f"{scratch}-{step}", "id INT", committed_at=day, rows=spark.createDataFrame([(0,), (0,)], "id INT"))
+        for i in range(1, 5):
+            table.insert(spark.createDataFrame([(i,), (i,)], "id INT"), committed_at=day + dt.timedelta(hours=i))
+        table.delete(F.col("id") == 2, committed_at=day + dt.timedelta(hours=5))
+        oldest = 5 if retain_hours == 0 else 3
+        expected = {v: sorted(r.id for r in table.as_of_version(v).collect()) for v in range(oldest, 6)}
+        calls = []
+
+        def failing(self, path, *args, **kwargs):
+            calls.append(path)
+            if len(calls) == step:
+                raise OSError("made up for the test: storage is away")
+            return write(self, path, *args, **kwargs)
+
+        monkeypatch.setattr(DataFrameWriter, "parquet", failing)
+        with pytest.raises(OSError):
+            table.purge(retain_hours)
+        monkeypatch.setattr(DataFrameWriter, "parquet", write)
+        table = VersionedTable(spark, f"{scratch}-{step}")
+        for _ in range(2):
+            assert {v: sorted(r.id for r in table.as_of_version(v).collect()) for v in expected} == expected
+            assert table.purge(retain_hours) == oldest
+        kept = spark.read.schema("id INT, _side STRING, _batch STRING").parquet(table.rows_path).where("id IS NOT NULL")
+        assert kept.select("_batch").distinct().count() == (1 if retain_hours == 0 else 2)
+        assert [e.event for e in table._log()].count("erased") == 1
