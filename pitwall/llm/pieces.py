@@ -17,7 +17,8 @@ import itertools
 import os
 import re
 from array import array
-from collections.abc import Iterator
+from collections import defaultdict
+from collections.abc import Callable, Iterator
 
 import ahocorasick
 import numpy as np
@@ -28,7 +29,9 @@ from pyspark.sql import functions as F
 
 BLANK = "▁"
 #: Words that a task remembers in each of two generations.
-KEPT_WORDS = 150_000
+KEPT_WORDS = 200_000
+#: Latin letters, which are looked for in one go.
+LATIN = "A-Za-zÀ-ÖØ-öø-ɏ"
 #: Pairs of neighbouring pieces that a task remembers.
 KEPT_PAIRS = 500_000
 NEVER = float("-inf")
@@ -63,6 +66,25 @@ class Vocabulary:
         return table
 
 
+class Words(dict):
+    """Ids of the words that were met lately, four bytes each. Words met again outlive the others."""
+
+    def __init__(self, encode: Callable[[str], list[int]]):
+        super().__init__()
+        self.encode, self.older = encode, {}
+
+    def __missing__(self, word: str) -> bytes:
+        known = self.older.get(word)
+        if known is None:
+            known = array("i", self.encode(word)).tobytes()
+        if len(word) <= 64:
+            if len(self) >= KEPT_WORDS:
+                self.older = dict(self)
+                self.clear()
+            self[word] = known
+        return known
+
+
 class Encoder:
     """Encodes texts with one vocabulary and remembers the words it has met."""
 
@@ -75,41 +97,39 @@ class Encoder:
         for piece in self.pieces:
             self.matcher.add_word(piece, piece)
         self.matcher.make_automaton()
-        #: For each pair of pieces, whether they may follow each other.
-        self.followers: dict[tuple[str, str], bool] = {}
+        #: For each piece, whether others may follow it; and how many pairs that are.
+        self.followers: dict[str, dict[str, bool]] = defaultdict(dict)
+        self.pairs = 0
         self.results: dict[str, list[str]] = {}
-        self.words: dict[str, array] = {}
-        self.older: dict[str, array] = {}
-        # Where no piece has a blank after another character, all paths meet before each word.
-        spans = any(re.search(f"[^{BLANK}]{BLANK}", piece) for piece in self.pieces)
-        self.word = re.compile("(?s).+" if spans else f"{BLANK}+[^{BLANK}]*|[^{BLANK}]+")
+        self.words = Words(self._word)
+        # Where no piece has a blank after another character, all paths meet before each word. Where
+        # none joins a Latin letter with anything else, they meet around runs of such letters too.
+        self.word = re.compile(
+            "(?s).+" if self._joins(f"[^{BLANK}]{BLANK}")
+            else f"{BLANK}+[^{BLANK}]*|[^{BLANK}]+" if self._joins(f"[{LATIN}][^{LATIN}]|[^{BLANK}{LATIN}][{LATIN}]")
+            else f"{BLANK}*[{LATIN}]+|{BLANK}*[^{BLANK}{LATIN}]+|{BLANK}+"
+        )
+
+    def _joins(self, pattern: str) -> bool:
+        """Whether any piece holds neighbours that match a pattern."""
+        return any(re.search(pattern, piece) for piece in self.pieces)
 
     def encode(self, text: str) -> array:
         """Ids of a whole text. A literal U+2581 is written in bytes, so that it comes back as such."""
-        ids = array("i")
-        if not text:
-            return ids
-        add = ids.extend
-        for i, part in enumerate((" " + text).split(BLANK)):
-            if i:
-                add(self._fallback(BLANK))
-            for word in self.word.findall(part.replace(" ", BLANK)):
-                add(self.words.get(word) or self._remembered(word))
-        return ids
+        return array("i", self.packed(text))
 
-    def _remembered(self, word: str) -> array:
-        """Ids of a word that was not met lately. Words met again outlive the others."""
-        known = self.older.get(word) or array("i", self._word(word))
-        if len(word) <= 64:
-            if len(self.words) >= KEPT_WORDS:
-                self.older, self.words = self.words, {}
-            self.words[word] = known
-        return known
+    def packed(self, text: str | None) -> bytes:
+        """The same ids, four bytes each."""
+        if not text:
+            return b""
+        known, words = self.words.__getitem__, self.word.findall
+        literal = array("i", self._fallback(BLANK)).tobytes() if BLANK in text else b""
+        return literal.join([b"".join(map(known, words(part.replace(" ", BLANK)))) for part in (" " + text).split(BLANK)])
 
     def _word(self, word: str) -> list[int]:
         """Ids of a word; letters that no piece has stand alone."""
         if self.letters.issuperset(word):
-            return list(self.search(word))
+            return [i for final in self._final_ids(word) for i in final]
         ids: list[int] = []
         for known, run in itertools.groupby(word, self.letters.__contains__):
             ids += self.search("".join(run)) if known else [i for letter in run for i in self._fallback(letter)]
@@ -117,6 +137,9 @@ class Encoder:
 
     def search(self, text: str) -> Iterator[int]:
         """Ids of a text of known letters, blanks for spaces, each given out once it is final."""
+        return itertools.chain.from_iterable(self._final_ids(text))
+
+    def _final_ids(self, text: str) -> Iterator[list[int]]:
         # For each boundary in the window, the piece that ends there on its best path.
         window, totals, origin, check = {0: ""}, {0: 0.0}, 0, 4 * self.longest
         merges, followers = self.merges, self.followers
@@ -126,11 +149,13 @@ class Encoder:
                 if end in window:  # only one path to a boundary is valid
                     continue
                 before = window[end - len(piece)]
-                stays = followers.get((before, piece))
+                stays = followers[before].get(piece)
                 if stays is None:
-                    if len(followers) >= KEPT_PAIRS:
+                    if self.pairs >= KEPT_PAIRS:
                         followers.clear()
-                    stays = followers[before, piece] = self._stays(before, piece)
+                        self.pairs = 0
+                    self.pairs += 1
+                    stays = followers[before][piece] = self._stays(before, piece)
                 if not stays:
                     continue
                 window[end] = piece
@@ -140,11 +165,11 @@ class Encoder:
                     window[end], totals[end] = piece, total
             if end > check:
                 meeting = self._meeting(window, end)
-                yield from self._path(window, meeting, origin)
+                yield self._path(window, meeting, origin)
                 origin, check = meeting, end + 4 * self.longest
                 window = {at: known for at, known in window.items() if at >= meeting}
                 totals = {at: total for at, total in totals.items() if at >= meeting}
-        yield from self._path(window, len(text), origin)
+        yield self._path(window, len(text), origin)
 
     def _meeting(self, window: dict[int, str], end: int) -> int:
         """The last boundary that lies on the paths to all boundaries a new piece may start from."""
@@ -213,11 +238,9 @@ class Decoder:
 
 def _encoded(encoder: Encoder, texts: pa.Array) -> pa.ListArray:
     """Ids of a batch of texts; null for a null text."""
-    found, ends = array("i"), [0]
-    for text in texts:
-        found.extend(encoder.encode(text.as_py()))
-        ends.append(len(found))
-    return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(found, dtype=np.int32)), mask=texts.is_null())
+    found = [encoder.packed(text) for text in texts.to_pylist()]
+    ends = np.cumsum([0, *map(len, found)]) // 4
+    return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(found), dtype=np.int32)), mask=texts.is_null())
 
 
 def _decoded(decoder: Decoder, ids: pa.ListArray) -> pa.Array:
