@@ -65,9 +65,10 @@ def best_paths(messages: DataFrame) -> DataFrame:
 
     ``messages`` has ``tree_id``, ``id`` (unique in its tree), ``parent`` and ``score``. The best
     leaf is the one whose path has the highest mean score, then the longest path, then the
-    smallest ``id``. A message whose parent is null or missing is a root, and a tree with several
+    smallest ``id``. Messages without a ``tree_id`` are one tree. A message whose parent is null or missing is a root, and a tree with several
     roots still yields one path. Null scores count 0.
     """
+    messages = messages.withColumn("tree_id", F.struct("tree_id"))  # so that null meets null in joins
     steps, reached = _ancestors(messages.select("tree_id", "id", "parent", "score"))
     answered = messages.select("tree_id", F.col("parent").alias("id")).where("id is not null").distinct()
     leaves = reached.join(answered, ["tree_id", "id"], "left_anti")
@@ -75,7 +76,7 @@ def best_paths(messages: DataFrame) -> DataFrame:
     path = leaves.groupBy("tree_id").agg(F.max(rank).alias("best")).select("tree_id", (-F.col("best.first")).alias("id"))
     for step in steps:
         path = materialize(path.unionByName(path.join(step, ["tree_id", "id"]).select("tree_id", F.col("back").alias("id"))))
-    return path.join(reached, ["tree_id", "id"]).select("tree_id", "id", "depth")
+    return path.join(reached, ["tree_id", "id"]).select("tree_id.tree_id", "id", "depth")
 
 
 def format_conversations(messages: DataFrame, trained_role: str = "assistant") -> DataFrame:
@@ -83,11 +84,11 @@ def format_conversations(messages: DataFrame, trained_role: str = "assistant") -
 
     ``messages`` has the columns of ``best_paths`` and ``role`` and ``text``. Returns ``tree_id``,
     ``formatted`` and ``loss_spans``, the places (``start`` from 0, ``length``, in characters) of
-    the texts whose role is ``trained_role``. Null roles and texts count as empty ones. Other
+    the texts whose role is ``trained_role``. Messages without a ``tree_id`` are one tree. Null roles and texts count as empty ones. Other
     columns are not read.
     """
-    said = messages.select("tree_id", "id", F.coalesce("role", F.lit("")).alias("role"), escape(F.coalesce("text", F.lit(""))).alias("text"))
-    turns = best_paths(messages).join(said, ["tree_id", "id"])
+    said = messages.select(F.struct("tree_id").alias("tree"), "id", F.coalesce("role", F.lit("")).alias("role"), escape(F.coalesce("text", F.lit(""))).alias("text"))
+    turns = best_paths(messages).withColumn("tree", F.struct("tree_id")).join(said, ["tree", "id"])
     head = F.concat(F.lit(OPEN), escape(F.col("role")), F.lit(MIDDLE))
     written = turns.select("tree_id", "depth", (F.col("role") == trained_role).alias("trained"), F.length(head).alias("head"), F.length("text").alias("body"), F.concat(head, "text", F.lit(CLOSE)).alias("turn"))
     until = F.sum(F.length("turn").cast("long")).over(Window.partitionBy("tree_id").orderBy("depth"))

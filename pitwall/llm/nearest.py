@@ -22,6 +22,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from pitwall.llm.rows import one_row_each
+
 PROJECTIONS = 64
 #: Share of the projections whose window must hold a vector before it is verified.
 COLLISIONS = 0.55
@@ -96,12 +98,13 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20) -> DataFrame:
     ``vec_id``. A query's own row is no candidate; other rows with equal vectors are. Vectors
     that are null, empty, zero or hold null or non-finite components take no part, and only
     vectors with the same number of components are compared. Fewer candidates than ``k`` are
-    all returned. Every shard of the vectors meets every block of queries.
+    all returned. Of usable rows that repeat a ``vec_id`` the one with the smallest vector counts.
+    Every shard of the vectors meets every block of queries.
     """
-    data, asked = (
+    data, asked = (one_row_each(df, "vec_id") for df in (
         df.where(usable(F.col("embedding"))).select(F.col("vec_id").cast("long").alias("vec_id"), F.col("embedding").cast("array<double>").alias("embedding"))
         for df in (vectors, queries)
-    )
+    ))
     shards, blocks = max(1, math.ceil(data.count() / SHARD_ROWS)), max(1, math.ceil(asked.count() / BLOCK_QUERIES))
 
     def dealt(df: DataFrame, own: str, count: int, other: str, others: int) -> DataFrame:

@@ -26,6 +26,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pitwall.llm.rows import one_row_each
 from pitwall.session import materialize
 
 MATCH = 100
@@ -222,10 +223,10 @@ def contested_texts(texts: DataFrame, contested: DataFrame) -> DataFrame:
 def repeated_stretches(docs: DataFrame) -> DataFrame:
     """``doc_id``, ``start`` and ``end`` (bytes) of text covered by strings that occur earlier.
 
-    Stretches may overlap. Earlier means in a document with a smaller ``doc_id``, or further up
+    ``docs`` has ``doc_id`` (whole numbers, none twice) and ``text``. Stretches may overlap. Earlier means in a document with a smaller ``doc_id``, or further up
     in the same one.
     """
-    texts = docs.where("doc_id is not null").select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
+    texts = docs.where("doc_id is not null").select("doc_id", "text")
     shared = materialize(shared_blocks(document_blocks(texts)))
     equal = shared.where("repeated").select("doc_id", "start", (F.col("start") + F.col("strings") + MATCH - 1).alias("end"))
     contested = shared.where("not repeated")
@@ -259,11 +260,11 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     """Every document without the bytes of 100-byte strings that occur earlier in the corpus.
 
     Returns ``doc_id``, ``n_bytes`` (of the UTF-8 text), ``n_removed``, ``spans`` (the maximal
-    removed stretches) and ``kept`` (the remaining bytes, joined). Null texts count as empty. Rows
-    repeated under one ``doc_id`` are one document and do not repeat each other; rows without a
-    ``doc_id`` stay whole. Other columns are not read.
+    removed stretches) and ``kept`` (the remaining bytes, joined). Null texts count as empty. Of
+    rows that repeat a ``doc_id`` the one with the smallest text counts; rows without a ``doc_id``
+    stay whole. Other columns are not read.
     """
-    stretches = repeated_stretches(docs).groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("stretches"))
-    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
+    texts = one_row_each(docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text")), "doc_id")
+    stretches = repeated_stretches(texts).groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("stretches"))
     schema = "doc_id long, n_bytes long, n_removed long, spans array<struct<start: int, end: int>>, kept binary"
     return texts.join(stretches, "doc_id", "left").select("doc_id", "text", "stretches").mapInArrow(_cut_out, schema)

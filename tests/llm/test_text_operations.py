@@ -219,3 +219,10 @@ def test_labels_are_joined_to_texts_without_shuffling_texts(spark):
     assert toxicity.labelled_texts(docs, labels.limit(0)).count() == 0
     many = spark.range(10_000).selectExpr("id AS doc_id", "'x' AS text", "0 AS toxic")
     assert 800 < toxicity.labelled_texts(many, many, max_rows=1_000).count() < 1_200
+
+
+def test_a_repeated_row_does_not_repeat_its_own_text(spark):
+    phrase, own = made_up_text(8000, 40)[:127], made_up_text(8001, 30)
+    rows = [(1, own + phrase), (1, own + phrase), (1, "z"), (2, phrase + made_up_text(8002, 30)), (None, phrase), (None, phrase)]
+    got = [tuple(row) for row in suffix_dedup.remove_repeats(spark.createDataFrame(rows, "doc_id long, text string")).select("doc_id", "n_removed").collect()]
+    assert sorted(got, key=repr) == [(1, 0), (2, len(phrase.encode())), (None, 0), (None, 0)]

@@ -110,3 +110,17 @@ def test_texts_come_back_whole(spark, vocabulary):
     assert back == dict(enumerate(texts))
     in_steps = pieces.decode_documents(pieces.encode_documents(docs, vocabulary), vocabulary)
     assert pieces.encode_and_decode(docs, vocabulary).orderBy("doc_id").collect() == in_steps.orderBy("doc_id").collect()
+
+
+def test_repeated_vectors_count_once(spark):
+    rows = [(i, [float(i), 1.0]) for i in range(30)] * 2 + [(3, [0.5, 0.5])]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    got = nearest.nearest(table, table.where("vec_id % 10 = 0"), k=20).groupBy("query_id").agg(F.count("*").alias("n"), F.count_distinct("vec_id").alias("vectors")).collect()
+    assert sorted(map(tuple, got)) == [(0, 20, 20), (10, 20, 20), (20, 20, 20)]
+
+
+def test_messages_without_a_conversation_are_one(spark):
+    rows = [(None, 0, "user", "Who?"), (None, 1, "assistant", "Nobody."), (1, 0, "user", "Me.")]
+    chains = conversations.reply_chains(spark.createDataFrame(rows, "conv_id long, turn long, role string, text string"))
+    got = {row.tree_id: [tuple(turn) for turn in row.turns] for row in conversations.format_conversations(chains).select("tree_id", conversations.read_turns(F.col("formatted")).alias("turns")).collect()}
+    assert got == {None: [("user", "Who?"), ("assistant", "Nobody.")], 1: [("user", "Me.")]}
