@@ -3,22 +3,30 @@
 Each stage takes the documents that the stage before it kept and returns them with its own
 decisions applied, with the same columns; the last one returns token ids. ``run`` writes every
 stage's result as Parquet in the session's shared folder and reads it back, so a lost executor
-repeats one stage at most.
+repeats one stage at most. Rows without a ``doc_id`` are kept by every stage that goes by ids. Of
+rows that repeat a ``doc_id`` one stays.
 """
 
 from __future__ import annotations
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitwall.llm import decontamination, language_id, line_dedup, pieces, simhash
+from pitwall.llm.rows import one_row_each
 from pitwall.session import scratch_path
 
 
-def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents in which no language can be recognised: null texts and texts without letters."""
+def known_language(spark: SparkSession, docs: DataFrame, folder: str, languages: Collection[str] = ()) -> DataFrame:
+    """Drop documents in which no language can be recognised: null texts and texts without letters.
+
+    If ``languages`` are given, documents in any other language go too.
+    """
     found = language_id.identify(docs, language_id.learn_profiles(docs))
-    rejected = found.where(F.col("lang_pred") == language_id.UNDETERMINED).select("doc_id")
+    unwanted = ~F.col("lang_pred").isin(*languages) if languages else F.col("lang_pred") == language_id.UNDETERMINED
+    rejected = found.where(unwanted).select("doc_id")
     return docs.join(rejected, "doc_id", "left_anti").select(docs.columns)
 
 
@@ -28,9 +36,9 @@ def unique_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the first document of each group of near duplicates."""
-    first = simhash.near_duplicates(docs).where("doc_id = component_id").select("doc_id")
-    return docs.join(first, "doc_id", "left_semi").select(docs.columns)
+    """Keep the first document of each group of near duplicates, once if its row is repeated."""
+    later = simhash.near_duplicates(docs).where("doc_id != component_id").select("doc_id")
+    return one_row_each(docs.join(later, "doc_id", "left_anti").select(docs.columns), "doc_id")
 
 
 def no_benchmark_text(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
