@@ -231,9 +231,12 @@ def rebuild(lake: Lake, run_at: dt.datetime | None = None) -> None:
     stored = lake.read("race_results")
     lake.replace("driver_standings", driver_standings(stored))
     lake.replace("constructor_standings", constructor_standings(stored))
-    # As in the refresh, the latest delivery of a driver's top-ten finish in a race counts.
+    # As in the refresh, the latest top-ten finish of a driver in a race counts that has a known team and race.
+    known = lake.read("results").filter("position <= 10 and driver_id is not null")
+    for table, key in (("drivers", "driver_id"), ("constructors", "constructor_id"), ("races", "race_id")):
+        known = known.join(lake.read(table).select(key), key, "left_semi")
     finishes = first_by_order(
-        lake.read("results").filter("position <= 10 and driver_id is not null"), ["driver_id", "race_id"], [F.datediff(F.lit("2000-01-01"), F.to_date("file_date")), F.col("result_id")]
+        known, ["driver_id", "race_id"], [F.datediff(F.lit("2000-01-01"), F.to_date("file_date")), F.col("result_id")]
     )
     scored = scored_rows(finishes, lake.read("drivers"), lake.read("constructors"), lake.read("races"))
     scored = scored.withColumns({

@@ -3,7 +3,8 @@
 New result files are picked up as they land. Each micro-batch may hold one or more whole
 deliveries; they are applied in ``file_date`` order exactly as the batch job applies
 them (one row per race and driver, then an upsert on (result_id, race_id)). A delivery
-whose files land in several micro-batches is applied part by part.
+whose files land in several micro-batches is applied part by part, and one seen again
+changes nothing: rows that are stored as they are delivered stay untouched.
 
 Progress is durable twice over: the streaming checkpoint records which files were read,
 and a delivery ledger next to the lake records which deliveries were applied. After a
@@ -42,6 +43,14 @@ def applied_deliveries(lake: Lake) -> set[str]:
     return {r.file_date for r in _ledger(lake)}
 
 
+def _not_stored(lake: Lake, rows: DataFrame, file_date: str) -> DataFrame:
+    """Rows of a delivery that are not in the table yet, or differ from what it stated before."""
+    keys, stamps = ["result_id", "race_id"], ["data_source", "ingestion_date"]
+    values = [name for name in rows.columns if name not in (*keys, *stamps)]
+    stored = lake.read("results").filter(F.col("file_date") == F.lit(file_date)).select(*keys, F.struct(*values).alias("stored"))
+    return rows.withColumn("stored", F.struct(*values)).join(stored, [*keys, "stored"], "left_anti").select(*rows.columns)
+
+
 def apply_batch(lake: Lake, batch: DataFrame, batch_id: int, data_source: str = "") -> list[str]:
     """Apply the whole deliveries of one micro-batch in date order; returns those applied.
 
@@ -64,9 +73,11 @@ def apply_batch(lake: Lake, batch: DataFrame, batch_id: int, data_source: str =
                 # A late part of an earlier delivery: what later ones have corrected since stays.
                 newer = lake.read("results").filter(F.col("file_date") > F.lit(file_date)).select("result_id", "race_id")
                 rows = rows.join(newer, ["result_id", "race_id"], "left_anti").select(*rows.columns)
-            lake.upsert("results", ingest.shape("results", ingest.dedupe_results(rows), data_source, file_date, run_at))
-            ledger = lake.spark.createDataFrame([(file_date, batch_id, run_at)], LEDGER_SCHEMA)
-            ledger.write.mode("append").parquet(ledger_path(lake))
+            shaped = ingest.shape("results", ingest.dedupe_results(rows), data_source, file_date, run_at)
+            if any(r.file_date == file_date for r in ledger):
+                shaped = _not_stored(lake, shaped, file_date)
+            lake.upsert("results", shaped)
+            lake.spark.createDataFrame([(file_date, batch_id, run_at)], LEDGER_SCHEMA).write.mode("append").parquet(ledger_path(lake))
             applied.append(file_date)
         return applied
     finally:

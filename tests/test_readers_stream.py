@@ -84,6 +84,7 @@ def test_stream_applies_each_delivery_once_across_restarts(spark):
     spark.createDataFrame(first, schema).coalesce(1).write.parquet(f"{landing}/d1")
     results_stream.run_until_caught_up(spark, lake, landing, checkpoint)
     assert sorted((r.result_id, r.position) for r in lake.read("results").collect()) == [(1, 1), (3, 2)]
+    before = sorted(map(tuple, lake.read("results").where("result_id = 1").collect()))
     # Restart with the same checkpoint: a new delivery and a repeated one arrive.
     second = _results([(3, 10, 2, 1, "2021-03-28"), (4, 11, 1, 5, "2021-03-28")])
     spark.createDataFrame(second, schema).coalesce(1).write.parquet(f"{landing}/d2")
@@ -92,3 +93,9 @@ def test_stream_applies_each_delivery_once_across_restarts(spark):
     got = sorted((r.result_id, r.position, r.file_date) for r in lake.read("results").collect())
     assert got == [(1, 1, "2021-03-21"), (3, 1, "2021-03-28"), (4, 5, "2021-03-28")]
     assert results_stream.applied_deliveries(lake) == {"2021-03-21", "2021-03-28"}
+    # The latest delivery arrives once more: no column changes, load times included.
+    state = sorted(map(tuple, lake.read("results").collect()))
+    spark.createDataFrame(second, schema).coalesce(1).write.parquet(f"{landing}/d2-again")
+    results_stream.run_until_caught_up(spark, lake, landing, checkpoint)
+    assert sorted(map(tuple, lake.read("results").collect())) == state
+    assert [row for row in state if row[0] == 1] == before
