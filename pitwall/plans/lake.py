@@ -48,6 +48,7 @@ LAYOUTS = {
     "lap_times": Layout("processed", RACE_BUCKET, ("race_id", "driver_id", "lap")),
     "qualifying": Layout("processed", RACE_BUCKET, ("qualify_id", "race_id")),
     "unmatched_results": Layout("processed"),
+    "race_order": Layout("presentation", RACE_BUCKET, ("race_id", "driver_id")),
     "race_results": Layout("presentation", "race_year", ("race_id", "driver_name"), partition_from_key=False),
     "driver_standings": Layout("presentation", "race_year", ("race_year", "driver_name", "driver_nationality")),
     "constructor_standings": Layout("presentation", "race_year", ("race_year", "team")),
@@ -76,6 +77,7 @@ TABLE_COLUMNS = {
         "result_id", "race_id", "driver_id", "constructor_id", "file_date", "race_missing", "circuit_missing",
         "driver_missing", "team_missing",
     ],
+    "race_order": ["race_id", "driver_id", "lap", "running_position", "milliseconds"],
     "race_results": [
         "race_id", "race_year", "race_name", "race_date", "circuit_location", "driver_name", "driver_number",
         "driver_nationality", "team", "grid", "fastest_lap", "race_time", "points", "position", "file_date",
@@ -153,6 +155,14 @@ class Lake:
         """Rows of the given seasons only; the filter prunes ``race_year`` partitions."""
         return self.read(table).filter(F.col("race_year").isin(list(seasons)))
 
+    def read_touched(self, table: str, source: DataFrame) -> DataFrame:
+        """Stored rows of the partitions that rows of ``source`` belong to."""
+        layout = LAYOUTS[table]
+        touched = tables.partition_values(self.laid_out(table, source), layout.partition)
+        name = self.name(table)
+        self.spark.catalog.refreshTable(name)
+        return self.spark.table(name).filter(tables._in_values(F.col(layout.partition), touched)).select(*TABLE_COLUMNS[table])
+
     def count(self, table: str) -> int:
         return self.read(table).count() if self.exists(table) else 0
 

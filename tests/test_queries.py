@@ -6,9 +6,10 @@ import duckdb
 import pytest
 from pyspark.sql import functions as F
 
-from pitwall.plans import explore, jobs, presentation, reports
+from pitwall.plans import changes, explore, jobs, presentation, race_charts, reports
 from pitwall.plans.lake import Lake
 from pitwall.sources.readers import ParquetArchive
+from pitwall.streaming import race_order
 
 FEEDS = ["circuits", "races", "constructors", "drivers", "results", "pit_stops", "lap_times", "qualifying"]
 
@@ -54,6 +55,11 @@ CASES = {
     "write_path": (jobs.write_path, jobs.WRITE_PATH_SQL),
     "lap_time_profile": (jobs.lap_time_profile, explore.LAP_TIME_PROFILE_SQL),
     "pit_stop_summary": (jobs.pit_stop_summary, explore.PIT_STOP_SUMMARY_SQL),
+    "title_race": (race_charts.title_race, race_charts.TITLE_RACE_SQL),
+    "race_gaps": (race_charts.race_gaps, race_charts.RACE_GAPS_SQL),
+    "lap_records": (race_charts.lap_records, race_charts.LAP_RECORDS_SQL),
+    "standings_changes": (changes.standings_changes, changes.STANDINGS_CHANGES_SQL),
+    "live_race_order": (race_order.live_race_order, race_order.LIVE_RACE_ORDER_SQL),
     "delivery_end_to_end": (jobs.delivery_end_to_end, reports.RANKED_DRIVERS_SQL),
 }
 
