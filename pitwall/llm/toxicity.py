@@ -3,7 +3,7 @@
 A lexicon of words and word beginnings is learned from labelled texts. The features are how
 densely a text uses it, how often that happens near a second-person pronoun, and rates of
 capitals, punctuation and obfuscated spellings. Trees turn the features into a raw score, and
-an isotonic regression on texts that the trees have not seen turns that into a probability.
+an isotonic regression on scores of trees that have not seen a text turns that into a probability.
 """
 
 from __future__ import annotations
@@ -12,6 +12,7 @@ import math
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -21,6 +22,7 @@ from pyspark.ml.regression import IsotonicRegression, IsotonicRegressionModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pitwall.llm.rows import one_row_each
 from pitwall.session import materialize
 
 #: Pronouns of address in English, German, French and Spanish.
@@ -35,6 +37,8 @@ FEATURES = ("words", "hits", "density", "weight", "strongest", "near_you", "you"
 KEPT_WORDS = 300_000
 #: Labelled texts that a model is fitted on, at most and about.
 MAX_ROWS = 40_000
+#: Parts of the labelled texts, of which each is scored by what the others taught.
+PARTS = 3
 
 
 def learn_lexicon(labelled: DataFrame, entries: int = 2_000) -> dict[str, float]:
@@ -122,14 +126,13 @@ class ToxicityModel:
     def score(self, docs: DataFrame) -> DataFrame:
         """``doc_id`` and ``score``, the probability that a text is toxic, of every row.
 
-        Null and empty texts are scored on features of zero. Other columns are not read.
+        Null and empty texts are scored on features of zero, repeated rows alike. Other columns are
+        not read.
         """
         features = text_features(docs, self.lexicon)
         if self.trees is None:
             return features.select("doc_id", F.lit(self.prior).alias("score"))
         raw = _raw_scores(features, self.trees)
-        if self.calibration is None:
-            return raw.select("doc_id", F.col("raw").alias("score"))
         return self.calibration.transform(raw).select("doc_id", F.least(F.greatest("prediction", F.lit(0.0)), F.lit(1.0)).alias("score"))
 
 
@@ -159,23 +162,31 @@ def learn(labelled: DataFrame, max_rows: int = MAX_ROWS) -> ToxicityModel:
     """Fit a model on ``doc_id``, ``text`` and ``toxic`` (0 or 1).
 
     About ``max_rows`` rows at most take part, chosen by a hash of their ids; rows without a label
-    or text are left out. Half of them teach the lexicon, the others the trees and, in a part
-    of their own, the calibration.
+    or text are left out, and of rows that repeat a ``doc_id`` one counts. Every text teaches the
+    lexicon, the trees and the calibration: the rows are parted, and each part gets its features
+    from a lexicon, and its raw scores from trees, that were learned from the others. If all
+    labels of the others are alike, there is nothing to learn, and every text gets the share of
+    toxic ones.
     """
     rows = labelled.where("text is not null and toxic in (0, 1) and doc_id is not null").select("doc_id", "text", F.col("toxic").cast("double").alias("toxic"))
-    sizes = rows.agg(F.count("*"), F.sum("toxic")).first()
-    count, toxic = sizes[0], int(sizes[1] or 0)
-    prior = toxic / count if count else 0.0
-    chosen = rows.where(_drawn(count, max_rows)).withColumn("fold", F.pmod(F.xxhash64("doc_id"), F.lit(6)))
-    lexicon = learn_lexicon(chosen.where("fold < 3"))
-    seen = chosen.where("fold >= 3")
-    examples = materialize(text_features(seen, lexicon).join(seen.select("doc_id", "toxic", "fold"), "doc_id"))
-    held = {row.fold < 5: (row.bad, row.clean) for row in examples.groupBy((F.col("fold") < 5).alias("early")).agg(F.sum("toxic").alias("bad"), F.sum(1 - F.col("toxic")).alias("clean"), F.min("fold").alias("fold")).collect()}
-    if not all(held.get(True, (0, 0))):
-        return ToxicityModel(lexicon, None, None, prior)
+    count = rows.count()
+    part = F.pmod(F.xxhash64("doc_id"), F.lit(PARTS)).alias("part")
+    chosen = materialize(one_row_each(rows.where(_drawn(count, max_rows)), "doc_id").select("*", part))
+    held = {row.part: (row.bad, row.n - row.bad) for row in chosen.groupBy("part").agg(F.sum("toxic").alias("bad"), F.count("*").alias("n")).collect()}
+    bad, clean = (sum(sizes[i] for sizes in held.values()) for i in (0, 1))
+    if any(bad == sizes[0] or clean == sizes[1] for sizes in [(0, 0), *held.values()]):
+        return ToxicityModel({}, None, None, bad / (bad + clean) if held else 0.0)
+
+    def measured(i: int) -> DataFrame:
+        own = chosen.where(F.col("part") == i)
+        return text_features(own, learn_lexicon(chosen.where(F.col("part") != i))).join(own.select("doc_id", "toxic", "part"), "doc_id")
+
+    examples = materialize(reduce(DataFrame.unionByName, map(measured, held)))
     booster = GBTClassifier(featuresCol="vector", labelCol="toxic", maxIter=20, maxDepth=4, stepSize=0.2, minInstancesPerNode=5, seed=7)
-    trees = booster.fit(examples.where("fold < 5").withColumn("vector", array_to_vector("features")))
-    calibration = None
-    if min(held.get(False, (0, 0))) >= 20:
-        calibration = IsotonicRegression(featuresCol="raw", labelCol="toxic").fit(_raw_scores(examples.where("fold = 5"), trees))
-    return ToxicityModel(lexicon, trees, calibration, prior)
+
+    def fit(some: DataFrame) -> GBTClassificationModel:
+        return booster.fit(some.withColumn("vector", array_to_vector("features")))
+
+    unseen = [_raw_scores(examples.where(F.col("part") == i), fit(examples.where(F.col("part") != i))) for i in held]
+    calibration = IsotonicRegression(featuresCol="raw", labelCol="toxic").fit(reduce(DataFrame.unionByName, unseen))
+    return ToxicityModel(learn_lexicon(chosen), fit(examples), calibration, bad / (bad + clean))

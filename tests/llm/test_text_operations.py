@@ -226,3 +226,15 @@ def test_a_repeated_row_does_not_repeat_its_own_text(spark):
     rows = [(1, own + phrase), (1, own + phrase), (1, "z"), (2, phrase + made_up_text(8002, 30)), (None, phrase), (None, phrase)]
     got = [tuple(row) for row in suffix_dedup.remove_repeats(spark.createDataFrame(rows, "doc_id long, text string")).select("doc_id", "n_removed").collect()]
     assert sorted(got, key=repr) == [(1, 0), (2, len(phrase.encode())), (None, 0), (None, 0)]
+
+
+def test_few_labels_are_enough_to_find_toxic_texts(spark):
+    # Made-up insults; a seventh of 200 texts holds one, often with a letter exchanged.
+    insults = ["grumblewort", "grumblew0rt", "snivelpot", "sn1velpot"]
+    rows = [(i, made_up_text(i, 30) + (f" you {insults[i // 7 % 4]}! " if i % 7 == 0 else " ") + made_up_text(i + 9999, 20), int(i % 7 == 0)) for i in range(400)]
+    docs = spark.createDataFrame(rows + rows[:20], "doc_id long, text string, toxic int")
+    model = toxicity.learn(docs.where("doc_id < 200"))
+    got = {row.doc_id: row.score >= 0.7 for row in model.score(docs.where("doc_id >= 200")).collect()}
+    found = [got[i] for i, _, toxic in rows[200:] if toxic]
+    assert sum(found) >= 0.8 * len(found) and sum(got.values()) - sum(found) <= 2
+    assert {row.score for row in toxicity.learn(docs.where("toxic = 0")).score(docs).collect()} == {0.0}
