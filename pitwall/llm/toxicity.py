@@ -41,20 +41,31 @@ MAX_ROWS = 40_000
 PARTS = 3
 
 
-def learn_lexicon(labelled: DataFrame, entries: int = 2_000) -> dict[str, float]:
-    """Words and word beginnings (written ``lowe*``) typical of toxic texts, with their log odds.
+def count_entries(labelled: DataFrame) -> DataFrame:
+    """Words and word beginnings (written ``lowe*``) of toxic texts: in how many texts of each part they occur.
 
-    ``labelled`` has ``text`` and ``toxic``. An entry must occur in enough toxic texts not to be
-    an accident; at most ``entries`` are kept, the most telling first.
+    ``labelled`` has ``text``, ``toxic`` and ``part``. Column ``bad`` has a count for each part of
+    the toxic texts, ``held`` one of all texts. Entries of fewer than three toxic texts are left out.
     """
     words = F.array_distinct(F.transform(F.split(F.lower("text"), r"\s+"), lambda w: F.btrim(w, F.lit(PUNCTUATION))))
     stems = [F.transform(F.filter(words, lambda w, n=n: F.length(w) > n), lambda w, n=n: F.concat(F.substr(w, F.lit(1), F.lit(n)), F.lit("*"))) for n in STEMS]
-    seen = labelled.where("text is not null").select("toxic", F.explode(F.array_distinct(F.concat(words, *stems))).alias("entry"))
-    sizes = labelled.where("text is not null").agg(F.sum("toxic"), F.count("*")).first()
-    toxic, clean = sizes[0] or 0, sizes[1] - (sizes[0] or 0)
+    seen = labelled.select("toxic", "part", F.explode(F.array_distinct(F.concat(words, *stems))).alias("entry")).where("length(entry) > 2")
+    bad = [F.count_if((F.col("part") == i) & (F.col("toxic") == 1)).alias(f"bad_{i}") for i in range(PARTS)]
+    held = [F.count_if(F.col("part") == i).alias(f"held_{i}") for i in range(PARTS)]
+    counted = seen.groupBy("entry").agg(*bad, *held)
+    return counted.select("entry", *[F.array(*[f"{name}_{i}" for i in range(PARTS)]).alias(name) for name in ("bad", "held")]).where("aggregate(bad, 0L, (a, b) -> a + b) >= 3")
+
+
+def choose_lexicon(counted: DataFrame, sizes: dict[int, tuple[float, float]], entries: int = 2_000) -> dict[str, float]:
+    """Entries typical of the toxic texts of some parts, with their log odds.
+
+    ``sizes`` has the numbers of toxic and other texts of those parts. An entry must occur in enough
+    toxic texts not to be an accident; at most ``entries`` are kept, the most telling first.
+    """
+    toxic, clean = (sum(size[i] for size in sizes.values()) for i in (0, 1))
+    bad, held = (reduce(Column.__add__, [F.col(name)[i] for i in sizes]) for name in ("bad", "held"))
     odds = F.log((F.col("bad") + 0.5) / (toxic + 1.0)) - F.log((F.col("held") - F.col("bad") + 0.5) / (clean + 1.0))
-    counted = seen.where("length(entry) > 2").groupBy("entry").agg(F.sum("toxic").alias("bad"), F.count("*").alias("held"))
-    telling = counted.where(F.col("bad") >= max(3, 0.01 * toxic)).withColumn("odds", odds).where("odds > 2.5")
+    telling = counted.select("entry", bad.alias("bad"), held.alias("held")).where(F.col("bad") >= max(3, 0.01 * toxic)).withColumn("odds", odds).where("odds > 2.5")
     return {row.entry: row.odds for row in telling.orderBy(F.desc(F.col("odds") * F.sqrt("bad")), "entry").limit(entries).collect()}
 
 
@@ -177,9 +188,11 @@ def learn(labelled: DataFrame, max_rows: int = MAX_ROWS) -> ToxicityModel:
     if any(bad == sizes[0] or clean == sizes[1] for sizes in [(0, 0), *held.values()]):
         return ToxicityModel({}, None, None, bad / (bad + clean) if held else 0.0)
 
+    counted = materialize(count_entries(chosen))
+
     def measured(i: int) -> DataFrame:
         own = chosen.where(F.col("part") == i)
-        return text_features(own, learn_lexicon(chosen.where(F.col("part") != i))).join(own.select("doc_id", "toxic", "part"), "doc_id")
+        return text_features(own, choose_lexicon(counted, {j: size for j, size in held.items() if j != i})).join(own.select("doc_id", "toxic", "part"), "doc_id")
 
     examples = materialize(reduce(DataFrame.unionByName, map(measured, held)))
     booster = GBTClassifier(featuresCol="vector", labelCol="toxic", maxIter=20, maxDepth=4, stepSize=0.2, minInstancesPerNode=5, seed=7)
@@ -189,4 +202,4 @@ def learn(labelled: DataFrame, max_rows: int = MAX_ROWS) -> ToxicityModel:
 
     unseen = [_raw_scores(examples.where(F.col("part") == i), fit(examples.where(F.col("part") != i))) for i in held]
     calibration = IsotonicRegression(featuresCol="raw", labelCol="toxic").fit(reduce(DataFrame.unionByName, unseen))
-    return ToxicityModel(learn_lexicon(chosen), fit(examples), calibration, bad / (bad + clean))
+    return ToxicityModel(choose_lexicon(counted, held), fit(examples), calibration, bad / (bad + clean))
