@@ -39,6 +39,7 @@ KEPT_WORDS = 300_000
 MAX_ROWS = 40_000
 #: Parts of the labelled texts, of which each is scored by what the others taught.
 PARTS = 3
+FIT_TASKS = 12
 
 
 def count_entries(labelled: DataFrame) -> DataFrame:
@@ -194,7 +195,8 @@ def learn(labelled: DataFrame, max_rows: int = MAX_ROWS) -> ToxicityModel:
         own = chosen.where(F.col("part") == i)
         return text_features(own, choose_lexicon(counted, {j: size for j, size in held.items() if j != i})).join(own.select("doc_id", "toxic", "part"), "doc_id")
 
-    examples = materialize(reduce(DataFrame.unionByName, map(measured, held)))
+    # Fitting takes hundreds of short stages, and the examples are few numbers for at most about max_rows texts.
+    examples = materialize(reduce(DataFrame.unionByName, map(measured, held)).coalesce(FIT_TASKS))
     booster = GBTClassifier(featuresCol="vector", labelCol="toxic", maxIter=20, maxDepth=4, stepSize=0.2, minInstancesPerNode=5, seed=7)
 
     def fit(some: DataFrame) -> GBTClassificationModel:
