@@ -14,6 +14,7 @@ never too seldom.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterator
 
 import numpy as np
@@ -23,6 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from pitwall.llm.state_log import StateLog
 from pitwall.session import materialize, scratch_path
 
 WHITE_SPACE = b"\x20\x09\x0a\x0b\x0c\x0d"
@@ -163,21 +165,26 @@ class LineIndex:
 
     ``path`` must be on storage that all executors share; by default it is a new folder in the
     session's checkpoint folder. Insertions and removals are appended as signed references, and
-    each change writes the filters anew beside the old ones. One writer at a time.
+    each change writes the filters anew beside the old ones. An index opened on the folder of
+    another goes on where that one stopped, with its number of shards; a change that broke off
+    counts as not made. One writer at a time.
     """
 
     REFERENCES = "doc_id long, high long, low long, batch int, delta int"
     FILTERS = "shard int, batch int, filter binary"
 
     def __init__(self, spark: SparkSession, path: str | None = None, shards: int | None = None):
-        self.spark, self.shards = spark, shards
+        self.spark = spark
         self.path = path or scratch_path(spark, "line-index")
-        self.changes = 0
+        self.states = StateLog(spark, self.path)
+        state = self.states.read()
+        self.changes: list[str] = state.get("changes", [])
+        self.shards: int | None = state.get("shards", shards)
 
     def insert(self, docs: DataFrame) -> None:
         """Add documents that the index does not hold yet; rows without a ``doc_id`` stay outside."""
         keys = document_keys(docs.where(F.col("doc_id").isNotNull()))
-        self._change(keys.withColumns({"batch": F.lit(self.changes), "delta": F.lit(1)}))
+        self._change(keys.withColumns({"batch": F.lit(len(self.changes)), "delta": F.lit(1)}))
 
     def remove(self, doc_ids: DataFrame) -> None:
         """Take back every reference of the documents in the column ``doc_id``."""
@@ -186,8 +193,8 @@ class LineIndex:
 
     def references(self) -> DataFrame:
         """Live references: ``doc_id``, ``high``, ``low`` and the ``batch`` that brought them."""
-        log = self._log(range(self.changes))
-        if self.changes == 1:
+        log = self._log(self.changes)
+        if len(self.changes) == 1:
             return log.drop("delta")
         return log.groupBy("doc_id", "high", "low", "batch").agg(F.sum("delta").alias("delta")).where("delta > 0").drop("delta")
 
@@ -195,7 +202,7 @@ class LineIndex:
         """The filter of every shard and batch."""
         if not self.changes:
             return self.spark.createDataFrame([], self.FILTERS)
-        return self.spark.read.schema(self.FILTERS).parquet(f"{self.path}/filters-{self.changes - 1}")
+        return self.spark.read.schema(self.FILTERS).parquet(f"{self.path}/{self.changes[-1]}/filters")
 
     def displaced(self) -> DataFrame:
         """References whose document loses the line: all but the smallest document of each key."""
@@ -219,16 +226,19 @@ class LineIndex:
         schema = T.StructType([*[T.StructField(f.name, T.StringType() if f.name == "text" else f.dataType) for f in docs.select(*columns).schema], T.StructField("n_lines", T.LongType()), T.StructField("n_dropped", T.LongType())])
         return docs.select(*columns).join(drops, "doc_id", "left").select(*columns, DROPS).mapInArrow(_without_lines, schema)
 
-    def _log(self, changes) -> DataFrame:
-        return self.spark.read.schema(self.REFERENCES).parquet(*[f"{self.path}/references-{i}" for i in changes])
+    def _log(self, changes: list[str]) -> DataFrame:
+        if not changes:
+            return self.spark.createDataFrame([], self.REFERENCES)
+        return self.spark.read.schema(self.REFERENCES).parquet(*[f"{self.path}/{change}/references" for change in changes])
 
     def _shard(self):
         return F.pmod(F.col("high"), F.lit(self.shards)).cast("int").alias("shard")
 
     def _change(self, references: DataFrame) -> None:
         """Append signed references, then bring the marks of the touched keys up to date."""
-        references.select("doc_id", "high", "low", "batch", "delta").write.parquet(f"{self.path}/references-{self.changes}")
-        delta = self._log([self.changes])
+        change = f"change-{uuid.uuid4().hex[:12]}"
+        references.select("doc_id", "high", "low", "batch", "delta").write.parquet(f"{self.path}/{change}/references")
+        delta = self._log([change])
         if self.shards is None:
             self.shards = max(12, delta.count() // SHARD_KEYS)
         moved = delta.groupBy("high", "low", "batch").agg(F.sum("delta").alias("moved"))
@@ -238,8 +248,9 @@ class LineIndex:
             moved, held = moved.join(before, ["high", "low", "batch"], "left"), F.coalesce("held", held)
         steps = moved.select(self._shard(), "batch", "low", F.least(held, F.lit(2)).cast("int").alias("had"), F.least(held + F.col("moved"), F.lit(2)).cast("int").alias("has"))
         changed = steps.where("had <> has").groupBy("shard", "batch").cogroup(self.filters().groupBy("shard", "batch")).applyInArrow(_update_filter, self.FILTERS)
-        changed.write.parquet(f"{self.path}/filters-{self.changes}")
-        self.changes += 1
+        changed.write.parquet(f"{self.path}/{change}/filters")
+        self.states.write({"changes": [*self.changes, change], "shards": self.shards})
+        self.changes.append(change)
 
 
 def _perhaps_shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

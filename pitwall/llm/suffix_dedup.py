@@ -14,20 +14,25 @@ further; equal blocks stand for each other, with the earliest as the one that st
 the remaining blocks goes to the family of its anchor, in the order of the documents. An anchor
 that very many documents hold in different surroundings has more strings than one family can take:
 these are dealt one by one, by their own 128-bit hash, which also stands for them in the family.
+
+A corpus that grows is kept in a ``PassageIndex``. Its levels hold the blocks of all batches so far;
+a new batch is compared with them and not with itself alone, and levels of similar size are merged.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitwall.llm.rows import one_row_each
-from pitwall.session import materialize
+from pitwall.llm.state_log import StateLog
+from pitwall.session import materialize, scratch_path
 
 MATCH = 100
 ANCHOR = 32
@@ -223,11 +228,16 @@ def contested_texts(texts: DataFrame, contested: DataFrame) -> DataFrame:
 def repeated_stretches(docs: DataFrame) -> DataFrame:
     """``doc_id``, ``start`` and ``end`` (bytes) of text covered by strings that occur earlier.
 
-    ``docs`` has ``doc_id`` (whole numbers, none twice) and ``text``. Stretches may overlap. Earlier means in a document with a smaller ``doc_id``, or further up
-    in the same one.
+    ``docs`` has ``doc_id`` (whole numbers, none twice) and ``text``. Stretches may overlap. Earlier
+    means in a document with a smaller ``doc_id``, or further up in the same one.
     """
     texts = docs.where("doc_id is not null").select("doc_id", "text")
-    shared = materialize(shared_blocks(document_blocks(texts)))
+    return _stretches(texts, document_blocks(texts))
+
+
+def _stretches(texts: DataFrame, blocks: DataFrame) -> DataFrame:
+    """Repeated stretches among the given blocks of ``texts``."""
+    shared = materialize(shared_blocks(blocks))
     equal = shared.where("repeated").select("doc_id", "start", (F.col("start") + F.col("strings") + MATCH - 1).alias("end"))
     contested = shared.where("not repeated")
     families = max(12, (contested.agg(F.sum("strings")).first()[0] or 0) // FAMILY_STRINGS)
@@ -264,7 +274,92 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     rows that repeat a ``doc_id`` the one with the smallest text counts; rows without a ``doc_id``
     stay whole. Other columns are not read.
     """
-    texts = one_row_each(docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text")), "doc_id")
-    stretches = repeated_stretches(texts).groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("stretches"))
+    texts = _one_text_each(docs)
+    return _cut(texts, repeated_stretches(texts))
+
+
+def _one_text_each(docs: DataFrame) -> DataFrame:
+    return one_row_each(docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text")), "doc_id")
+
+
+def _cut(texts: DataFrame, found: DataFrame) -> DataFrame:
+    stretches = found.groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("stretches"))
     schema = "doc_id long, n_bytes long, n_removed long, spans array<struct<start: int, end: int>>, kept binary"
     return texts.join(stretches, "doc_id", "left").select("doc_id", "text", "stretches").mapInArrow(_cut_out, schema)
+
+
+class PassageIndex:
+    """A corpus that grows batch by batch, in a folder on storage that all executors share.
+
+    ``path`` is a new folder in the session's checkpoint folder by default; an index opened on the
+    folder of another goes on where that one stopped. A level holds the blocks of some batches, of
+    equal ones the earliest. Levels whose sizes come within a factor of two are merged, so their
+    number grows with the logarithm of the corpus. The texts are kept as well: those in which a
+    new batch may repeat something are read again. A batch that broke off counts as not added. One
+    writer at a time.
+    """
+
+    TEXTS = "doc_id long, text string"
+    STRETCHES = "doc_id long, start int, end int"
+
+    def __init__(self, spark: SparkSession, path: str | None = None):
+        self.spark, self.path = spark, path or scratch_path(spark, "passage-index")
+        self.states = StateLog(spark, self.path)
+        self.state = {"batches": [], "levels": [], "last": None} | self.states.read()
+
+    def insert(self, docs: DataFrame) -> DataFrame:
+        """Add a batch; returns its documents without what occurs earlier, as ``remove_repeats`` does.
+
+        Earlier documents are those of all batches so far and those with a smaller ``doc_id`` in
+        this one. The ids of a batch must be larger than all before it, so that the results of all
+        batches together are those of one run over the whole corpus.
+        """
+        batch, before = f"batch-{uuid.uuid4().hex[:12]}", self.state["last"]
+        _one_text_each(docs).write.parquet(f"{self.path}/{batch}/texts")
+        texts = self._texts([batch])
+        least, last = texts.agg(F.min("doc_id"), F.max("doc_id")).first()
+        if least is not None and before is not None and least <= before:
+            raise ValueError(f"document {least} is not larger than {before}, the last one in the index")
+        known = texts.where("doc_id is not null")
+        document_blocks(known).write.parquet(f"{self.path}/{batch}/blocks")
+        new = self._read([f"{batch}/blocks"], BLOCKS)
+        if self.state["levels"]:
+            held = self._read([folder for folder, _ in self.state["levels"]], BLOCKS).join(new.select("anchor").distinct(), "anchor", "left_semi")
+            earlier = self._texts(self.state["batches"]).where("doc_id is not null")
+            found = _stretches(earlier.unionByName(known), held.unionByName(new))
+            found = found if before is None else found.where(F.col("doc_id") > before)
+        else:
+            found = _stretches(known, new)
+        found.write.parquet(f"{self.path}/{batch}/stretches")
+        state = {"batches": [*self.state["batches"], batch], "levels": self._merged([*self.state["levels"], [f"{batch}/blocks", new.count()]]), "last": before if last is None else last}
+        self.states.write(state)
+        self.state = state
+        return self._without_repeats([batch])
+
+    def documents(self) -> DataFrame:
+        """All documents added so far, as ``insert`` returned them."""
+        if not self.state["batches"]:
+            return _cut(self.spark.createDataFrame([], self.TEXTS), self.spark.createDataFrame([], self.STRETCHES))
+        return self._without_repeats(self.state["batches"])
+
+    def _without_repeats(self, batches: list[str]) -> DataFrame:
+        return _cut(self._texts(batches), self._read([f"{batch}/stretches" for batch in batches], self.STRETCHES))
+
+    def _texts(self, batches: list[str]) -> DataFrame:
+        return self._read([f"{batch}/texts" for batch in batches], self.TEXTS)
+
+    def _read(self, folders: list[str], schema: str) -> DataFrame:
+        return self.spark.read.schema(schema).parquet(*[f"{self.path}/{folder}" for folder in folders])
+
+    def _merged(self, levels: list[list]) -> list[list]:
+        """Levels of at least twice the size of the next one each, after one merge at most."""
+        small, size = [levels[-1][0]], levels[-1][1]
+        while len(small) < len(levels) and levels[-len(small) - 1][1] < 2 * size:
+            folder, rows = levels[-len(small) - 1]
+            small, size = [folder, *small], size + rows
+        if len(small) == 1:
+            return levels
+        first = F.min(F.struct("doc_id", "start", "strings", "periodic")).alias("first")
+        level = f"level-{uuid.uuid4().hex[:12]}"
+        self._read(small, BLOCKS).groupBy("anchor", "block").agg(first).select("anchor", "block", "first.*").write.parquet(f"{self.path}/{level}")
+        return [*levels[: -len(small)], [level, self._read([level], BLOCKS).count()]]

@@ -69,6 +69,40 @@ def test_removed_documents_give_their_lines_back(spark, docs):
     assert {(row.doc_id, row.text) for row in index.rewrite(left).collect()} == expected
 
 
+def test_another_session_goes_on_with_a_line_index(spark, docs, scratch):
+    line_dedup.LineIndex(spark, scratch, shards=5).insert(docs.where("doc_id < 50"))
+    line_dedup.LineIndex(spark, scratch).insert(docs.where("doc_id >= 50"))
+    broken = line_dedup.LineIndex(spark, scratch)
+    with pytest.raises(Exception, match="made up"):
+        broken.insert(docs.select(F.raise_error(F.lit("made up")).cast("long").alias("doc_id"), "text"))
+    line_dedup.LineIndex(spark, scratch).remove(docs.where("doc_id in (3, 40, 106)"))
+    index = line_dedup.LineIndex(spark, scratch)
+    left = docs.where("doc_id not in (3, 40, 106)")
+    expected = {(row.doc_id, row.text) for row in line_dedup.dedup_lines(left).collect()}
+    assert index.shards == 5
+    assert {(row.doc_id, row.text) for row in index.rewrite(left).collect()} == expected
+
+
+def test_an_empty_line_index_drops_nothing(spark, docs):
+    assert line_dedup.LineIndex(spark).rewrite(docs).where("n_dropped > 0").count() == 0
+
+
+def test_later_batches_are_compared_with_earlier_ones(spark, docs, scratch):
+    expected = sorted(map(tuple, suffix_dedup.remove_repeats(docs).collect()))
+    got, levels = [], []
+    for low, high in ((0, 45), (45, 50), (50, 52), (52, 70), (70, 100), (100, 104), (104, 115), (115, 200)):
+        index = suffix_dedup.PassageIndex(spark, scratch)
+        got += map(tuple, index.insert(docs.where(F.col("doc_id").between(low, high - 1))).collect())
+        levels = [rows for _, rows in index.state["levels"]]
+        assert all(a >= 2 * b for a, b in zip(levels, levels[1:]))
+    assert sorted(got) == expected and len(levels) < 8
+    assert sorted(map(tuple, suffix_dedup.PassageIndex(spark, scratch).documents().collect())) == expected
+    with pytest.raises(ValueError, match="not larger"):
+        index.insert(docs.where("doc_id = 60"))
+    new = suffix_dedup.PassageIndex(spark)
+    assert new.documents().count() == 0 and new.insert(docs.limit(0)).count() == 0
+
+
 def test_passages_that_occur_earlier_are_cut_out(docs, texts):
     seen, expected = set(), {}
     for i, text in sorted(texts):
