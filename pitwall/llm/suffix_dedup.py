@@ -3,8 +3,7 @@
 A family holds levels of suffix arrays whose sizes grow geometrically. New text comes in
 batches: each gets a suffix array of its own, which is scanned side by side with every level for
 strings that are there already, and then becomes a level itself; levels of similar size are
-merged. Suffixes are compared over the length of a match, so an array of sorted strings of that
-length is all a level needs.
+merged. Suffixes are compared over the length of a match only, and of equal ones the first stays.
 
 One family cannot hold a large corpus, so strings are dealt to many. Every string of the match
 length has an anchor, the 32-byte piece in it with the smallest hash. Equal strings have equal
@@ -38,8 +37,10 @@ MATCH = 100
 ANCHOR = 32
 #: Strings that a block holds at most, that a batch of a family holds, and that a task is meant for.
 BLOCK_STRINGS = 512
-BATCH_STRINGS = 50_000
+BATCH_STRINGS = 200_000
 FAMILY_STRINGS = 1_000_000
+#: Strings that are written out at a time, to compare two suffix arrays or to deal them one by one.
+SLICE_STRINGS = 65_536
 #: An anchor with more strings than this has them dealt one by one.
 ANCHOR_STRINGS = 500_000
 BLOCKS = "anchor long, block long, doc_id long, start int, strings int, periodic boolean"
@@ -143,28 +144,69 @@ def shared_blocks(blocks: DataFrame) -> DataFrame:
     return ordered.mapInArrow(compare, BLOCKS + ", repeated boolean")
 
 
+class SuffixArray:
+    """A text, and places in it in the order of the strings of ``MATCH`` bytes that start there."""
+
+    def __init__(self, text: np.ndarray, places: np.ndarray):
+        self.text, self.places = text, places
+
+    def __len__(self) -> int:
+        return len(self.places)
+
+    def strings(self, start: int = 0, end: int | None = None) -> np.ndarray:
+        windows = np.lib.stride_tricks.sliding_window_view(self.text, MATCH)
+        return np.ascontiguousarray(windows[self.places[start:end]]).view(f"S{MATCH}").ravel()
+
+    def scan(self, other: SuffixArray) -> tuple[np.ndarray, np.ndarray]:
+        """Walk through both arrays side by side.
+
+        Returns for each string of ``other`` how many strings here are smaller, and whether it is here.
+        """
+        ranks, known = np.full(len(other), len(self)), np.zeros(len(other), dtype=bool)
+        here, mine = 0, self.strings(0, SLICE_STRINGS)
+        for at in range(0, len(other), SLICE_STRINGS):
+            theirs = other.strings(at, at + SLICE_STRINGS)
+            while len(theirs) and len(mine):
+                reach = int(np.searchsorted(theirs, mine[-1], side="right"))
+                place = np.searchsorted(mine, theirs[:reach])
+                ranks[at : at + reach] = here + place
+                known[at : at + reach] = mine[place] == theirs[:reach]
+                theirs, at = theirs[reach:], at + reach
+                if len(theirs):
+                    here, mine = here + len(mine), self.strings(here + len(mine), here + len(mine) + SLICE_STRINGS)
+        return ranks, known
+
+    def merged(self, other: SuffixArray) -> SuffixArray:
+        places = np.insert(self.places, self.scan(other)[0], other.places + len(self.text))
+        return SuffixArray(np.concatenate([self.text, other.text]), places)
+
+
 class SuffixFamily:
-    """Levels of sorted strings; the level sizes grow geometrically."""
+    """Levels of suffix arrays without common strings; the level sizes grow geometrically."""
 
     def __init__(self) -> None:
-        self.levels: list[np.ndarray] = []
+        self.levels: list[SuffixArray] = []
 
-    def add(self, strings: np.ndarray) -> np.ndarray:
-        """Insert a batch, and tell for each of its strings whether it occurred before."""
+    def add(self, text: np.ndarray, places: np.ndarray) -> np.ndarray:
+        """Insert the strings at these places of a text, and tell for each whether it occurred before."""
+        strings = SuffixArray(text, places).strings()
         order = np.argsort(strings, kind="stable")
         ranked = strings[order]
         head = np.concatenate([[True], ranked[1:] != ranked[:-1]])
-        distinct = ranked[head]
-        known = np.zeros(len(distinct), dtype=bool)
+        batch = SuffixArray(text, places[order[head]])
+        known = np.zeros(len(batch), dtype=bool)
         for level in self.levels:
-            place = np.minimum(np.searchsorted(level, distinct), len(level) - 1)
-            known |= level[place] == distinct
+            known |= level.scan(batch)[1]
         repeated = np.empty(len(strings), dtype=bool)
         repeated[order] = ~head | known[np.cumsum(head) - 1]
-        if not known.all():
-            self.levels.append(distinct[~known])
+        new = SuffixArray(text, batch.places[~known])
+        if len(text) > MATCH * len(new):  # little of the text is new: keep no more than that
+            new = SuffixArray(new.strings().view(np.uint8), np.arange(len(new)) * MATCH)
+        if len(new):
+            self.levels.append(new)
         while len(self.levels) > 1 and len(self.levels[-2]) < 2 * len(self.levels[-1]):
-            self.levels.append(np.sort(np.concatenate([self.levels.pop(), self.levels.pop()]), kind="stable"))
+            last = self.levels.pop()
+            self.levels.append(self.levels.pop().merged(last))
         return repeated
 
 
@@ -180,10 +222,9 @@ def _match_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
                 continue
             row = np.repeat(rows, sizes[rows])
             place = np.arange(len(row)) - np.repeat(np.cumsum(sizes[rows]) - sizes[rows], sizes[rows])
-            windows = np.lib.stride_tricks.sliding_window_view(np.frombuffer(b"".join([texts[i] for i in rows]), dtype=np.uint8), MATCH)
             # Strings that run from one text into the next are left out.
             within = np.arange(len(row)) + np.repeat(np.arange(len(rows)) * (MATCH - 1), sizes[rows])
-            repeated = family.add(np.ascontiguousarray(windows[within]).view(f"S{MATCH}").ravel())
+            repeated = family.add(np.frombuffer(b"".join([texts[i] for i in rows]), dtype=np.uint8), within)
             apart = np.concatenate([[True], row[1:] != row[:-1]])
             begins = np.flatnonzero(repeated & (apart | ~np.concatenate([[False], repeated[:-1]])))
             ends = np.flatnonzero(repeated & (np.append(apart[1:], True) | ~np.append(repeated[1:], False)))
@@ -210,7 +251,7 @@ def _block_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 for at in range(start, start + strings):
                     digest = xxhash.xxh3_128_digest(raw[at : at + MATCH])
                     rows.append((int.from_bytes(digest[:8], "big", signed=True), doc_id, at, digest))
-                if len(rows) > BATCH_STRINGS:
+                if len(rows) > SLICE_STRINGS:
                     yield packed(rows)
                     rows = []
         yield packed(rows)
