@@ -17,8 +17,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 Q = 8
-#: Passages shorter than this occur by chance and prove nothing.
-MIN_CHARS = 32
+#: Shared q-grams that are counted, and bands that are aligned, at a time.
+COUNTED = 4_000_000
+ALIGNED = 4_096
 #: Documents are searched in stretches of about this many characters at a time.
 CHUNK_CHARS = 500_000
 #: Characters of benchmark text that one pass over the documents looks for.
@@ -72,6 +73,14 @@ class PassageFinder:
             total ^= total >> np.uint64(29)
         return total * np.uint64(FACTOR)
 
+    def strips(self, at: np.ndarray, row: np.ndarray, shift: int, stride: int) -> np.ndarray:
+        """The strip of ``width`` diagonals of each place in a passage that has the q-gram found at a place of the text."""
+        copies = self.last[row] - self.first[row]
+        starts = np.cumsum(copies) - copies
+        posting = np.arange(copies.sum()) - np.repeat(starts - self.first[row], copies)
+        diagonal = np.repeat(at, copies) - self.place[posting] + shift
+        return self.item[posting] * stride + diagonal // self.width
+
     def regions(self, codes: np.ndarray) -> list[tuple[int, int]]:
         """``(item, first diagonal)`` of each band that holds enough shared q-grams."""
         hashes = self.hashes(codes)
@@ -80,16 +89,14 @@ class PassageFinder:
         row[row == len(self.grams)] = 0
         same = self.grams[row] == hashes[at]
         at, row = at[same], row[same]
-        copies = self.last[row] - self.first[row]
-        starts = np.cumsum(copies) - copies
-        posting = np.arange(copies.sum()) - np.repeat(starts - self.first[row], copies)
-        item = self.item[posting]
         shift = int(self.lengths.max()) + self.width
-        diagonal = np.repeat(at, copies) - self.place[posting] + shift
         stride = (len(codes) + shift) // self.width + 2
-        strip = np.sort(item * stride + diagonal // self.width)
-        edges = np.flatnonzero(np.diff(strip, prepend=-1, append=np.iinfo(np.int64).max))
-        strips, counts = strip[edges[:-1]], np.diff(edges)
+        copies = self.last[row] - self.first[row]
+        # Text that repeats itself shares very many q-grams with a passage that does, so they are counted in slices.
+        slices = np.split(np.arange(len(at)), np.flatnonzero(np.diff(np.cumsum(copies) // COUNTED)) + 1)
+        counted = [np.unique(self.strips(at[part], row[part], shift, stride), return_counts=True) for part in slices]
+        strips, same = np.unique(np.concatenate([strip for strip, _ in counted]), return_inverse=True)
+        counts = np.bincount(same, weights=np.concatenate([count for _, count in counted])).astype(np.int64)
         # A band is two strips of diagonals long and starts at each strip, so bands overlap by half.
         bands = np.sort(np.concatenate([strips, strips - 1]))
         bands = bands[np.diff(bands, prepend=-2) > 0]
@@ -144,8 +151,10 @@ class PassageFinder:
     def find(self, codes: np.ndarray) -> list[tuple[int, int, int, int]]:
         """Every ``(item, start, end, edits)``; of overlapping finds of a passage, the closest one."""
         found: dict[int, list[tuple[int, int, int]]] = {}
-        for edits, item, start, end in self.align(self.regions(codes), codes):
-            found.setdefault(item, []).append((edits, start, end))
+        regions = self.regions(codes)
+        for first in range(0, len(regions), ALIGNED):
+            for edits, item, start, end in self.align(regions[first : first + ALIGNED], codes):
+                found.setdefault(item, []).append((edits, start, end))
         kept = []
         for item, hits in found.items():
             taken: list[tuple[int, int]] = []
@@ -156,18 +165,21 @@ class PassageFinder:
         return kept
 
 
-def find_passages(docs: DataFrame, benchmark: DataFrame, edit_share: float = 0.08) -> DataFrame:
+def find_passages(docs: DataFrame, benchmark: DataFrame, edit_share: float = 0.08, min_chars: int = 32) -> DataFrame:
     """Occurrences of benchmark passages in documents.
 
     Returns ``doc_id``, ``item_id``, ``start`` and ``end`` (characters of the text, end excluded)
     and ``edits``, at most ``edit_share`` of the passage's length; clean documents have no row.
     Letter case and the kind of white space do not matter. Null and empty texts hold nothing,
-    and passages that are null or under 32 characters are not looked for. Repeated rows are each
-    searched. A large benchmark is looked for block by block.
+    and passages that are null or under ``min_chars`` characters are not looked for, as short ones
+    occur by chance. ``min_chars`` is 8 or more; passages under 16 characters must occur unchanged.
+    Repeated rows are each searched. A large benchmark is looked for block by block.
     """
-    items = benchmark.where(F.length("text") >= MIN_CHARS).select(F.col("item_id").cast("long").alias("item_id"), F.col("text").cast("string").alias("text")).distinct()
+    if min_chars < Q:
+        raise ValueError(f"min_chars must be at least {Q}")
+    items = benchmark.where(F.length("text") >= min_chars).select(F.col("item_id").cast("long").alias("item_id"), F.col("text").cast("string").alias("text")).distinct()
     blocks = -(-(items.agg(F.sum(F.length("text"))).first()[0] or 0) // BLOCK_CHARS)
-    texts = docs.where(F.length("text") >= MIN_CHARS // 2).select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
+    texts = docs.where(F.length("text") >= min_chars // 2).select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     found = docs.sparkSession.createDataFrame([], SCHEMA)
     for block in range(blocks):
         part = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).collect()

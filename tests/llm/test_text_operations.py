@@ -6,6 +6,7 @@ import collections
 import hashlib
 import random
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -119,6 +120,23 @@ def test_passages_that_occur_earlier_are_cut_out(docs, texts):
     assert got == expected
 
 
+def test_suffix_arrays_of_later_batches_know_earlier_strings(monkeypatch):
+    monkeypatch.setattr(suffix_dedup, "SLICE_STRINGS", 50)
+    size, draw = suffix_dedup.MATCH, random.Random(8)
+    phrases = [made_up_text(6000 + i, 40).encode() for i in range(6)]
+    family, seen = suffix_dedup.SuffixFamily(), set()
+    for batch in range(30):
+        text = phrases[batch % 6][draw.randrange(30) :] + made_up_text(6100 + batch, draw.randrange(1, 60)).encode() + b"\0" * (size * (batch % 2))
+        places = np.array(sorted(draw.sample(range(len(text) - size + 1), (len(text) - size + 1) // 2)))
+        expected = []
+        for at in places.tolist():
+            expected.append(text[at : at + size] in seen)
+            seen.add(text[at : at + size])
+        assert family.add(np.frombuffer(text, dtype=np.uint8), places).tolist() == expected
+    assert sum(map(len, family.levels)) == len(seen)
+    assert all(len(large) >= 2 * len(small) for large, small in zip(family.levels, family.levels[1:]))
+
+
 def test_strings_around_a_common_phrase_are_dealt_to_many_families(spark, docs, monkeypatch):
     phrase = made_up_text(4000, 30)[:60]
     rows = [(i, made_up_text(4001 + i, 20) + phrase + made_up_text(5001 + i, 20)) for i in range(200)]
@@ -201,6 +219,29 @@ def test_edited_passages_are_found_and_clean_texts_are_not(spark):
     assert (whole.start, whole.end, whole.edits) == (0, len(items[4][1]), 0)
 
 
+def test_short_passages_are_found_unchanged(spark):
+    rows = [(1, "some words, then Mossy Crag, then more"), (2, "some words, then mossy drag, then more"), (3, "mossy cra")]
+    docs, passages = spark.createDataFrame(rows, "doc_id long, text string"), spark.createDataFrame([(7, "mossy crag")], "item_id long, text string")
+    assert [tuple(row) for row in decontamination.find_passages(docs, passages, min_chars=8).collect()] == [(1, 7, 17, 27, 0)]
+    assert decontamination.find_passages(docs, passages).count() == 0
+    with pytest.raises(ValueError):
+        decontamination.find_passages(docs, passages, min_chars=7)
+
+
+def test_shared_pieces_of_repetitive_text_are_counted_in_slices(monkeypatch):
+    finder = decontamination.PassageFinder([(1, "ab" * 200), (2, made_up_text(2600, 12))], 0.08)
+    text = finder.fold("ab" * 3000 + made_up_text(2600, 12) + "ab" * 150)
+    whole = finder.find(text)
+    assert {item for item, *_ in whole} == {0, 1}
+    slices = []
+    strips = decontamination.PassageFinder.strips
+    monkeypatch.setattr(decontamination.PassageFinder, "strips", lambda *given: slices.append(strips(*given)) or slices[-1])
+    monkeypatch.setattr(decontamination, "COUNTED", 5_000)
+    monkeypatch.setattr(decontamination, "ALIGNED", 7)
+    assert sorted(finder.find(text)) == sorted(whole)
+    assert len(slices) > 100 and max(map(len, slices)) < 5_000 + 200
+
+
 def test_cut_passages_belong_to_the_document_that_holds_them(spark):
     passage = made_up_text(2500, 20)
     rows = [(1, made_up_text(1, 40)), (2, passage[1:] + " " + made_up_text(2, 40)), (3, made_up_text(3, 40) + " " + passage[:-1]), (4, made_up_text(4, 40))]
