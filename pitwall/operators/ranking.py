@@ -38,6 +38,8 @@ def _join_back(df: DataFrame, ranked: DataFrame, on: Sequence[str], rank_col: st
     return df.join(renamed, on=cond, how="inner").drop(*[f"_rk_{c}" for c in on])
 
 
+#: Distinct values that one task of a rank can sort with ease.
+VALUES_PER_RANGE = 50_000
 _RANGE_TYPES = ("tinyint", "smallint", "int", "bigint", "float", "double", "date", "timestamp", "timestamp_ntz")
 
 
@@ -51,18 +53,18 @@ def rank_within(
     """``RANK() OVER (PARTITION BY group_cols ORDER BY order)`` with NULL sort values last.
 
     ``order`` lists ``(column, descending)`` pairs. NULL group values form one group.
-    Within each group the distinct sort values are split into ranges of the first sort
-    column (``percentile_approx`` boundaries per group, bounded by groups x buckets), so a
-    hot group is ranked by several tasks; range offsets come from a per-group window over
-    at most ``buckets + 2`` rows.
+    The distinct sort values of a group with more than ``VALUES_PER_RANGE`` of them are split
+    into ranges of the first sort column (``percentile_approx`` boundaries), so a hot group is
+    ranked by several tasks; range offsets come from a per-group window over at most
+    ``buckets + 2`` rows. Smaller groups stay whole, unless ``buckets`` is given.
     """
     if not group_cols:
         if len(order) != 1:
             raise ValueError("a global rank takes exactly one sort column")
         return rank_global(df, order[0][0], descending=order[0][1], rank_col=rank_col)
-    spark = df.sparkSession
+    splits_from = VALUES_PER_RANGE if buckets is None else 0
     if buckets is None:
-        buckets = max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
+        buckets = max(1, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     order_cols = [c for c, _ in order]
     first, first_desc = order[0]
     df = materialize(df)
@@ -70,15 +72,15 @@ def rank_within(
     value = F.col(first)
     if dict(df.dtypes)[first] in _RANGE_TYPES and buckets > 1:
         probs = [i / buckets for i in range(1, buckets)]
-        bounds = values.groupBy(*group_cols).agg(F.percentile_approx(first, probs, 1000).alias("_bounds"))
-        bounds = bounds.select(*[F.col(c).alias(f"_b_{c}") for c in group_cols], "_bounds")
+        bounds = values.groupBy(*group_cols).agg(F.count(F.lit(1)).alias("_held"), F.percentile_approx(first, probs, 1000).alias("_bounds"))
+        bounds = bounds.where(F.col("_held") > splits_from).select(*[F.col(c).alias(f"_b_{c}") for c in group_cols], "_bounds")
         cond = None
         for c in group_cols:
             part = F.col(c).eqNullSafe(F.col(f"_b_{c}"))
             cond = part if cond is None else cond & part
-        with_bounds = values.join(bounds, cond).drop(*[f"_b_{c}" for c in group_cols])
+        with_bounds = values.join(bounds, cond, "left").drop(*[f"_b_{c}" for c in group_cols])
         beyond = (lambda b: b > value) if first_desc else (lambda b: b < value)
-        bucket = F.size(F.filter(F.col("_bounds"), beyond))
+        bucket = F.when(F.col("_bounds").isNull(), F.lit(0)).otherwise(F.size(F.filter(F.col("_bounds"), beyond)))
         tagged = with_bounds.withColumn(
             "_bucket", F.when(value.isNull(), F.lit(buckets + 1)).otherwise(bucket)
         ).drop("_bounds")
@@ -109,10 +111,6 @@ def rank_within(
     return _join_back(df, ranked, [*group_cols, *order_cols], rank_col)
 
 
-#: Distinct values that one task of a global rank can sort with ease.
-VALUES_PER_RANGE = 50_000
-
-
 def rank_global(df: DataFrame, value_col: str, descending: bool = True, rank_col: str = "rank", buckets: int | None = None) -> DataFrame:
     """``RANK() OVER (ORDER BY value_col)`` over the whole frame, NULLs last, without a single-task window."""
     spark = df.sparkSession

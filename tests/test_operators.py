@@ -100,12 +100,14 @@ def test_top_k_keeps_ties_beyond_k(spark):
     assert ranking.top_k_with_ties(df, "v", 0).count() == 0
 
 
-def test_rank_within_splits_a_hot_group_into_ranges(spark):
+@pytest.mark.parametrize("buckets", [7, None])
+def test_rank_within_splits_a_hot_group_into_ranges(spark, monkeypatch, buckets):
+    monkeypatch.setattr(ranking, "VALUES_PER_RANGE", 20)
     rnd = random.Random(11)
     rows = [("hot", rnd.choice([None, *range(60)]), rnd.randint(0, 3), i) for i in range(3000)]
     rows += [("cold", i % 5, 0, 10_000 + i) for i in range(20)]
     df = spark.createDataFrame(rows, "g STRING, v INT, w INT, id INT")
     order = [("v", True), ("w", False)]
-    got = ranking.rank_within(df, ["g"], order, "r", buckets=7).select("id", "r").collect()
+    got = ranking.rank_within(df, ["g"], order, "r", buckets=buckets).select("id", "r").collect()
     expected = _window_rank(df, ["g"], order, "r").select("id", "r").collect()
     assert sorted(map(tuple, got)) == sorted(map(tuple, expected))
