@@ -137,6 +137,22 @@ def test_conflicting_rows_for_one_key_reject_the_delivery(spark, lake):
         ingest.ingest_feed(lake, archive, "pit_stops", D1)
 
 
+def test_a_rejected_delivery_names_its_keys_and_leaves_the_table_as_it_was(spark, lake):
+    feeds = base_feeds((D1, D2, D3))
+    laps = [(100, 1, lap, 1, "1:30.000", 90000, D1) for lap in (1, 2, 2)]  # lap 2 was delivered twice
+    feeds["lap_times"] = [*laps, (100, 1, 2, 1, "1:31.000", 91000, D2), (100, 1, 2, 2, "1:31.000", 91000, D2), (101, 1, 1, 1, "1:32.000", 92000, D3)]
+    archive = write_archive(spark, scratch_path(spark, "archive"), feeds)
+    held = lambda: sorted((r.race_id, r.lap, r.milliseconds) for r in lake.read("lap_times").collect())
+    lake.reset_layers()
+    for _ in range(2):  # as the first delivery, then as a later one
+        with pytest.raises(MergeConflictError, match=r"lap_times: .*\(100, 1, 2\)"):
+            ingest.ingest_feed(lake, archive, "lap_times", D2)
+        ingest.ingest_feed(lake, archive, "lap_times", D1)
+        assert held() == [(100, 1, 90000), (100, 2, 90000)]
+    ingest.ingest_feed(lake, archive, "lap_times", D3)
+    assert held() == [(100, 1, 90000), (100, 2, 90000), (101, 1, 92000)]
+
+
 def test_empty_delivery_touches_no_season(spark, archive, lake):
     pipeline.replay(lake, archive)
     before = sorted(map(tuple, lake.read("driver_standings").collect()), key=repr)

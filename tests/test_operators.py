@@ -69,6 +69,18 @@ def test_conflicting_keys_ignore_copies_and_null_keys(spark):
     assert [(r.k, r.rows) for r in merge.conflicting_keys(df, ["k"]).collect()] == [(2, 2)]
 
 
+def test_copies_go_in_one_exchange_and_null_keys_never_conflict(spark):
+    df = spark.createDataFrame(
+        [(1, 1, "a"), (1, 1, "a"), (1, 2, None), (1, 2, None), (None, 1, "x"), (None, 1, "y"), (None, 1, "x")], "k INT, n INT, v STRING"
+    )
+    kept = merge.without_copies(df, ["k", "n"])
+    plan = kept._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1 and "Aggregate" not in plan
+    assert sorted(map(tuple, kept.collect()), key=repr) == sorted({*map(tuple, df.collect())}, key=repr)
+    with pytest.raises(Exception, match=merge.CONFLICT):
+        merge.without_copies(df.unionByName(df.where("k = 1 and n = 2").fillna("b")), ["k", "n"]).collect()
+
+
 def _window_rank(df, group, order, name):
     w = Window.partitionBy(*group) if group else Window.partitionBy()
     w = w.orderBy(*[F.col(c).desc_nulls_last() if d else F.col(c).asc_nulls_last() for c, d in order])
