@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pitwall.functions.columns import full_name
-from pitwall.operators.merge import first_by_order
+from pitwall.operators.merge import ROWS_PER_TASK, first_by_order
 from pitwall.operators.ranking import rank_within
 from pitwall.plans.jobs import lake_after
 from pitwall.sources.readers import ParquetArchive
@@ -72,10 +72,14 @@ def pit_stop_team_summary(spark: SparkSession, archive_dir: str) -> DataFrame:
 
 
 def stints(lap_times: DataFrame, pit_stops: DataFrame) -> DataFrame:
-    """Length and pace of each stretch of laps between two pit stops of a driver in a race."""
+    """Length and pace of each stretch of laps between two pit stops of a driver in a race.
+
+    Laps are sorted by driver and race, in as many tasks as sort them in memory.
+    """
     keys = ["race_id", "driver_id"]
     stops = pit_stops.select(*keys, "lap").distinct().withColumn("stop", F.lit(1))
     events = lap_times.select(*keys, "lap", "milliseconds", F.lit(0).alias("stop")).unionByName(stops, allowMissingColumns=True)
+    events = events.repartition(lap_times.count() // ROWS_PER_TASK + 1, *keys)
     earlier = Window.partitionBy(*keys).orderBy("lap").rangeBetween(Window.unboundedPreceding, -1)
     laps = events.withColumn("stint", F.coalesce(F.sum("stop").over(earlier), F.lit(0)) + 1).where("stop = 0")
     return laps.groupBy(*keys, "stint").agg(

@@ -90,3 +90,11 @@ def test_a_delivery_may_land_in_two_parts(spark):
     land(feed, (2, 10, 2, 2, "2021-03-21"), (5, 10, 5, 9, "2021-03-21"))
     results_stream.run_until_caught_up(spark, lake, feed, checkpoint)
     assert rows(lake.read("results").select("result_id", "position"), "result_id") == [(1, 1), (2, 2), (5, 5)]
+
+
+def test_stints_are_sorted_in_as_many_tasks_as_there_are_laps_for(spark, monkeypatch):
+    monkeypatch.setattr(analyses, "ROWS_PER_TASK", 2)
+    laps = spark.createDataFrame([(1, 1, lap, 90000 + lap) for lap in range(1, 10)], "race_id BIGINT, driver_id BIGINT, lap INT, milliseconds INT")
+    found = analyses.stints(laps, spark.createDataFrame([(1, 1, 4)], "race_id BIGINT, driver_id BIGINT, lap INT"))
+    assert ", 5), REPARTITION_BY_NUM" in found._jdf.queryExecution().executedPlan().toString()
+    assert sorted((r.stint, r.first_lap, r.last_lap, r.laps) for r in found.collect()) == [(1, 1, 4, 4), (2, 5, 9, 5)]
