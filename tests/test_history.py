@@ -8,6 +8,7 @@ import time
 import pytest
 from pyspark.sql import functions as F
 
+from pitwall.operators import history
 from pitwall.operators.history import VersionedTable, VersionNotFound
 from pitwall.operators.merge import src
 
@@ -257,6 +258,24 @@ def test_inserts_read_only_the_keys_of_stored_rows(spark, scratch):
     assert state.where("id = 7").count() == 2 and state.where("id = 7 AND season = 2017").count() == 2
 
 
+def test_many_removed_rows_are_packed_before_they_are_joined(spark, scratch, monkeypatch):
+    monkeypatch.setattr(history, "FEW_PLACES", 10)
+    rows = spark.range(0, 1000, 1, 3).selectExpr("id", "id % 7 AS v").unionByName(spark.range(60, 70).selectExpr("id", "id % 7 AS v"))
+    table = VersionedTable.create(spark, scratch, rows.schema, rows=rows)
+    table.update(F.col("v") < 4, {"v": F.col("v") + 10})
+    table.delete((F.col("id") % 64 >= 62) | (F.col("v") == 12))
+    expected = [(r.id, r.v + 10 if r.v < 4 else r.v) for r in rows.collect()]
+    left = [(i, v) for i, v in expected if i % 64 < 62 and v != 12]
+    assert sorted(map(tuple, table.current().collect())) == sorted(left)
+    assert sorted(map(tuple, table.as_of_version(1).collect())) == sorted(expected)
+    places, _ = table._removed(0, 2)
+    joined = plan(table.current())
+    assert "bit_or" in joined and places.count() > 570
+    table.restore_missing(1, ["id"])
+    kept = {i for i, _ in left}
+    assert sorted(map(tuple, table.current().collect())) == sorted(left + [(i, v) for i, v in expected if i not in kept])
+
+
 @pytest.mark.parametrize("retain_hours", [0, 2.5])
 def test_a_purge_that_breaks_off_loses_nothing_and_can_be_finished(spark, scratch, monkeypatch, retain_hours):
     from pyspark.sql.readwriter import DataFrameWriter
