@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pitwall.plans import changes, corrections, forecasts, jobs, pipeline, race_charts
 from pitwall.plans.lake import PRESENTATION_TABLES, PROCESSED_TABLES, Lake
 from pitwall.session import scratch_path
+from pitwall.sources.feeds import FEEDS
 from pitwall.sources.readers import ParquetArchive
 from pitwall.streaming import race_order
 
@@ -92,6 +93,19 @@ def test_changes_of_every_delivery_add_up(spark, data_dir):
             assert bool(row.changed) == bool(row.changed_columns)
 
 
+def test_the_first_delivery_is_counted_without_a_comparison(spark, scratch, monkeypatch):
+    # Made-up deliveries: every feed is empty but the circuits and the laps, of which one comes twice.
+    for feed, spec in FEEDS.items():
+        spark.createDataFrame([], f"{spec.schema}, file_date STRING").write.parquet(f"{scratch}/{feed}.parquet")
+    circuit = spark.range(1, 3).selectExpr("id AS circuit_id", "'2021-01-01' AS file_date")
+    circuit.write.mode("append").parquet(f"{scratch}/circuits.parquet")
+    lap = spark.range(0, 40).selectExpr("id % 39 AS race_id", "1L AS driver_id", "1 AS lap", "'2021-01-01' AS file_date")
+    lap.write.mode("append").parquet(f"{scratch}/lap_times.parquet")
+    monkeypatch.setattr(changes, "count_changes", lambda *_: pytest.fail("compared with an empty table"))
+    found = changes.load_and_compare(jobs.new_lake(spark, "first"), ParquetArchive(spark, scratch), "2021-01-01")
+    assert {row[1]: row[2:] for row in found} == {feed: ({"circuits": 2, "lap_times": 39}.get(feed, 0), 0, 0, 0, []) for feed in FEEDS}
+
+
 def test_changed_rows_and_columns_are_told_apart(spark):
     schema = "k long, j string, a int, b string"
     before = spark.createDataFrame([(1, "x", 1, "p"), (1, None, 1, None), (2, "x", 2, "q"), (3, "x", None, "r")], schema)
