@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pitwall.operators.ranking import rank_within
 from pitwall.plans.jobs import new_lake
 from pitwall.plans.lake import Lake
-from pitwall.session import scratch_path
+from pitwall.session import remove_own_path, scratch_path
 
 LAPS_SCHEMA = "race_id BIGINT, driver_id BIGINT, lap INT, running_position INT, milliseconds INT, file_date STRING"
 
@@ -25,6 +25,20 @@ def furthest_laps(laps: DataFrame) -> DataFrame:
     return laps.groupBy("race_id", "driver_id").agg(last).select("race_id", "driver_id", "last.lap", "last.running_position", "last.milliseconds")
 
 
+def upsert_changed(lake: Lake, changed: DataFrame) -> None:
+    """Bring the stored order up to date with the drivers that one micro-batch changed.
+
+    A stateful stream runs without adaptive execution, so each of its tasks would write a file for
+    every range of races. Its rows are therefore set down once and upserted from there.
+    """
+    path = scratch_path(lake.spark, "race-order-batch")
+    changed.write.parquet(path)
+    try:
+        lake.upsert("race_order", lake.spark.read.schema(changed.schema).parquet(path))
+    finally:
+        remove_own_path(lake.spark, path)
+
+
 def follow_races(lake: Lake, source_dir: str, checkpoint_dir: str, files_at_once: int | None = None) -> None:
     """Bring the running order up to date with all lap times that have landed, then stop.
 
@@ -34,7 +48,7 @@ def follow_races(lake: Lake, source_dir: str, checkpoint_dir: str, files_at_once
     if files_at_once:
         reader = reader.option("maxFilesPerTrigger", files_at_once)
     writer = furthest_laps(reader.parquet(source_dir)).writeStream.outputMode("update").option("checkpointLocation", checkpoint_dir)
-    query = writer.foreachBatch(lambda changed, _: lake.upsert("race_order", changed)).trigger(availableNow=True).start()
+    query = writer.foreachBatch(lambda changed, _: upsert_changed(lake, changed)).trigger(availableNow=True).start()
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()

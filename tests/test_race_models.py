@@ -106,6 +106,15 @@ def test_the_first_delivery_is_counted_without_a_comparison(spark, scratch, monk
     assert {row[1]: row[2:] for row in found} == {feed: ({"circuits": 2, "lap_times": 39}.get(feed, 0), 0, 0, 0, []) for feed in FEEDS}
 
 
+def test_the_running_order_is_stored_in_few_files(spark, scratch):
+    laps = spark.range(0, 3000).selectExpr("id % 750 AS race_id", "id AS driver_id", "1 AS lap", "1 AS running_position", "9 AS milliseconds", "'2021-01-01' AS file_date")
+    laps.write.parquet(f"{scratch}/laps")
+    lake = jobs.new_lake(spark, "few-files")
+    race_order.follow_races(lake, f"{scratch}/laps", f"{scratch}/progress")
+    stored = lake.read("race_order")
+    assert stored.count() == 3000 and len(stored.inputFiles()) <= 6
+
+
 def test_changed_rows_and_columns_are_told_apart(spark):
     schema = "k long, j string, a int, b string"
     before = spark.createDataFrame([(1, "x", 1, "p"), (1, None, 1, None), (2, "x", 2, "q"), (3, "x", None, "r")], schema)
