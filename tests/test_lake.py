@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 from pitwall.operators.merge import MergeConflictError
 from pitwall.plans import catalog, corrections, ingest, pipeline, presentation, reports
 from pitwall.plans.lake import PRESENTATION_TABLES, PROCESSED_TABLES, Lake
-from pitwall.session import scratch_path
+from pitwall.session import scratch_path, settings
 from pitwall.sources.feeds import FEED_ORDER, FEEDS
 from pitwall.sources.readers import ParquetArchive
 
@@ -186,6 +186,18 @@ def test_partition_reload_replaces_only_incoming_partitions(spark):
     assert sorted(map(tuple, spark.table(name).select("v", "p").collect())) == [(1, 1), (21, 2), (30, 3)]
 
 
+@pytest.mark.parametrize("load", [catalog.replace_partitions])
+def test_large_tasks_do_not_multiply_the_files_of_partitions(spark, load):
+    name = "default.files_" + scratch_path(spark, "t").rsplit("-", 1)[-1]
+    rows = spark.range(0, 40_000, 1, 8).selectExpr("id AS v", "sha2(string(id), 256) AS text", "id % 50 AS p")
+    with settings(spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "64k", "spark.sql.shuffle.partitions": "4"}):
+        for _ in range(2):
+            load(rows, name, "p")
+            stored = spark.table(name)
+            assert sorted(map(tuple, stored.select("v", "p").collect())) == [(v, v % 50) for v in range(40_000)]
+            assert len(stored.inputFiles()) <= 50 + 4
+
+
 @pytest.mark.parametrize("withdrawn", [D2, D3])
 def test_a_withdrawn_delivery_leaves_no_trace(spark, lake, withdrawn):
     feeds = base_feeds()
