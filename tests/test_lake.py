@@ -186,7 +186,7 @@ def test_partition_reload_replaces_only_incoming_partitions(spark):
     assert sorted(map(tuple, spark.table(name).select("v", "p").collect())) == [(1, 1), (21, 2), (30, 3)]
 
 
-@pytest.mark.parametrize("load", [catalog.replace_partitions])
+@pytest.mark.parametrize("load", [catalog.replace_partitions, catalog.reload_partitions])
 def test_large_tasks_do_not_multiply_the_files_of_partitions(spark, load):
     name = "default.files_" + scratch_path(spark, "t").rsplit("-", 1)[-1]
     rows = spark.range(0, 40_000, 1, 8).selectExpr("id AS v", "sha2(string(id), 256) AS text", "id % 50 AS p")
