@@ -65,8 +65,19 @@ def test_folder_archive_and_raw_tables(spark, scratch):
     assert archive.delivery("races", "2021-03-28").count() == 4
     assert archive.delivery("circuits", "2021-03-28").count() == 0
     raw_tables.register_raw_tables(spark, "raw_test_tables", scratch)
-    counts = {(r.feed, r.file_date): r.row_count for r in raw_tables.raw_row_counts(spark, "raw_test_tables").collect()}
-    assert counts == {("races", "2021-03-21"): 4, ("races", "2021-03-28"): 4}
+    counted = raw_tables.raw_row_counts(spark, "raw_test_tables")
+    assert {(r.feed, r.file_date): r.row_count for r in counted.collect()} == {("races", "2021-03-21"): 4, ("races", "2021-03-28"): 4}
+
+
+def test_raw_rows_are_counted_before_dates_are_taken_from_paths(spark, scratch):
+    for d, parts in (("2021-03-21", 3), ("2021-03-28", 1)):
+        spark.createDataFrame(RACES, FEEDS["races"].struct).repartition(parts).write.option("header", "true").csv(f"{scratch}/{d}/races.csv")
+    raw_tables.register_raw_tables(spark, "raw_counted_tables", scratch)
+    counted = raw_tables.raw_row_counts(spark, "raw_counted_tables")
+    plan = counted._jdf.queryExecution().optimizedPlan().toString()
+    before_counting = plan[plan.rindex("Aggregate ["):].partition("\n")[2]
+    assert "file_path" in before_counting and "regexp_extract" not in before_counting
+    assert sorted(map(tuple, counted.collect())) == [("races", "2021-03-21", 4), ("races", "2021-03-28", 4)]
 
 
 def _results(rows):
